@@ -33,12 +33,22 @@ def default_as_of(postings: DataFrame) -> dt.datetime:
     return latest if latest is not None else dt.datetime.now().replace(microsecond=0)
 
 
-def first_load_id(load_runs: DataFrame, committed_only: bool = False) -> int | None:
-    runs = load_runs.filter(F.col("status") == "committed") if committed_only else load_runs
-    row = runs.orderBy("load_ts", "load_id").select("load_id").first()
+def first_load_id(load_runs: DataFrame) -> int | None:
+    """The first load in load order (load_ts, then load_id), whatever its status."""
+    row = load_runs.orderBy("load_ts", "load_id").select("load_id").first()
     return None if row is None else int(row["load_id"])
 
 
+def middle_committed_load_id(load_runs: DataFrame) -> int | None:
+    """The committed load in the middle of load order (position ceil(n / 2))."""
+    committed = upsert.committed_loads(load_runs)
+    n = committed.count()
+    if n == 0:
+        return None
+    row = committed.filter(F.col("seq") == (n + 1) // 2).select("load_id").first()
+    return int(row["load_id"])
+
+
 def _cleaned(spark: SparkSession, base_dir: str) -> DataFrame:
     return clean.clean_postings(T.read_postings(spark, base_dir))
 
@@ -170,7 +180,7 @@ def postings_as_of_load(spark: SparkSession, base_dir: str) -> DataFrame:
         T.read_postings(spark, base_dir),
         T.read_load_rows(spark, base_dir),
         load_runs,
-        first_load_id(load_runs, committed_only=True),
+        middle_committed_load_id(load_runs),
     )
 
 
