@@ -81,7 +81,7 @@ def utc_ntz(ts_col: Column | str) -> Column:
 
     Computed from epoch microseconds, so the session time zone plays no part.
     """
-    return F.timestampadd(
+    return F.timestamp_add(
         "MICROSECOND", F.unix_micros(_col(ts_col)), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     )
 

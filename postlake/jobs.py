@@ -8,7 +8,11 @@ Spark derives from the data itself:
 * ``as_of`` - the report time - is the latest ``created_at`` in postings,
   i.e. "as of the last load into the table";
 * a single load is the first load in load order (load_ts, load_id);
-* a single fetch run is the latest complete run.
+* a single fetch run is the latest complete run, loaded at its latest fetch
+  time (naive UTC).
+
+Jobs that write (staging files, table versions, report datasets) write under
+a fresh folder in the session's checkpoint folder and return what they wrote.
 """
 
 from __future__ import annotations
@@ -19,7 +23,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlake.operators import approx, clean, hits, pages, report, staging, upsert
+from postlake.plans import refresh
+from postlake.plans.report import publish_market_report
+from postlake.session import scratch_path
 from postlake.sources import tables as T
+from postlake.sources.staging_csv import staging_csv_roundtrip as csv_roundtrip
 
 
 # --------------------------------------------------------------------------
@@ -310,3 +318,42 @@ def approx_top_titles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_posting_lag_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return approx.approx_posting_lag_quantiles(T.read_postings(spark, base_dir))
+
+
+# --------------------------------------------------------------------------
+# Jobs that write
+# --------------------------------------------------------------------------
+
+
+def staging_csv_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
+    return csv_roundtrip(spark, T.read_load_rows(spark, base_dir), scratch_path(spark, "staging-csv"))
+
+
+def market_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    postings = T.read_postings(spark, base_dir)
+    return publish_market_report(spark, postings, scratch_path(spark, "market-report"), default_as_of(postings))
+
+
+def latest_complete_run(search_pages: DataFrame, search_terms: DataFrame) -> tuple[int, dt.datetime] | None:
+    """The last complete run in fetch order and its load time."""
+    runs = refresh.complete_runs(search_pages, search_terms)
+    row = runs.orderBy(F.desc("seq")).select("run_id", "load_ts").first()
+    return None if row is None else (int(row["run_id"]), row["load_ts"])
+
+
+def daily_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    pages_df, terms = T.read_search_pages(spark, base_dir), T.read_search_terms(spark, base_dir)
+    postings = T.read_postings(spark, base_dir)
+    latest = latest_complete_run(pages_df, terms)
+    if latest is None:
+        return postings
+    run_id, load_ts = latest
+    return refresh.daily_refresh(
+        spark, postings, pages_df, terms, run_id, load_ts, scratch_path(spark, "daily-refresh"), report_as_of=load_ts
+    )
+
+
+def refresh_from_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    return refresh.refresh_from_pages(
+        T.read_postings(spark, base_dir), T.read_search_pages(spark, base_dir), T.read_search_terms(spark, base_dir)
+    )

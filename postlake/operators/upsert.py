@@ -86,10 +86,30 @@ def apply_batches(postings: DataFrame, batches: DataFrame) -> DataFrame:
     ).select(*POSTINGS_COLUMNS)
 
 
-def upsert_postings(postings: DataFrame, batch: DataFrame) -> DataFrame:
-    """Apply one load's batch (from ``collapse_batch_last``) to ``postings``."""
-    tagged = batch.withColumn("seq", F.lit(1).cast("long"))
-    return apply_batches(postings, tagged)
+# Largest batch (rows) whose ids are broadcast to every task of the table scan.
+BROADCAST_BATCH_ROWS = 2_000_000
+
+
+def upsert_postings(postings: DataFrame, batch: DataFrame, broadcast_rows: int = BROADCAST_BATCH_ROWS) -> DataFrame:
+    """Apply one load's batch (from ``collapse_batch_last``) to ``postings``.
+
+    A load is usually small next to the table. When the batch has at most
+    ``broadcast_rows`` rows (counted first), its ids are broadcast: the
+    table's untouched rows pass through a broadcast anti-join without any
+    shuffle, and only the few matching rows meet the batch. A larger batch
+    takes the general path, one shuffle of table and batch by ad_id.
+    """
+    if batch.count() > broadcast_rows:
+        return apply_batches(postings, batch.withColumn("seq", F.lit(1).cast("long")))
+    ids = F.broadcast(batch.select("ad_id"))
+    untouched = postings.join(ids, "ad_id", "left_anti").select(*POSTINGS_COLUMNS)
+    known = postings.join(ids, "ad_id", "left_semi").select("ad_id", F.col("created_at").alias("stored_created_at"))
+    applied = batch.join(known, "ad_id", "left").select(
+        "ad_id",
+        *VALUE_COLUMNS,
+        F.coalesce(F.col("stored_created_at"), F.col("load_ts")).alias("created_at"),
+    )
+    return untouched.unionByName(applied.select(*POSTINGS_COLUMNS))
 
 
 def load_postings(postings: DataFrame, load_rows: DataFrame, load_runs: DataFrame, load_id: int) -> DataFrame:

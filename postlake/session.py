@@ -1,33 +1,34 @@
-"""Session-level helpers: where to put checkpoints and intermediate tables."""
+"""Session-level helpers: where checkpoints and intermediate tables go."""
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints.
+    """The shared folder the cluster names for checkpoints and intermediate tables.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    Jobs that cut lineage or write intermediate tables put them here, so they
-    survive the loss of an executor.
+    Read from ``spark.checkpoint.dir`` or the context's checkpoint folder.
+    Only a local-mode session (one machine, as in tests) without either gets
+    a fresh temporary folder of its own; a cluster session must name one.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor shares")
+        root = tempfile.mkdtemp(prefix="postlake-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``checkpoint()`` use the shared folder named in the settings."""
-    root = checkpoint_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root
+    """Make ``DataFrame.checkpoint()`` use the shared folder named in the settings."""
+    return checkpoint_root(spark)
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
