@@ -28,6 +28,8 @@ from postlake.plans.report import publish_market_report
 from postlake.session import scratch_path
 from postlake.sources import tables as T
 from postlake.sources.staging_csv import staging_csv_roundtrip as csv_roundtrip
+from postlake.streaming import loads as stream_loads
+from postlake.streaming import pages as stream_pages
 
 
 # --------------------------------------------------------------------------
@@ -357,3 +359,30 @@ def refresh_from_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     return refresh.refresh_from_pages(
         T.read_postings(spark, base_dir), T.read_search_pages(spark, base_dir), T.read_search_terms(spark, base_dir)
     )
+
+
+# --------------------------------------------------------------------------
+# Streams (run over everything landed so far, then stopped)
+# --------------------------------------------------------------------------
+
+
+def stream_hits_per_hour(spark: SparkSession, base_dir: str) -> DataFrame:
+    work = scratch_path(spark, "stream-hits-per-hour")
+    return stream_pages.run_hits_per_hour(spark, T.table_path(base_dir, "search_pages"), f"{work}/checkpoint", f"{work}/sink")
+
+
+def stream_new_ads(spark: SparkSession, base_dir: str) -> DataFrame:
+    work = scratch_path(spark, "stream-new-ads")
+    return stream_pages.run_new_ads(spark, T.table_path(base_dir, "search_pages"), f"{work}/checkpoint", f"{work}/sink")
+
+
+def stream_upsert_postings(spark: SparkSession, base_dir: str) -> DataFrame:
+    work = scratch_path(spark, "stream-upsert-postings")
+    return stream_loads.run_upsert_stream(
+        spark,
+        T.table_path(base_dir, "load_rows"),
+        T.read_load_runs(spark, base_dir),
+        T.read_postings(spark, base_dir),
+        f"{work}/checkpoint",
+        f"{work}/table",
+    )
