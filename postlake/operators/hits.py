@@ -1,24 +1,27 @@
 """Hits: the ads on kept search pages, de-duplicated and summarised.
 
 First-hit choices are ``min`` aggregates over a struct led by the order
-columns (term_id, page, pos): Spark reduces them map-side, so an id seen
-thousands of times, or the shared group of all NULL ids, never gathers in
-one task.
+columns (term_id, page, pos). Grouping by (run_id, id) reuses the run
+layout of the pages, so it adds no shuffle; the shared group of all NULL
+ids of a run is reduced like any other id. Ads across runs (listing spans,
+first sightings) group by the parsed ad_id with partial aggregation, so an
+ad seen thousands of times is reduced map-side.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlake.functions.parse import parse_int64, utc_date
 from postlake.functions.text import trim_field
 from postlake.operators.pages import (
     AD_FIELDS,
+    FETCH_KEYS,
     explode_hits,
     explode_results,
-    fetch_results,
     kept_walk_pages,
+    parsed_fetches,
 )
 
 HIT_COLUMNS = ["run_id", "term_id", "page", "pos", *AD_FIELDS]
@@ -29,16 +32,15 @@ def first_hit_per_id(hits: DataFrame) -> DataFrame:
 
     NULL ids of a run form one group (grouping treats NULLs as equal).
     """
-    first = hits.groupBy("run_id", "id").agg(
-        F.min(F.struct("term_id", "page", "pos", *[c for c in AD_FIELDS if c != "id"])).alias("h")
-    )
+    rest = [c for c in AD_FIELDS if c != "id"]
+    first = hits.groupBy("run_id", "id").agg(F.min(F.struct("term_id", "page", "pos", *rest)).alias("h"))
     return first.select(
         "run_id",
         F.col("h.term_id").alias("term_id"),
         F.col("h.page").alias("page"),
         F.col("h.pos").alias("pos"),
         "id",
-        *[F.col(f"h.{c}").alias(c) for c in AD_FIELDS if c != "id"],
+        *[F.col(f"h.{c}").alias(c) for c in rest],
     )
 
 
@@ -49,9 +51,10 @@ def dedup_first_hits(search_pages: DataFrame, search_terms: DataFrame) -> DataFr
 
 def walk_hits(search_pages: DataFrame, search_terms: DataFrame, complete_only: bool = True) -> DataFrame:
     """The ads on the pages that term walks keep (complete runs only by default)."""
-    kept = kept_walk_pages(search_pages, search_terms, complete_only).select("fetch_id")
-    fetches = fetch_results(search_pages).join(kept, "fetch_id", "left_semi")
-    return explode_results(fetches).select("fetch_id", "fetched_at", *HIT_COLUMNS)
+    kept = kept_walk_pages(search_pages, search_terms, complete_only)
+    return explode_results(kept.select(*FETCH_KEYS, "fetched_at", "results")).select(
+        "fetch_id", "fetched_at", *HIT_COLUMNS
+    )
 
 
 def ingest_search_pages(search_pages: DataFrame, search_terms: DataFrame) -> DataFrame:
@@ -59,12 +62,15 @@ def ingest_search_pages(search_pages: DataFrame, search_terms: DataFrame) -> Dat
 
     Sort by (run_id, term_id, page, pos) to get hit order.
     """
-    hits = walk_hits(search_pages, search_terms).select(*HIT_COLUMNS)
-    return first_hit_per_id(hits).select(*HIT_COLUMNS)
+    return first_hit_per_id(walk_hits(search_pages, search_terms).select(*HIT_COLUMNS)).select(*HIT_COLUMNS)
 
 
 def term_yield(search_pages: DataFrame, search_terms: DataFrame) -> DataFrame:
-    """Per complete run and term with kept pages: hits fetched and unique hits contributed."""
+    """Per complete run and term with kept pages: hits fetched and unique hits contributed.
+
+    Both counts come from one pass: each kept ad row carries its page's
+    term, and the unique hits are the rows that win their (run, id) group.
+    """
     kept = kept_walk_pages(search_pages, search_terms)
     fetched = kept.groupBy("run_id", "term_id").agg(F.sum("n_results").cast("long").alias("hits"))
     unique = (
@@ -81,9 +87,9 @@ def term_overlap(search_pages: DataFrame, search_terms: DataFrame) -> DataFrame:
     """For each pair of terms, the distinct (run, id text) pairs found under both.
 
     Pairs are never formed per hit: each (run, id) is reduced to the sorted
-    set of terms it appeared under, identical sets are counted together, and
-    only the distinct sets are expanded into term pairs, weighted by their
-    counts.
+    set of terms it appeared under (at most the term list's length), equal
+    sets are counted together, and only the distinct sets are expanded into
+    term pairs, weighted by their counts.
     """
     hits = walk_hits(search_pages, search_terms).filter(F.col("id").isNotNull())
     per_id = hits.groupBy("run_id", "id").agg(F.array_sort(F.collect_set("term_id")).alias("terms"))
@@ -104,7 +110,7 @@ def term_overlap(search_pages: DataFrame, search_terms: DataFrame) -> DataFrame:
     )
 
 
-def valid_ad_id(id_col: str = "id"):
+def valid_ad_id(id_col: str = "id") -> Column:
     """The hit's id trimmed of U+0000..U+0020 and parsed as a signed 64-bit integer."""
     return parse_int64(trim_field(F.col(id_col)))
 
@@ -122,11 +128,19 @@ def ad_listing_span(search_pages: DataFrame, search_terms: DataFrame) -> DataFra
 
 
 def sightings(search_pages: DataFrame) -> DataFrame:
-    """Every valid ad id on every usable fetch (no cut-off), copies once."""
-    hits = explode_results(fetch_results(search_pages))
-    return hits.select(
-        valid_ad_id().alias("ad_id"), "fetched_at", "fetch_id", "run_id", "term_id", "pos"
-    ).filter(F.col("ad_id").isNotNull())
+    """Every valid ad id on every usable fetch (no cut-off), copies once.
+
+    Copies of a fetch are identical, so de-duplicating the (ad_id, fetch_id,
+    pos) sightings equals de-duplicating fetches; it is done on the compact
+    sighting rows, after the parse, with map-side partial de-duplication.
+    """
+    fetches = parsed_fetches(search_pages).filter(F.col("usable"))
+    hits = explode_results(fetches.select(*FETCH_KEYS, "fetched_at", "results"))
+    return (
+        hits.select(valid_ad_id().alias("ad_id"), "fetched_at", "fetch_id", "run_id", "term_id", "pos")
+        .filter(F.col("ad_id").isNotNull())
+        .dropDuplicates(["fetch_id", "pos"])
+    )
 
 
 def first_sightings(search_pages: DataFrame) -> DataFrame:
@@ -144,6 +158,12 @@ def first_sightings(search_pages: DataFrame) -> DataFrame:
 
 
 def approx_daily_distinct_ads(search_pages: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Per UTC fetch day, an estimate of the distinct ad ids sighted (HyperLogLog++)."""
-    s = sightings(search_pages).select(utc_date("fetched_at").alias("day"), "ad_id")
+    """Per UTC fetch day, an estimate of the distinct ad ids sighted (HyperLogLog++).
+
+    Copies need no removal here: a copy repeats ids already counted.
+    """
+    fetches = parsed_fetches(search_pages).filter(F.col("usable"))
+    hits = explode_results(fetches.select(*FETCH_KEYS, "fetched_at", "results"))
+    s = hits.select(utc_date("fetched_at").alias("day"), valid_ad_id().alias("ad_id")).filter(F.col("ad_id").isNotNull())
     return s.groupBy("day").agg(F.approx_count_distinct("ad_id", rsd).cast("double").alias("ads_estimate"))
+

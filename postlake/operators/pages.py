@@ -1,28 +1,40 @@
 """Landed search pages: parsing, per-fetch facts, cut-offs and term walks.
 
 A fetch (``fetch_id``) may have been landed more than once; the copies are
-identical, so de-duplication can pick any copy. Bodies are parsed once,
-JVM-side, against a declared schema that names only the fields in use; the
-parser skips everything else (descriptions, categories, salaries). Heavy
-columns (the parsed ``results``) and light per-fetch facts are kept apart so
-the walk logic never moves result arrays through a shuffle.
+identical, so any copy stands for the fetch. Bodies are parsed on the map
+side, JVM-side, against a declared schema naming only the six ad fields in
+use; the parser skips everything else (descriptions, categories, salaries),
+so only the compact parsed results ever cross a shuffle.
+
+Everything that follows a run's pages in order is computed on one layout:
+fetches hash-partitioned by ``run_id``. Removing copies, walking each term
+page by page, deciding the run's outcome and keeping the first hit per id
+all group by ``run_id`` plus further keys, so after that single shuffle
+every window and aggregate runs inside its partition. A run is bounded by
+its terms' page caps, so no partition key can grow with the table; a hot
+term is spread over all runs.
 
 A *walk* follows one active term through one run, page 1 upward. It ends
 at the first empty page (results empty, null or missing) or at the term's
 page cap when that page is present and non-empty. It *fails* on a non-200
 status or a body that is not a JSON object, and it *stops* at a missing
 page. A run is complete when every active term's walk ended and none
-failed; failed beats stopped.
+failed; failed beats stopped. When a page was fetched more than once in a
+run, its latest fetch is the one the walk reads.
 """
 
 from __future__ import annotations
 
+from itertools import chain
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlake.schemas import CORRUPT_COLUMN, PAGE_BODY_SCHEMA
 
 HTTP_OK = 200
+# Largest term list that is inlined into plans as literal maps. The term
+# list is a fixed-size dimension (one row per search term), far below this.
 MAX_TERMS_INLINE = 10_000
 
 REASON_HTTP_STATUS = "http_status"
@@ -47,53 +59,54 @@ def parse_body(body: Column) -> Column:
     return F.from_json(body, PAGE_BODY_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN})
 
 
-def parsed_fetches(search_pages: DataFrame) -> DataFrame:
-    """Every landed page row with its parsed body and per-fetch facts (copies not removed).
+def parsed_fetches(search_pages: DataFrame, with_results: bool = True) -> DataFrame:
+    """Every landed page row with per-fetch facts, parsed (copies not removed; narrow).
 
     Columns: fetch_id, run_id, term_id, page, status, fetched_at,
-    received_at, body_chars, parsed, n_results, results.
+    received_at, body_chars, parsed, n_results, usable, empty and, with
+    ``with_results``, the parsed ``results`` of usable fetches.
     """
     j = parse_body(F.col("body"))
     df = search_pages.select(
         *FETCH_KEYS, "status", "fetched_at", "received_at", F.char_length("body").alias("body_chars"), j.alias("j")
     )
     parsed = F.col("j").isNotNull() & F.col(f"j.{CORRUPT_COLUMN}").isNull()
-    results = F.when(parsed, F.col("j.results"))
-    return df.select(
+    usable = (F.col("status") == HTTP_OK) & parsed
+    n_results = F.coalesce(F.size(F.when(parsed, F.col("j.results"))), F.lit(0)).cast("int")
+    cols = [
         *FETCH_KEYS,
         "status",
         "fetched_at",
         "received_at",
         "body_chars",
         parsed.alias("parsed"),
-        F.coalesce(F.size(results), F.lit(0)).cast("int").alias("n_results"),
-        results.alias("results"),
-    )
+        n_results.alias("n_results"),
+        usable.alias("usable"),
+        (usable & (n_results == 0)).alias("empty"),
+    ]
+    if with_results:
+        cols.append(F.when(usable, F.col("j.results")).alias("results"))
+    return df.select(*cols)
 
 
 def fetch_facts(search_pages: DataFrame) -> DataFrame:
-    """One light row per distinct fetch: keys, status, times, parsed, n_results, flags.
+    """One light row per distinct fetch (no results array), de-duplicated by fetch_id."""
+    return parsed_fetches(search_pages, with_results=False).dropDuplicates(["fetch_id"])
 
-    ``usable``: status 200 and a JSON-object body. ``empty``: usable with no
-    results.
-    """
-    light = parsed_fetches(search_pages).drop("results").dropDuplicates(["fetch_id"])
-    usable = (F.col("status") == HTTP_OK) & F.col("parsed")
-    return light.withColumns({"usable": usable, "empty": usable & (F.col("n_results") == 0)})
 
+def fetches_by_run(search_pages: DataFrame) -> DataFrame:
+    """Distinct fetches with their parsed results, hash-partitioned by run_id.
 
-def fetch_results(search_pages: DataFrame) -> DataFrame:
-    """One row per distinct usable fetch with its parsed results array."""
-    heavy = parsed_fetches(search_pages).filter((F.col("status") == HTTP_OK) & F.col("parsed"))
-    return heavy.select(*FETCH_KEYS, "fetched_at", "results").dropDuplicates(["fetch_id"])
+    Parsing happens before the shuffle, so only the six ad fields move.
+    The copy removal groups by (run_id, fetch_id) and reuses the layout.
+    """
+    return parsed_fetches(search_pages).repartition("run_id").dropDuplicates(["run_id", "fetch_id"])
 
 
 def explode_results(fetches: DataFrame) -> DataFrame:
     """One row per element of ``results``, with its 0-based ``pos`` and flattened fields."""
-    exploded = fetches.select(
-        *[c for c in fetches.columns if c != "results"], F.posexplode("results").alias("pos", "r")
-    )
     keep = [c for c in fetches.columns if c != "results"]
+    exploded = fetches.select(*keep, F.posexplode("results").alias("pos", "r"))
     return exploded.select(
         *keep,
         F.col("pos").cast("int").alias("pos"),
@@ -106,6 +119,55 @@ def explode_results(fetches: DataFrame) -> DataFrame:
     )
 
 
+# --------------------------------------------------------------------------
+# The term list
+# --------------------------------------------------------------------------
+
+
+class TermList:
+    """Page caps and active flags of the search terms, as column expressions.
+
+    The list is small and fixed in size; it is collected once (its size
+    checked against ``MAX_TERMS_INLINE``) and inlined as literal maps, so
+    looking a term up is a narrow expression that keeps the run layout.
+    Beyond the bound, lookups fall back to an ordinary join.
+    """
+
+    def __init__(self, search_terms: DataFrame):
+        self.terms = search_terms.select("term_id", "max_pages", "active")
+        rows = self.terms.limit(MAX_TERMS_INLINE + 1).collect()
+        self.inline = len(rows) <= MAX_TERMS_INLINE
+        self.rows = rows if self.inline else []
+        self.active_ids = sorted(int(r["term_id"]) for r in self.rows if r["active"])
+
+    def _map(self, value: str) -> Column:
+        if not self.rows:
+            return F.create_map().cast(f"map<int,{'int' if value == 'max_pages' else 'boolean'}>")
+        return F.create_map(*chain.from_iterable((F.lit(int(r["term_id"])), F.lit(r[value])) for r in self.rows))
+
+    def with_terms(self, df: DataFrame) -> DataFrame:
+        """Add ``max_pages`` (NULL for an unknown term) and ``active``."""
+        if not self.inline:
+            joined = df.join(self.terms.withColumnRenamed("active", "_active"), "term_id", "left")
+            return joined.withColumn("active", F.coalesce(F.col("_active"), F.lit(False))).drop("_active")
+        return df.withColumns(
+            {
+                "max_pages": F.try_element_at(self._map("max_pages"), F.col("term_id")).cast("int"),
+                "active": F.coalesce(F.try_element_at(self._map("active"), F.col("term_id")), F.lit(False)),
+            }
+        )
+
+    def n_active(self) -> int:
+        if self.inline:
+            return len(self.active_ids)
+        return self.terms.filter(F.col("active")).count()
+
+    def active_array(self) -> Column:
+        if self.inline:
+            return F.array(*[F.lit(t) for t in self.active_ids]).cast("array<int>")
+        raise ValueError("the term list is too long to inline")
+
+
 # --------------------------------------------------------------------------
 # Per-fetch reports
 # --------------------------------------------------------------------------
@@ -118,14 +180,14 @@ def page_result_counts(search_pages: DataFrame) -> DataFrame:
 
 def failed_fetches(search_pages: DataFrame) -> DataFrame:
     """Fetches a run cannot use, with the first matching reason and the body length."""
-    facts = fetch_facts(search_pages)
     reason = (
         F.when(F.col("status") != HTTP_OK, F.lit(REASON_HTTP_STATUS))
         .when(F.col("body_chars").isNull(), F.lit(REASON_NO_BODY))
         .when(~F.col("parsed"), F.lit(REASON_BAD_JSON))
     )
     return (
-        facts.withColumn("reason", reason)
+        fetch_facts(search_pages)
+        .withColumn("reason", reason)
         .filter(F.col("reason").isNotNull())
         .select(*FETCH_KEYS, "status", "reason", F.col("body_chars").cast("int").alias("body_chars"))
     )
@@ -134,19 +196,27 @@ def failed_fetches(search_pages: DataFrame) -> DataFrame:
 def failed_fetch_bodies(search_pages: DataFrame) -> DataFrame:
     """The quarantined fetches with their raw bodies, for a separate table."""
     failed = failed_fetches(search_pages).select("fetch_id", "reason")
-    raw = search_pages.select("fetch_id", "fetched_at", "received_at", "body").dropDuplicates(["fetch_id"])
-    return failed.join(raw, "fetch_id", "inner")
+    raw = search_pages.select("fetch_id", "run_id", "term_id", "page", "status", "fetched_at", "received_at", "body")
+    return raw.join(failed, "fetch_id", "left_semi").dropDuplicates(["fetch_id"]).join(failed, "fetch_id", "inner")
+
+
+def quarantine_failed_fetches(search_pages: DataFrame, path: str) -> None:
+    """Write the failed fetches, bodies included, as their own Parquet table."""
+    failed_fetch_bodies(search_pages).write.mode("errorifexists").parquet(path)
 
 
 def late_landed_pages(search_pages: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
     """Per run: fetches, fetches landed more than an hour late, and the longest delay."""
     facts = search_pages.select("fetch_id", "run_id", "fetched_at", "received_at").dropDuplicates(["fetch_id"])
     delay_us = F.unix_micros("received_at") - F.unix_micros("fetched_at")
-    per = facts.select("run_id", delay_us.alias("d"))
-    return per.groupBy("run_id").agg(
-        F.count(F.lit(1)).alias("pages"),
-        F.count_if(F.col("d") > F.lit(late_after_seconds * 1_000_000)).alias("late_pages"),
-        F.floor(F.max("d") / F.lit(1_000_000)).cast("long").alias("max_delay_seconds"),
+    return (
+        facts.select("run_id", delay_us.alias("d"))
+        .groupBy("run_id")
+        .agg(
+            F.count(F.lit(1)).alias("pages"),
+            F.count_if(F.col("d") > F.lit(late_after_seconds * 1_000_000)).alias("late_pages"),
+            F.floor(F.max("d") / F.lit(1_000_000)).cast("long").alias("max_delay_seconds"),
+        )
     )
 
 
@@ -155,8 +225,14 @@ def late_landed_pages(search_pages: DataFrame, late_after_seconds: int = 3600) -
 # --------------------------------------------------------------------------
 
 
-def _term_caps(search_terms: DataFrame) -> DataFrame:
-    return search_terms.select("term_id", "max_pages")
+def cutoff_frame(search_pages: DataFrame, search_terms: DataFrame) -> DataFrame:
+    """Distinct fetches (run layout) that lie before their (run, term)'s first empty page and within its cap."""
+    fetches = TermList(search_terms).with_terms(fetches_by_run(search_pages))
+    cutoff = F.min(F.when(F.col("empty"), F.col("page"))).over(Window.partitionBy("run_id", "term_id"))
+    with_cut = fetches.withColumn("cutoff", cutoff)
+    return with_cut.filter(
+        (F.col("cutoff").isNull() | (F.col("page") < F.col("cutoff"))) & (F.col("page") <= F.col("max_pages"))
+    )
 
 
 def page_cutoff(search_pages: DataFrame, search_terms: DataFrame) -> DataFrame:
@@ -164,14 +240,7 @@ def page_cutoff(search_pages: DataFrame, search_terms: DataFrame) -> DataFrame:
 
     Status and body of the kept fetches do not matter, nor do gaps.
     """
-    facts = fetch_facts(search_pages)
-    w = Window.partitionBy("run_id", "term_id")
-    cutoff = F.min(F.when(F.col("empty"), F.col("page"))).over(w)
-    with_cut = facts.withColumn("cutoff", cutoff).join(F.broadcast(_term_caps(search_terms)), "term_id", "inner")
-    kept = with_cut.filter(
-        (F.col("cutoff").isNull() | (F.col("page") < F.col("cutoff"))) & (F.col("page") <= F.col("max_pages"))
-    )
-    return kept.select("fetch_id", "run_id", "term_id", "page")
+    return cutoff_frame(search_pages, search_terms).select("fetch_id", "run_id", "term_id", "page")
 
 
 def explode_hits(search_pages: DataFrame, search_terms: DataFrame, with_time: bool = False) -> DataFrame:
@@ -179,11 +248,10 @@ def explode_hits(search_pages: DataFrame, search_terms: DataFrame, with_time: bo
 
     ``with_time`` adds the fetch's ``fetched_at``.
     """
-    kept = page_cutoff(search_pages, search_terms).select("fetch_id")
-    fetches = fetch_results(search_pages).join(kept, "fetch_id", "left_semi")
+    kept = cutoff_frame(search_pages, search_terms).filter(F.col("usable"))
     extra = ["fetched_at"] if with_time else []
-    return explode_results(fetches).select(
-        "fetch_id", "run_id", "term_id", "page", "pos", *AD_FIELDS, *extra
+    return explode_results(kept.select(*FETCH_KEYS, "fetched_at", "results")).select(
+        *FETCH_KEYS, "pos", *AD_FIELDS, *extra
     )
 
 
@@ -192,147 +260,141 @@ def explode_hits(search_pages: DataFrame, search_terms: DataFrame, with_time: bo
 # --------------------------------------------------------------------------
 
 
-def active_term_grid(runs: DataFrame, search_terms: DataFrame) -> DataFrame:
-    """Every (run, active term) pair with the term's page cap.
-
-    The term list is a small, fixed-size dimension: its size is checked, and
-    it is inlined as a literal array that each run row expands, which keeps
-    the enumeration a narrow operation. Beyond the bound, a broadcast-free
-    join on a constant key is used instead.
-    """
-    active = search_terms.filter(F.col("active")).select("term_id", "max_pages")
-    terms = active.limit(MAX_TERMS_INLINE + 1).collect()
-    if len(terms) <= MAX_TERMS_INLINE:
-        arr = F.array(
-            *[F.struct(F.lit(r["term_id"]).cast("int").alias("term_id"), F.lit(r["max_pages"]).cast("int").alias("max_pages")) for r in terms]
-        )
-        if not terms:
-            arr = F.array().cast("array<struct<term_id:int,max_pages:int>>")
-        return runs.select("run_id", F.explode(arr).alias("t")).select("run_id", "t.term_id", "t.max_pages")
-    keyed_runs = runs.select("run_id", F.lit(1).alias("_k"))
-    keyed_terms = active.withColumn("_k", F.lit(1))
-    return keyed_runs.join(keyed_terms, "_k", "inner").drop("_k")
-
-
-def term_walks(search_pages: DataFrame, search_terms: DataFrame) -> DataFrame:
-    """The walk of every active term in every run.
+def walk_frame(search_pages: DataFrame, search_terms: DataFrame) -> DataFrame:
+    """The pages each active term's walk reads, with the walk's end and the run's outcome.
 
-    Columns: run_id, term_id, max_pages, end_page, walk (empty, cap, stopped
-    or failed), keep_upto (last page whose results count), first_gap,
-    n_fetched_pages, last_fetched_at.
-
-    When a page was fetched more than once, its latest fetch is the one the
-    walk uses (``fetch_facts`` gives each fetch; ``effective_pages`` picks).
+    One row per (run, active term, page >= 1): the latest fetch of that
+    page, its facts and results, and ``end_page``, ``walk`` (empty, cap,
+    stopped, failed), ``keep_upto`` (last page whose results count),
+    ``first_gap`` (the first missing page) and the run's ``outcome``.
+    All windows partition by run_id first, so they share one shuffle.
     """
-    pages = effective_pages(search_pages)
-    w = Window.partitionBy("run_id", "term_id").orderBy("page")
-    ranked = pages.withColumn("rn", F.row_number().over(w))
-    per_term = ranked.groupBy("run_id", "term_id").agg(
-        F.coalesce(F.min(F.when(F.col("page") > F.col("rn"), F.col("rn"))), F.count(F.lit(1)) + 1).cast("int").alias("first_gap"),
-        F.min(F.when(~F.col("usable"), F.col("page"))).alias("first_bad"),
-        F.min(F.when(F.col("empty"), F.col("page"))).alias("first_empty"),
-        F.count(F.lit(1)).alias("n_fetched_pages"),
-    )
-    last_fetch = (
-        fetch_facts(search_pages).groupBy("run_id", "term_id").agg(F.max("fetched_at").alias("last_fetched_at"))
+    terms = TermList(search_terms)
+    fetches = terms.with_terms(fetches_by_run(search_pages)).filter(F.col("active") & (F.col("page") >= 1))
+    w_page = Window.partitionBy("run_id", "term_id", "page").orderBy(F.desc("fetched_at"), F.desc("fetch_id"))
+    pages = fetches.withColumn("_latest", F.row_number().over(w_page)).filter(F.col("_latest") == 1).drop("_latest")
+
+    w_term = Window.partitionBy("run_id", "term_id")
+    ranked = pages.withColumn("_rn", F.row_number().over(w_term.orderBy("page")))
+    walks = ranked.withColumns(
+        {
+            "first_gap": F.coalesce(
+                F.min(F.when(F.col("page") > F.col("_rn"), F.col("_rn"))).over(w_term),
+                F.count(F.lit(1)).over(w_term) + 1,
+            ).cast("int"),
+            "_first_bad": F.min(F.when(~F.col("usable"), F.col("page"))).over(w_term),
+            "_first_empty": F.min(F.when(F.col("empty"), F.col("page"))).over(w_term),
+        }
     )
-    runs = search_pages.select("run_id").distinct()
-    grid = active_term_grid(runs, search_terms)
-    walks = grid.join(per_term, ["run_id", "term_id"], "left").join(last_fetch, ["run_id", "term_id"], "left")
-    first_gap = F.coalesce(F.col("first_gap"), F.lit(1))
-    end = F.least(first_gap, F.col("first_bad"), F.col("first_empty"), F.col("max_pages"))
-    walks = walks.withColumn("first_gap", first_gap).withColumn("end_page", end)
+    end = F.least(F.col("first_gap"), F.col("_first_bad"), F.col("_first_empty"), F.col("max_pages"))
+    walks = walks.withColumn("end_page", end.cast("int"))
     walk = (
-        F.when(F.col("first_bad") == F.col("end_page"), F.lit(WALK_FAILED))
+        F.when(F.col("_first_bad") == F.col("end_page"), F.lit(WALK_FAILED))
         .when(F.col("first_gap") == F.col("end_page"), F.lit(WALK_STOPPED))
-        .when(F.col("first_empty") == F.col("end_page"), F.lit(WALK_EMPTY))
+        .when(F.col("_first_empty") == F.col("end_page"), F.lit(WALK_EMPTY))
         .otherwise(F.lit(WALK_CAP))
     )
-    walks = walks.withColumn("walk", walk)
-    keep_upto = F.when(F.col("walk") == WALK_CAP, F.col("end_page")).otherwise(F.col("end_page") - 1)
-    return walks.select(
-        "run_id",
-        "term_id",
-        "max_pages",
-        "end_page",
-        "walk",
-        keep_upto.alias("keep_upto"),
-        "first_gap",
-        F.coalesce(F.col("n_fetched_pages"), F.lit(0)).alias("n_fetched_pages"),
-        "last_fetched_at",
-    )
-
-
-def effective_pages(search_pages: DataFrame) -> DataFrame:
-    """One row per (run, term, page >= 1): the latest fetch of that page and its flags."""
-    facts = fetch_facts(search_pages).filter(F.col("page") >= 1)
-    latest = facts.groupBy("run_id", "term_id", "page").agg(
-        F.max(F.struct("fetched_at", "fetch_id", "usable", "empty", "n_results")).alias("f")
-    )
-    return latest.select(
-        "run_id",
-        "term_id",
-        "page",
-        F.col("f.fetch_id").alias("fetch_id"),
-        F.col("f.fetched_at").alias("fetched_at"),
-        F.col("f.usable").alias("usable"),
-        F.col("f.empty").alias("empty"),
-        F.col("f.n_results").alias("n_results"),
-    )
-
-
-def run_outcomes(walks: DataFrame) -> DataFrame:
-    """Per run: complete, stopped or failed, with its earliest and latest fetch time."""
-    per_run = walks.groupBy("run_id").agg(
-        F.count_if(F.col("walk") == WALK_FAILED).alias("n_failed"),
-        F.count_if(F.col("walk") == WALK_STOPPED).alias("n_stopped"),
+    walks = walks.withColumn("walk", walk).withColumn(
+        "keep_upto",
+        F.when(F.col("walk") == WALK_CAP, F.col("end_page")).otherwise(F.col("end_page") - 1).cast("int"),
     )
+    at_end = F.col("page") == F.col("end_page")
+    w_run = Window.partitionBy("run_id")
+    ended = F.sum(F.when(at_end & F.col("walk").isin(WALK_EMPTY, WALK_CAP), 1).otherwise(0)).over(w_run)
+    failed = F.sum(F.when(at_end & (F.col("walk") == WALK_FAILED), 1).otherwise(0)).over(w_run)
     outcome = (
-        F.when(F.col("n_failed") > 0, F.lit(RUN_FAILED))
-        .when(F.col("n_stopped") > 0, F.lit(RUN_STOPPED))
-        .otherwise(F.lit(RUN_COMPLETE))
+        F.when(failed > 0, F.lit(RUN_FAILED))
+        .when(ended == F.lit(terms.n_active()), F.lit(RUN_COMPLETE))
+        .otherwise(F.lit(RUN_STOPPED))
     )
-    return per_run.select("run_id", outcome.alias("outcome"))
+    return walks.withColumn("outcome", outcome).drop("_rn", "_first_bad", "_first_empty")
 
 
 def kept_walk_pages(search_pages: DataFrame, search_terms: DataFrame, complete_only: bool = True) -> DataFrame:
-    """The pages whose results a walk keeps: (fetch_id, run_id, term_id, page, n_results).
-
-    With ``complete_only`` only complete runs contribute.
-    """
-    walks = term_walks(search_pages, search_terms)
-    pages = effective_pages(search_pages)
-    kept = pages.join(walks.select("run_id", "term_id", "keep_upto"), ["run_id", "term_id"], "inner").filter(
-        F.col("page") <= F.col("keep_upto")
-    )
+    """The walk rows whose results a walk keeps (complete runs only by default)."""
+    kept = walk_frame(search_pages, search_terms).filter(F.col("page") <= F.col("keep_upto"))
     if complete_only:
-        complete = run_outcomes(walks).filter(F.col("outcome") == RUN_COMPLETE).select("run_id")
-        kept = kept.join(complete, "run_id", "left_semi")
-    return kept.select("fetch_id", "run_id", "term_id", "page", "n_results")
+        kept = kept.filter(F.col("outcome") == RUN_COMPLETE)
+    return kept
+
+
+def walk_summary(search_pages: DataFrame, search_terms: DataFrame) -> DataFrame:
+    """One row per fetched (run, active term): end, walk, outcome, kept pages and hits, last fetch time."""
+    frame = walk_frame(search_pages, search_terms)
+    kept = F.col("page") <= F.col("keep_upto")
+    return frame.groupBy("run_id", "term_id").agg(
+        F.first("max_pages").alias("max_pages"),
+        F.first("end_page").alias("end_page"),
+        F.first("walk").alias("walk"),
+        F.first("keep_upto").alias("keep_upto"),
+        F.first("first_gap").alias("first_gap"),
+        F.first("outcome").alias("outcome"),
+        F.count_if(kept).alias("kept_pages"),
+        F.sum(F.when(kept, F.col("n_results")).otherwise(0)).cast("long").alias("kept_hits"),
+        F.sum(F.when(F.col("page") <= F.col("max_pages"), F.col("n_results")).otherwise(0))
+        .cast("long")
+        .alias("capped_hits"),
+    )
 
 
 def page_cap_reached(search_pages: DataFrame, search_terms: DataFrame) -> DataFrame:
     """Walks that ended at the page cap, with the results on pages 1 to the cap."""
-    walks = term_walks(search_pages, search_terms).filter(F.col("walk") == WALK_CAP)
-    pages = effective_pages(search_pages)
-    hits = (
-        pages.join(walks.select("run_id", "term_id", "max_pages"), ["run_id", "term_id"], "inner")
-        .filter(F.col("page") <= F.col("max_pages"))
-        .groupBy("run_id", "term_id", "max_pages")
-        .agg(F.sum("n_results").cast("long").alias("hits"))
+    return (
+        walk_summary(search_pages, search_terms)
+        .filter(F.col("walk") == WALK_CAP)
+        .select("run_id", "term_id", F.col("max_pages").cast("int").alias("max_pages"), F.col("capped_hits").alias("hits"))
     )
-    return hits.select("run_id", "term_id", F.col("max_pages").cast("int").alias("max_pages"), "hits")
 
 
 def resume_stopped_runs(search_pages: DataFrame, search_terms: DataFrame) -> DataFrame:
-    """For runs that stopped without failing: where each unfinished term resumes."""
-    walks = term_walks(search_pages, search_terms)
-    stopped_runs = run_outcomes(walks).filter(F.col("outcome") == RUN_STOPPED).select("run_id")
-    unfinished = walks.filter(F.col("walk") == WALK_STOPPED).join(stopped_runs, "run_id", "left_semi")
-    return unfinished.select(
+    """For runs that stopped without failing: where each unfinished term resumes.
+
+    A fetched term whose walk reached a missing page resumes there. A term
+    the run never fetched resumes at page 1: per run, the fetched active
+    terms are gathered (at most the term list's length) and subtracted from
+    the active list, so no grid of runs by terms is ever joined.
+    """
+    terms = TermList(search_terms)
+    summary = walk_frame(search_pages, search_terms).groupBy("run_id", "term_id").agg(
+        F.first("walk").alias("walk"), F.first("first_gap").alias("first_gap"), F.first("outcome").alias("outcome")
+    )
+    per_run = summary.groupBy("run_id").agg(F.first("outcome").alias("outcome"), F.collect_set("term_id").alias("seen"))
+    unfetched = F.lit(RUN_STOPPED if terms.n_active() > 0 else RUN_COMPLETE)
+    runs = (
+        search_pages.select("run_id")
+        .distinct()
+        .join(per_run, "run_id", "left")
+        .withColumn("outcome", F.coalesce(F.col("outcome"), unfetched))
+        .filter(F.col("outcome") == RUN_STOPPED)
+    )
+    never = runs.select(
         "run_id",
-        "term_id",
-        F.col("first_gap").cast("int").alias("next_page"),
-        (F.col("first_gap") - 1).cast("int").alias("pages_kept"),
-        "last_fetched_at",
+        F.explode(F.array_except(terms.active_array(), F.coalesce(F.col("seen"), F.array().cast("array<int>")))).alias(
+            "term_id"
+        ),
+    ).select("run_id", "term_id", F.lit(1).alias("next_page"))
+    gaps = summary.filter((F.col("outcome") == RUN_STOPPED) & (F.col("walk") == WALK_STOPPED)).select(
+        "run_id", "term_id", F.col("first_gap").alias("next_page")
+    )
+    last = (
+        terms.with_terms(fetch_facts(search_pages))
+        .filter(F.col("active"))
+        .groupBy("run_id", "term_id")
+        .agg(F.max("fetched_at").alias("last_fetched_at"))
     )
+    return (
+        gaps.unionByName(never)
+        .join(last, ["run_id", "term_id"], "left")
+        .select(
+            "run_id",
+            "term_id",
+            F.col("next_page").cast("int").alias("next_page"),
+            (F.col("next_page") - 1).cast("int").alias("pages_kept"),
+            "last_fetched_at",
+        )
+    )
+
+
+def run_outcomes(search_pages: DataFrame, search_terms: DataFrame) -> DataFrame:
+    """Per run that fetched an active term: complete, stopped or failed."""
+    return walk_frame(search_pages, search_terms).groupBy("run_id").agg(F.first("outcome").alias("outcome"))

@@ -49,7 +49,7 @@ def complete_runs(search_pages: DataFrame, search_terms: DataFrame) -> DataFrame
 
     One small row per run; the ordering window is global but sees only runs.
     """
-    outcomes = P.run_outcomes(P.term_walks(search_pages, search_terms)).filter(F.col("outcome") == P.RUN_COMPLETE)
+    outcomes = P.run_outcomes(search_pages, search_terms).filter(F.col("outcome") == P.RUN_COMPLETE)
     times = run_fetch_times(search_pages)
     runs = outcomes.join(times, "run_id", "inner")
     seq = F.row_number().over(Window.orderBy("first_fetched_at", "run_id")).cast("long")
