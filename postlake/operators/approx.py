@@ -1,28 +1,34 @@
 """Approximate aggregates for very large tables.
 
-Each one states its error bound and uses Spark's mergeable sketches, so
-partial results combine across tasks without gathering raw values.
+Each one states its error bound and uses mergeable sketches, so partial
+results combine across tasks without gathering raw values.
+
+Distinct counts use the HyperLogLog sketch of the DataSketches library
+built into Spark (``hll_sketch_agg``) at log2 K = 16: a relative standard
+error of about 0.4%, so a 2% bound holds at about five standard errors. The
+sketch stays exact and small while a group holds few values, and its
+partial sketches are a few kilobytes per task and group.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the HyperLogLog++ estimates: 0.5%, which
-# keeps a 2% relative error at four standard deviations.
-DISTINCT_RSD = 0.005
+# log2 of the number of HyperLogLog buckets.
+HLL_LG_K = 16
 # Rank accuracy of percentile estimates: error at most N / 10,000.
 PERCENTILE_ACCURACY = 10_000
 
 
-def approx_distinct_companies(cleaned: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct(col: Column, lg_k: int = HLL_LG_K) -> Column:
+    """Estimated number of distinct non-null values of ``col`` (0 when there are none)."""
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)), F.lit(0)).cast("double")
+
+
+def approx_distinct_companies(cleaned: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """Estimated count of distinct non-empty companies (case-sensitive)."""
-    return cleaned.agg(
-        F.coalesce(F.approx_count_distinct(F.nullif(F.col("company"), F.lit("")), rsd), F.lit(0))
-        .cast("double")
-        .alias("companies_estimate")
-    )
+    return cleaned.agg(approx_distinct(F.nullif(F.col("company"), F.lit("")), lg_k).alias("companies_estimate"))
 
 
 def approx_top_titles(cleaned: DataFrame, share: float = 0.01) -> DataFrame:

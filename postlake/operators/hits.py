@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from postlake.functions.parse import parse_int64, utc_date
 from postlake.functions.text import trim_field
+from postlake.operators.approx import approx_distinct
 from postlake.operators.pages import (
     AD_FIELDS,
     FETCH_KEYS,
@@ -157,13 +158,13 @@ def first_sightings(search_pages: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_distinct_ads(search_pages: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Per UTC fetch day, an estimate of the distinct ad ids sighted (HyperLogLog++).
+def approx_daily_distinct_ads(search_pages: DataFrame, lg_k: int = 16) -> DataFrame:
+    """Per UTC fetch day, an estimate of the distinct ad ids sighted (HyperLogLog sketch).
 
     Copies need no removal here: a copy repeats ids already counted.
     """
     fetches = parsed_fetches(search_pages).filter(F.col("usable"))
     hits = explode_results(fetches.select(*FETCH_KEYS, "fetched_at", "results"))
     s = hits.select(utc_date("fetched_at").alias("day"), valid_ad_id().alias("ad_id")).filter(F.col("ad_id").isNotNull())
-    return s.groupBy("day").agg(F.approx_count_distinct("ad_id", rsd).cast("double").alias("ads_estimate"))
+    return s.groupBy("day").agg(approx_distinct(F.col("ad_id"), lg_k).alias("ads_estimate"))
 

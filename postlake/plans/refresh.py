@@ -99,14 +99,16 @@ def refresh_one_run(
     source: str = DEFAULT_SOURCE,
 ) -> DataFrame:
     """Postings after loading run ``run_id`` (lazy, no side effects); unchanged if the run is not complete."""
-    runs = complete_runs(search_pages, search_terms).filter(F.col("run_id") == F.lit(run_id))
+    run_pages = search_pages.filter(F.col("run_id") == F.lit(run_id))
+    runs = complete_runs(run_pages, search_terms)
     runs = runs.select("run_id", F.lit(str(as_naive(load_ts))).cast("timestamp_ntz").alias("load_ts"), "seq")
-    return upsert.apply_batches(postings, run_batches(search_pages, search_terms, runs, source))
+    return upsert.apply_batches(postings, run_batches(run_pages, search_terms, runs, source))
 
 
 def is_complete(search_pages: DataFrame, search_terms: DataFrame, run_id: int) -> bool:
-    runs = complete_runs(search_pages, search_terms).filter(F.col("run_id") == F.lit(run_id))
-    return runs.limit(1).count() > 0
+    """Whether run ``run_id`` is complete; pass the run's pages alone to read only those."""
+    outcomes = P.run_outcomes(search_pages.filter(F.col("run_id") == F.lit(run_id)), search_terms)
+    return outcomes.filter(F.col("outcome") == P.RUN_COMPLETE).limit(1).count() > 0
 
 
 def daily_refresh(
@@ -131,12 +133,14 @@ def daily_refresh(
     """
     out = out_dir.rstrip("/")
     table = VersionedTable(spark, f"{out}/postings")
-    if not is_complete(search_pages, search_terms, run_id):
+    # Only the run's own pages are read: the filter reaches the Parquet scan.
+    run_pages = search_pages.filter(F.col("run_id") == F.lit(run_id))
+    if not is_complete(run_pages, search_terms, run_id):
         log.warning("run %s is not complete; nothing is loaded", run_id)
         return postings
 
     load_ts = as_naive(load_ts)
-    ingested = H.ingest_search_pages(search_pages, search_terms).filter(F.col("run_id") == F.lit(run_id))
+    ingested = H.ingest_search_pages(run_pages, search_terms)
     write_staging_csv(staged_records(ingested), f"{out}/staging", "run_id")
     staged = read_staging_csv(spark, f"{out}/staging", "run_id").select(
         F.col("run_id").alias("load_id"), "row_no", F.lit(STAGED_N_FIELDS).alias("n_fields"), *STAGED_FIELDS

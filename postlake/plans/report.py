@@ -16,6 +16,7 @@ Written datasets:
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,15 +80,30 @@ def publish_market_report(
     snapshot = spark.read.parquet(f"{out}/cleaned")
     counts = {"cleaned": spark.read.parquet(f"{out}/cleaned").count()}
 
-    cleaned_for_csv(snapshot).write.mode("errorifexists").options(**CSV_OPTIONS).csv(f"{out}/cleaned_csv")
     datasets = report_datasets(snapshot, as_of)
-    summary = datasets.pop("summary")
-    summary.write.mode("errorifexists").parquet(f"{out}/summary")
-    summary_for_csv(spark.read.parquet(f"{out}/summary")).coalesce(1).write.mode("errorifexists").options(
-        **CSV_OPTIONS
-    ).csv(f"{out}/summary_csv")
-    counts["summary"] = spark.read.parquet(f"{out}/summary").count()
-    for name, df in datasets.items():
-        df.write.mode("errorifexists").parquet(f"{out}/{name}")
-        counts[name] = spark.read.parquet(f"{out}/{name}").count()
+
+    def export_cleaned() -> None:
+        cleaned_for_csv(snapshot).write.mode("errorifexists").options(**CSV_OPTIONS).csv(f"{out}/cleaned_csv")
+
+    def export_summary() -> int:
+        datasets["summary"].write.mode("errorifexists").parquet(f"{out}/summary")
+        written = spark.read.parquet(f"{out}/summary")
+        summary_for_csv(written).coalesce(1).write.mode("errorifexists").options(**CSV_OPTIONS).csv(
+            f"{out}/summary_csv"
+        )
+        return written.count()
+
+    def write_table(name: str) -> int:
+        datasets[name].write.mode("errorifexists").parquet(f"{out}/{name}")
+        return spark.read.parquet(f"{out}/{name}").count()
+
+    # The datasets are independent small jobs over the same snapshot; the
+    # scheduler runs them side by side.
+    with ThreadPoolExecutor(max_workers=len(DATASETS)) as pool:
+        cleaned_job = pool.submit(export_cleaned)
+        summary_job = pool.submit(export_summary)
+        table_jobs = {name: pool.submit(write_table, name) for name in RANKINGS_AND_SERIES}
+        cleaned_job.result()
+        counts["summary"] = summary_job.result()
+        counts.update({name: job.result() for name, job in table_jobs.items()})
     return spark.createDataFrame([(name, int(counts[name])) for name in DATASETS], "dataset string, rows bigint")

@@ -3,10 +3,10 @@
 Each micro-batch holds whole loads (a load's records arrive together). The
 batch's loads are applied in load order (load_ts, load_id): aborted loads
 are skipped, each committed load becomes one new version of the postings
-table. An applied-loads log, committed after each version, lets a restarted
-stream skip loads it already applied; if the stream stops between a version
-and its log entry, the load is applied again right after itself, which
-changes nothing.
+table. A marker file per applied load, written after its version commits,
+lets a restarted stream skip loads it already applied; if the stream stops
+between a version and its marker, the load is applied again right after
+itself, which changes nothing.
 """
 
 from __future__ import annotations
@@ -19,14 +19,30 @@ from postlake.sources.streams import read_parquet_stream
 from postlake.sources.versions import VersionedTable
 
 
-def _applied(log: VersionedTable) -> set[int]:
-    if log.latest() is None:
-        return set()
-    return {int(r["load_id"]) for r in log.read().select("load_id").collect()}
+class AppliedLoads:
+    """Marker files, one per applied load, written after the load's table version."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        jvm = spark.sparkContext._jvm
+        self._path = jvm.org.apache.hadoop.fs.Path
+        self.root = root.rstrip("/")
+        self._fs = self._path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def ids(self) -> set[int]:
+        root = self._path(self.root)
+        if not self._fs.exists(root):
+            return set()
+        names = [s.getPath().getName() for s in self._fs.listStatus(root)]
+        return {int(n) for n in names if n.isdigit()}
+
+    def mark(self, load_id: int, version: int) -> None:
+        out = self._fs.create(self._path(f"{self.root}/{load_id}"), True)
+        out.write(str(version).encode("ascii"))
+        out.close()
 
 
 def apply_load_batch(
-    spark: SparkSession, records: DataFrame, load_runs: DataFrame, table: VersionedTable, log: VersionedTable
+    records: DataFrame, load_runs: DataFrame, table: VersionedTable, applied: AppliedLoads
 ) -> None:
     """Apply the loads whose records are in ``records`` to ``table``, in load order."""
     ids = [int(r["load_id"]) for r in records.select("load_id").distinct().collect()]
@@ -38,7 +54,7 @@ def apply_load_batch(
         .select("load_id")
         .collect()
     )
-    done = _applied(log)
+    done = applied.ids()
     for row in runs:
         load_id = int(row["load_id"])
         if load_id in done:
@@ -46,9 +62,8 @@ def apply_load_batch(
         rows = records.filter(F.col("load_id") == F.lit(load_id))
         batch = staging.collapse_batch_last(rows, load_runs.filter(F.col("load_id") == F.lit(load_id)))
         version = table.commit(upsert.upsert_postings(table.read(), batch))
+        applied.mark(load_id, version)
         done.add(load_id)
-        entries = [(i, version if i == load_id else None) for i in sorted(done)]
-        log.commit(spark.createDataFrame(entries, "load_id bigint, version bigint"))
 
 
 def run_upsert_stream(
@@ -62,7 +77,7 @@ def run_upsert_stream(
     """Stream ``load_rows_path`` into a versioned postings table seeded with ``postings``; return the result."""
     root = table_root.rstrip("/")
     table = VersionedTable(spark, f"{root}/postings")
-    log = VersionedTable(spark, f"{root}/applied_loads")
+    applied = AppliedLoads(spark, f"{root}/applied_loads")
     if table.latest() is None:
         table.commit(postings)
     stream = read_parquet_stream(spark, load_rows_path)
@@ -70,7 +85,7 @@ def run_upsert_stream(
     def each_batch(df: DataFrame, _batch_id: int) -> None:
         df.persist()
         try:
-            apply_load_batch(spark, df, load_runs, table, log)
+            apply_load_batch(df, load_runs, table, applied)
         finally:
             df.unpersist()
 
