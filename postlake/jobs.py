@@ -200,6 +200,12 @@ def posting_change_log(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def postings_database_sync(spark: SparkSession, base_dir: str) -> DataFrame:
+    return upsert.database_sync_rows(
+        T.read_postings(spark, base_dir), T.read_load_rows(spark, base_dir), T.read_load_runs(spark, base_dir)
+    )
+
+
 def load_change_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return upsert.load_change_counts(
         T.read_postings(spark, base_dir), T.read_load_rows(spark, base_dir), T.read_load_runs(spark, base_dir)

@@ -151,6 +151,7 @@ def change_events(postings: DataFrame, load_rows: DataFrame, load_runs: DataFram
     w = Window.partitionBy("ad_id").orderBy("seq")
     prev = {f"old_{c}": F.lag(c).over(w) for c in VALUE_COLUMNS}
     prev["existed"] = F.lag("seq").over(w).isNotNull()
+    prev["first_created_at"] = F.first("created_at").over(w.rowsBetween(Window.unboundedPreceding, 0))
     events = v.withColumns(prev).filter(F.col("seq") > 0)
     return events.select(
         "load_id",
@@ -159,6 +160,7 @@ def change_events(postings: DataFrame, load_rows: DataFrame, load_runs: DataFram
         "existed",
         *[F.col(c).alias(f"new_{c}") for c in VALUE_COLUMNS],
         *[f"old_{c}" for c in VALUE_COLUMNS],
+        F.col("first_created_at").alias("created_at"),
     )
 
 
@@ -228,3 +230,35 @@ def blank_overwrites(postings: DataFrame, load_rows: DataFrame, load_runs: DataF
         F.count_if((F.col("old_company") != "") & (F.col("new_company") == "")).alias("companies_blanked"),
     )
     return _per_load(load_runs, counts, ["dates_blanked", "companies_blanked"]).drop("seq")
+
+
+# Rows per statement batch when a version is pushed to a database table.
+DATABASE_BATCH_ROWS = 500
+
+
+def database_sync_rows(
+    postings: DataFrame, load_rows: DataFrame, load_runs: DataFrame, batch_size: int = DATABASE_BATCH_ROWS
+) -> DataFrame:
+    """What each committed load's new version pushes to a database table.
+
+    For every committed load (``version`` = its place in load order), the
+    postings it inserted or changed, with their values after the load and
+    ``batch_no``: the statement batch of ``batch_size`` rows, in ad_id
+    order, that carries the row. Updates that change nothing are not
+    pushed. The batch numbering is a window per load, bounded by the load.
+    """
+    ev = change_events(postings, load_rows, load_runs)
+    changed = F.lit(False)
+    for c in VALUE_COLUMNS:
+        changed = changed | ~F.col(f"new_{c}").eqNullSafe(F.col(f"old_{c}"))
+    pushed = ev.filter(~F.col("existed") | changed)
+    w = Window.partitionBy("load_id").orderBy("ad_id")
+    return pushed.select(
+        F.col("seq").alias("version"),
+        "load_id",
+        F.floor((F.row_number().over(w) - 1) / F.lit(batch_size)).cast("int").alias("batch_no"),
+        F.when(F.col("existed"), F.lit("update")).otherwise(F.lit("insert")).alias("kind"),
+        "ad_id",
+        *[F.col(f"new_{c}").alias(c) for c in VALUE_COLUMNS],
+        "created_at",
+    )
