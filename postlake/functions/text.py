@@ -14,6 +14,7 @@ expressions, so they stay inside whole-stage code generation.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -46,9 +47,23 @@ def strip_nullable(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), STRIP_WS, "")
 
 
+def _casefold_batch(values: pd.Series) -> pd.Series:
+    return values.str.casefold()
+
+
+def casefold(c: Column | str) -> Column:
+    """Full Unicode case folding ('Straße' and 'STRASSE' both become 'strasse').
+
+    Spark's ``lower`` and ``upper`` map one character at a time and cannot
+    expand 'ß' to 'ss', so folding is done on Arrow batches in Python. Use
+    it on distinct values, not on every row.
+    """
+    return F.pandas_udf(_casefold_batch, "string")(_col(c))
+
+
 def fold_variant(c: Column | str) -> Column:
     """Case-fold a stripped value and collapse inner white-space runs to one space.
 
     Used to find values that differ only in letter case or spacing.
     """
-    return F.regexp_replace(F.lower(F.upper(_col(c))), INNER_WS, " ")
+    return F.regexp_replace(casefold(_col(c)), INNER_WS, " ")

@@ -315,6 +315,8 @@ def text_variant_groups(cleaned: DataFrame) -> DataFrame:
 
     Values are normalised by full case folding and collapsing inner white
     space; a group is reported when it holds two or more distinct values.
+    Rows are first counted per distinct value (a partial aggregate), so the
+    folding, done in Python on Arrow batches, sees each value once.
     """
     from postlake.functions.text import fold_variant
 
