@@ -16,8 +16,7 @@ from postlake.operators.clean import clean_postings
 from postlake.plans.report import publish_market_report
 from postlake.schemas import POSTINGS_SCHEMA
 
-NBSP = " "
-WS = re.compile(r"[\x09-\x0D\x1C-\x20\x85\s]+")
+NBSP = "\u00a0"
 
 
 def postings_df(spark, rows):
@@ -141,8 +140,10 @@ def test_text_variant_groups_match_python_case_folding(spark, tables_dir, table_
         for r in jobs.text_variant_groups(spark, base).collect()
     }
     table = pq.read_table(f"{base}/postings.parquet", columns=["title", "company"]).to_pylist()
-    strip = re.compile(r"^[\x09-\x0D\x1C-\x20\x85   -     　]+|[\x09-\x0D\x1C-\x20\x85   -     　]+$")
-    inner = re.compile(r"[\x09-\x0D\x1C-\x20\x85   -     　]+")
+    # Python's \s is the same set as the report's white space: U+0009..U+000D,
+    # U+001C..U+0020, U+0085 and the Unicode space separators.
+    strip = re.compile(r"^\s+|\s+$")
+    inner = re.compile(r"\s+")
     want = {}
     for field in ("company", "title"):
         counts = Counter()
