@@ -94,13 +94,18 @@ def fetch_facts(search_pages: DataFrame) -> DataFrame:
     return parsed_fetches(search_pages, with_results=False).dropDuplicates(["fetch_id"])
 
 
-def fetches_by_run(search_pages: DataFrame) -> DataFrame:
-    """Distinct fetches with their parsed results, hash-partitioned by run_id.
+def fetches_by_run(search_pages: DataFrame, distinct: bool = True) -> DataFrame:
+    """Fetches with their parsed results, hash-partitioned by run_id.
 
     Parsing happens before the shuffle, so only the six ad fields move.
-    The copy removal groups by (run_id, fetch_id) and reuses the layout.
+    With ``distinct``, copies are removed by grouping on run_id, fetch_id
+    and the other light columns (equal for copies), which reuses the layout
+    and lets filters on term or page pass below the grouping to the scan.
     """
-    return parsed_fetches(search_pages).repartition("run_id").dropDuplicates(["run_id", "fetch_id"])
+    by_run = parsed_fetches(search_pages).repartition("run_id")
+    if not distinct:
+        return by_run
+    return by_run.dropDuplicates(["run_id", "fetch_id", "term_id", "page", "status", "fetched_at"])
 
 
 def explode_results(fetches: DataFrame) -> DataFrame:
@@ -270,7 +275,9 @@ def walk_frame(search_pages: DataFrame, search_terms: DataFrame) -> DataFrame:
     All windows partition by run_id first, so they share one shuffle.
     """
     terms = TermList(search_terms)
-    fetches = terms.with_terms(fetches_by_run(search_pages)).filter(F.col("active") & (F.col("page") >= 1))
+    # Copies need no separate removal: one row per (run, term, page) is kept.
+    by_run = terms.with_terms(fetches_by_run(search_pages, distinct=False))
+    fetches = by_run.filter(F.col("active") & (F.col("page") >= 1))
     w_page = Window.partitionBy("run_id", "term_id", "page").orderBy(F.desc("fetched_at"), F.desc("fetch_id"))
     pages = fetches.withColumn("_latest", F.row_number().over(w_page)).filter(F.col("_latest") == 1).drop("_latest")
 
