@@ -10,18 +10,18 @@ from __future__ import annotations
 import pytest
 
 from postlake import jobs
-from postlake.operators import reference_sql, reference_sql_names
+from postlake.operators import answer_sql, answer_sql_names
 
 from compare import diff, duck, duck_rows, spark_rows
 
-NAMES = reference_sql_names()
+NAMES = answer_sql_names()
 
 
 @pytest.mark.parametrize("table_set", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", NAMES)
-def test_query_matches_reference_sql(spark, tables_dir, name, table_set):
+def test_query_matches_answer_sql(spark, tables_dir, name, table_set):
     folder = tables_dir(table_set)
     job = getattr(jobs, name)
     got = spark_rows(job(spark, folder))
-    want = duck_rows(duck(folder), reference_sql(name))
+    want = duck_rows(duck(folder), answer_sql(name))
     assert got == want, diff(got, want)
