@@ -117,6 +117,10 @@ def ad_listing_span(spark: SparkSession, base_dir: str) -> DataFrame:
     return hits.ad_listing_span(T.read_search_pages(spark, base_dir), T.read_search_terms(spark, base_dir))
 
 
+def failed_fetch_bodies(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pages.failed_fetch_bodies(T.read_search_pages(spark, base_dir))
+
+
 def late_landed_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     return pages.late_landed_pages(T.read_search_pages(spark, base_dir))
 
@@ -134,6 +138,10 @@ def validate_staged_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return staging.validate_staged_rows(T.read_load_rows(spark, base_dir))
 
 
+def quarantined_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return staging.quarantine_rows(T.read_load_rows(spark, base_dir))
+
+
 def posted_date_parse(spark: SparkSession, base_dir: str) -> DataFrame:
     return staging.posted_date_parse(T.read_load_rows(spark, base_dir))
 

@@ -54,7 +54,10 @@ def validate_staged_rows(load_rows: DataFrame) -> DataFrame:
 
 
 def quarantine_rows(load_rows: DataFrame) -> DataFrame:
-    """Rejected records with their raw fields and the reason, one per (load_id, row_no)."""
+    """Rejected records with their raw fields and the reason, one per (load_id, row_no).
+
+    Only rejected records reach the de-duplication shuffle.
+    """
     return (
         with_validation(load_rows)
         .filter(F.col("reason").isNotNull())
@@ -274,3 +277,8 @@ def restart_aborted_loads(load_runs: DataFrame) -> DataFrame:
         F.col("b.c_id").alias("rerun_load_id"),
         F.col("b").isNull().alias("needs_rerun"),
     )
+
+
+def quarantine_staged_rows(load_rows: DataFrame, path: str) -> None:
+    """Write the rejected records, raw fields and reason, as their own Parquet table."""
+    quarantine_rows(load_rows).write.mode("errorifexists").parquet(path)
