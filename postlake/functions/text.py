@@ -47,18 +47,20 @@ def strip_nullable(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), STRIP_WS, "")
 
 
-def _casefold_batch(values: pd.Series) -> pd.Series:
-    return values.str.casefold()
-
-
 def casefold(c: Column | str) -> Column:
     """Full Unicode case folding ('Straße' and 'STRASSE' both become 'strasse').
 
     Spark's ``lower`` and ``upper`` map one character at a time and cannot
     expand 'ß' to 'ss', so folding is done on Arrow batches in Python. Use
-    it on distinct values, not on every row.
+    it on distinct values, not on every row. The batch function is defined
+    here, not at module level, so it travels to the Python workers by value
+    and they need not import this package.
     """
-    return F.pandas_udf(_casefold_batch, "string")(_col(c))
+
+    def fold(values: pd.Series) -> pd.Series:
+        return values.str.casefold()
+
+    return F.pandas_udf(fold, "string")(_col(c))
 
 
 def fold_variant(c: Column | str) -> Column:
