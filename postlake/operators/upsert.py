@@ -90,26 +90,37 @@ def apply_batches(postings: DataFrame, batches: DataFrame) -> DataFrame:
 BROADCAST_BATCH_ROWS = 2_000_000
 
 
-def upsert_postings(postings: DataFrame, batch: DataFrame, broadcast_rows: int = BROADCAST_BATCH_ROWS) -> DataFrame:
+def upsert_postings(
+    postings: DataFrame,
+    batch: DataFrame,
+    broadcast_rows: int = BROADCAST_BATCH_ROWS,
+    batch_rows: int | None = None,
+) -> DataFrame:
     """Apply one load's batch (from ``collapse_batch_last``) to ``postings``.
 
     A load is usually small next to the table. When the batch has at most
-    ``broadcast_rows`` rows (counted first), its ids are broadcast: the
-    table's untouched rows pass through a broadcast anti-join without any
-    shuffle, and only the few matching rows meet the batch. A larger batch
-    takes the general path, one shuffle of table and batch by ad_id.
+    ``broadcast_rows`` rows (counted first), it is broadcast: every stored
+    row meets it in one narrow pass, with no shuffle of the table, and new
+    ids are found against the stored ids that match the batch, a set no
+    larger than the batch. A larger batch takes the general path, one
+    shuffle of table and batch by ad_id.
+    ``batch_rows`` passes a count the caller already knows.
     """
-    if batch.count() > broadcast_rows:
+    if (batch.count() if batch_rows is None else batch_rows) > broadcast_rows:
         return apply_batches(postings, batch.withColumn("seq", F.lit(1).cast("long")))
-    ids = F.broadcast(batch.select("ad_id"))
-    untouched = postings.join(ids, "ad_id", "left_anti").select(*POSTINGS_COLUMNS)
-    known = postings.join(ids, "ad_id", "left_semi").select("ad_id", F.col("created_at").alias("stored_created_at"))
-    applied = batch.join(known, "ad_id", "left").select(
+    small = batch.select("ad_id", *[F.col(c).alias(f"_new_{c}") for c in VALUE_COLUMNS], F.lit(True).alias("_hit"))
+    # Stored rows meet the broadcast batch in one narrow pass: matches take the loaded values.
+    stored = postings.join(F.broadcast(small), "ad_id", "left").select(
         "ad_id",
-        *VALUE_COLUMNS,
-        F.coalesce(F.col("stored_created_at"), F.col("load_ts")).alias("created_at"),
+        *[F.when(F.col("_hit"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) for c in VALUE_COLUMNS],
+        "created_at",
+    )
+    # New ids: the batch minus the stored ids it matches, which are at most the batch's size.
+    known = postings.select("ad_id").join(F.broadcast(batch.select("ad_id")), "ad_id", "left_semi")
+    inserted = batch.join(F.broadcast(known), "ad_id", "left_anti").select(
+        "ad_id", *VALUE_COLUMNS, F.col("load_ts").alias("created_at")
     )
-    return untouched.unionByName(applied.select(*POSTINGS_COLUMNS))
+    return stored.select(*POSTINGS_COLUMNS).unionByName(inserted.select(*POSTINGS_COLUMNS))
 
 
 def load_postings(postings: DataFrame, load_rows: DataFrame, load_runs: DataFrame, load_id: int) -> DataFrame:

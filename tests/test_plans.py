@@ -119,3 +119,4 @@ def test_upsert_broadcasts_small_batches(spark, tables_dir):
     batch = staging.collapse_batch_last(rows.filter(F.col("load_id") == load_id), runs.filter(F.col("load_id") == load_id))
     text = plan(upsert.upsert_postings(postings, batch))
     assert "BroadcastHashJoin" in text and "LeftAnti" in text
+    assert "SortMergeJoin" not in text
