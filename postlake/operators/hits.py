@@ -117,31 +117,39 @@ def valid_ad_id(id_col: str = "id") -> Column:
 
 
 def ad_listing_span(search_pages: DataFrame, search_terms: DataFrame) -> DataFrame:
-    """Per ad seen on kept pages: first and last listing time, runs and hits."""
+    """Per ad seen on kept pages: first and last listing time, runs and hits.
+
+    Two-level aggregation: per (ad_id, run_id) first, inside the run layout,
+    then per ad_id, so counting distinct runs needs no expansion of the rows
+    and an ad listed thousands of times is reduced before the shuffle.
+    """
     hits = explode_hits(search_pages, search_terms, with_time=True)
     ads = hits.select(valid_ad_id().alias("ad_id"), "run_id", "fetched_at").filter(F.col("ad_id").isNotNull())
-    return ads.groupBy("ad_id").agg(
-        F.min("fetched_at").alias("first_seen"),
-        F.max("fetched_at").alias("last_seen"),
-        F.count_distinct("run_id").alias("runs"),
-        F.count(F.lit(1)).alias("hits"),
+    per_run = ads.groupBy("run_id", "ad_id").agg(
+        F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen"), F.count(F.lit(1)).alias("hits")
+    )
+    return per_run.groupBy("ad_id").agg(
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.count(F.lit(1)).alias("runs"),
+        F.sum("hits").cast("long").alias("hits"),
     )
 
 
-def sightings(search_pages: DataFrame) -> DataFrame:
-    """Every valid ad id on every usable fetch (no cut-off), copies once.
+def sightings(search_pages: DataFrame, distinct: bool = False) -> DataFrame:
+    """Every valid ad id on every usable fetch (no cut-off).
 
-    Copies of a fetch are identical, so de-duplicating the (ad_id, fetch_id,
-    pos) sightings equals de-duplicating fetches; it is done on the compact
-    sighting rows, after the parse, with map-side partial de-duplication.
+    Copies of a fetch are identical, so they repeat sightings exactly: a
+    least sighting or a distinct count is the same with or without them,
+    and no shuffle is spent removing them. ``distinct`` removes them, on the
+    compact sighting rows, when each sighting must appear once.
     """
     fetches = parsed_fetches(search_pages).filter(F.col("usable"))
     hits = explode_results(fetches.select(*FETCH_KEYS, "fetched_at", "results"))
-    return (
-        hits.select(valid_ad_id().alias("ad_id"), "fetched_at", "fetch_id", "run_id", "term_id", "pos")
-        .filter(F.col("ad_id").isNotNull())
-        .dropDuplicates(["fetch_id", "pos"])
+    rows = hits.select(valid_ad_id().alias("ad_id"), "fetched_at", "fetch_id", "run_id", "term_id", "pos").filter(
+        F.col("ad_id").isNotNull()
     )
+    return rows.dropDuplicates(["fetch_id", "pos"]) if distinct else rows
 
 
 def first_sightings(search_pages: DataFrame) -> DataFrame:
@@ -163,8 +171,6 @@ def approx_daily_distinct_ads(search_pages: DataFrame, lg_k: int = 16) -> DataFr
 
     Copies need no removal here: a copy repeats ids already counted.
     """
-    fetches = parsed_fetches(search_pages).filter(F.col("usable"))
-    hits = explode_results(fetches.select(*FETCH_KEYS, "fetched_at", "results"))
-    s = hits.select(utc_date("fetched_at").alias("day"), valid_ad_id().alias("ad_id")).filter(F.col("ad_id").isNotNull())
+    s = sightings(search_pages).select(utc_date("fetched_at").alias("day"), "ad_id")
     return s.groupBy("day").agg(approx_distinct(F.col("ad_id"), lg_k).alias("ads_estimate"))
 
