@@ -209,3 +209,24 @@ def test_failed_version_write_leaves_previous_version(spark, scratch):
     assert table.read().count() == 3
     assert table.commit(spark.range(4)) == 3
     assert table.read().count() == 4
+
+
+def test_versioned_replay_writes_one_version_per_committed_load(spark, tables_dir, scratch):
+    from postlake.plans.load import replay_versioned
+
+    base = tables_dir("odd")
+    runs = spark.read.parquet(f"{base}/load_runs.parquet")
+    table = replay_versioned(
+        spark,
+        spark.read.parquet(f"{base}/postings.parquet").select(*POSTINGS_COLUMNS),
+        spark.read.parquet(f"{base}/load_rows.parquet"),
+        runs,
+        f"{scratch}/replay-versioned",
+    )
+    committed = runs.filter(F.col("status") == "committed").count()
+    assert table.versions() == list(range(1, committed + 2))
+    assert sorted(table.read().collect()) == sorted(jobs.replay_committed_loads(spark, base).collect())
+    quarantined = spark.read.parquet(f"{scratch}/replay-versioned/quarantine")
+    rejected = jobs.validate_staged_rows(spark, base).filter(F.col("reason").isNotNull())
+    committed_ids = [r["load_id"] for r in runs.filter(F.col("status") == "committed").collect()]
+    assert quarantined.count() == rejected.filter(F.col("load_id").isin(committed_ids)).count()
