@@ -8,9 +8,10 @@ last record per parsed id and upserts, exactly as a load of ``load_rows``.
 ``daily_refresh`` performs one run's refresh with every side effect: the
 staging CSV, the quarantine of rejected records, the printed counters, a new
 atomic version of the postings table and the report on it.
-``refresh_from_pages`` rebuilds the table from all complete runs in fetch
-order; applying runs one by one has a closed form (see ``upsert``), so the
-rebuild is one pass over all batches instead of one table rewrite per run.
+``refresh_versioned`` loads every complete run that way, one version per
+run. ``refresh_from_pages`` computes the same final table without the
+versions: applying runs one by one has a closed form (see ``upsert``), so
+the rebuild is one pass over all batches instead of one rewrite per run.
 """
 
 from __future__ import annotations
@@ -111,6 +112,45 @@ def is_complete(search_pages: DataFrame, search_terms: DataFrame, run_id: int) -
     return outcomes.filter(F.col("outcome") == P.RUN_COMPLETE).limit(1).count() > 0
 
 
+def load_run(
+    spark: SparkSession,
+    table: VersionedTable,
+    current: DataFrame,
+    search_pages: DataFrame,
+    search_terms: DataFrame,
+    run_id: int,
+    load_ts: dt.datetime | str,
+    out_dir: str,
+    source: str = DEFAULT_SOURCE,
+) -> bool:
+    """Stage complete run ``run_id`` and commit ``current`` with it applied as the next version of ``table``.
+
+    Writes the run's staging CSV as ``<out_dir>/staging/run_id=<id>/``
+    and its rejected records under ``<out_dir>/quarantine/run_id=<id>/``,
+    and prints the counters. Returns False, writing nothing, when the run
+    is not complete. Only the run's own pages are read: the filter on
+    run_id reaches the Parquet scan.
+    """
+    out = out_dir.rstrip("/")
+    run_pages = search_pages.filter(F.col("run_id") == F.lit(run_id))
+    if not is_complete(run_pages, search_terms, run_id):
+        log.warning("run %s is not complete; nothing is loaded", run_id)
+        return False
+    ingested = H.ingest_search_pages(run_pages, search_terms)
+    write_staging_csv(staged_records(ingested), f"{out}/staging", "run_id", mode="append")
+    staged = read_staging_csv(spark, f"{out}/staging", "run_id", run_id).select(
+        F.lit(run_id).cast("long").alias("load_id"), "row_no", F.lit(STAGED_N_FIELDS).alias("n_fields"), *STAGED_FIELDS
+    )
+    loads = spark.createDataFrame(
+        [(run_id, source, as_naive(load_ts))], "load_id bigint, source string, load_ts timestamp_ntz"
+    )
+    staging.quarantine_rows(staged).write.mode("errorifexists").parquet(f"{out}/quarantine/run_id={run_id}")
+    counters = staging.load_quality_counts(staged, loads).first()
+    print(f"run {run_id}: invalid_rows={counters['invalid_rows']} invalid_dates={counters['invalid_dates']}")
+    table.commit(upsert.upsert_postings(current, staging.collapse_batch_last(staged, loads)))
+    return True
+
+
 def daily_refresh(
     spark: SparkSession,
     postings: DataFrame,
@@ -126,35 +166,40 @@ def daily_refresh(
 
     Writes under ``out_dir``: ``staging/`` (the run's CSV), ``quarantine/``
     (rejected records with their reason), ``postings/`` (the new table as a
-    committed version) and
-    ``report/``. If the run is not complete, nothing is loaded and the
-    stored table is returned. A failing report is logged and leaves the
-    load committed.
+    committed version) and ``report/``. If the run is not complete, nothing
+    is loaded and the stored table is returned. A failing report is logged
+    and leaves the load committed.
     """
     out = out_dir.rstrip("/")
     table = VersionedTable(spark, f"{out}/postings")
-    # Only the run's own pages are read: the filter reaches the Parquet scan.
-    run_pages = search_pages.filter(F.col("run_id") == F.lit(run_id))
-    if not is_complete(run_pages, search_terms, run_id):
-        log.warning("run %s is not complete; nothing is loaded", run_id)
+    if not load_run(spark, table, postings, search_pages, search_terms, run_id, load_ts, out, source):
         return postings
-
-    load_ts = as_naive(load_ts)
-    ingested = H.ingest_search_pages(run_pages, search_terms)
-    write_staging_csv(staged_records(ingested), f"{out}/staging", "run_id")
-    staged = read_staging_csv(spark, f"{out}/staging", "run_id").select(
-        F.col("run_id").alias("load_id"), "row_no", F.lit(STAGED_N_FIELDS).alias("n_fields"), *STAGED_FIELDS
-    )
-    loads = spark.createDataFrame([(run_id, source, load_ts)], "load_id bigint, source string, load_ts timestamp_ntz")
-
-    staging.quarantine_rows(staged).write.mode("errorifexists").parquet(f"{out}/quarantine")
-    counters = staging.load_quality_counts(staged, loads).first()
-    print(f"invalid_rows={counters['invalid_rows']} invalid_dates={counters['invalid_dates']}")
-
-    table.commit(upsert.upsert_postings(postings, staging.collapse_batch_last(staged, loads)))
     result = table.read()
     try:
         publish_market_report(spark, result, f"{out}/report", report_as_of)
     except Exception:
         log.exception("the report failed; the load of run %s stays committed", run_id)
     return result
+
+
+def refresh_versioned(
+    spark: SparkSession,
+    postings: DataFrame,
+    search_pages: DataFrame,
+    search_terms: DataFrame,
+    out_dir: str,
+    source: str = DEFAULT_SOURCE,
+) -> VersionedTable:
+    """Load every complete run in fetch order with ``load_run``, one table version per run.
+
+    Version 1 is ``postings``; each run reads the version the previous run
+    committed. The runs are listed on the driver (one small row each). The
+    final version equals ``refresh_from_pages``, which skips the versions.
+    """
+    out = out_dir.rstrip("/")
+    table = VersionedTable(spark, f"{out}/postings")
+    if table.latest() is None:
+        table.commit(postings)
+    for row in complete_runs(search_pages, search_terms).orderBy("seq").collect():
+        load_run(spark, table, table.read(), search_pages, search_terms, int(row["run_id"]), row["load_ts"], out, source)
+    return table

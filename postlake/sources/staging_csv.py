@@ -50,35 +50,40 @@ CSV_READ_OPTIONS = {
 POSITIONAL_SCHEMA = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(len(STAGED_FIELDS))])
 
 
-def write_staging_csv(records: DataFrame, path: str, key: str, order: str = "row_no") -> None:
+def write_staging_csv(records: DataFrame, path: str, key: str, order: str = "row_no", mode: str = "errorifexists") -> None:
     """Write one headed CSV file per value of ``key``, records in ``order``.
 
     ``records`` holds ``key``, ``order`` and the six staged fields. All rows
     of one key go to one task, sorted there, so each key's file is written
-    whole and in order; different keys are written in parallel.
+    whole and in order; different keys are written in parallel. With
+    ``mode="append"`` new keys are added beside the existing ones.
     """
     staged = records.select(key, order, *STAGED_FIELDS)
     (
         staged.repartition(key)
         .sortWithinPartitions(key, order)
         .drop(order)
-        .write.mode("errorifexists")
+        .write.mode(mode)
         .options(**CSV_WRITE_OPTIONS)
         .partitionBy(key)
         .csv(path)
     )
 
 
-def read_staging_csv(spark: SparkSession, path: str, key: str) -> DataFrame:
+def read_staging_csv(spark: SparkSession, path: str, key: str, value: object | None = None) -> DataFrame:
     """Read staging files back by position: ``key``, ``row_no`` (file order from 1), six fields.
 
     A NULL that was written reads back as ''. ``key`` comes from the folder
     name. Each file is read by one task in order, so
     ``monotonically_increasing_id`` follows the file; the per-file window
-    turns it into record numbers.
+    turns it into record numbers. ``value`` reads only that key's folder.
     """
     opts = {k: v for k, v in CSV_READ_OPTIONS.items() if v is not None}
-    raw = spark.read.schema(POSITIONAL_SCHEMA).options(**opts).csv(path)
+    reader = spark.read.schema(POSITIONAL_SCHEMA).options(**opts)
+    if value is None:
+        raw = reader.csv(path)
+    else:
+        raw = reader.option("basePath", path).csv(f"{path.rstrip('/')}/{key}={value}")
     tagged = raw.select(
         F.col(key),
         F.col("_metadata.file_path").alias("_file"),

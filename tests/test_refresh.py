@@ -70,3 +70,12 @@ def test_rebuild_equals_refreshing_run_by_run(spark, tables_dir):
     for row in refresh.complete_runs(pages, terms).orderBy("seq").collect():
         table = refresh.refresh_one_run(table, pages, terms, row["run_id"], row["load_ts"])
     assert sorted(table.collect()) == sorted(refresh.refresh_from_pages(postings, pages, terms).collect())
+
+
+def test_versioned_rebuild_commits_one_version_per_complete_run(spark, tables_dir, scratch):
+    base = tables_dir("sf0.001")
+    postings, pages, terms = _inputs(spark, base)
+    table = refresh.refresh_versioned(spark, postings, pages, terms, f"{scratch}/rebuild-versioned")
+    runs = refresh.complete_runs(pages, terms).count()
+    assert table.versions() == list(range(1, runs + 2))
+    assert sorted(table.read().collect()) == sorted(refresh.refresh_from_pages(postings, pages, terms).collect())
