@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from postlake.functions.text import STRIP_WS, _col
+from postlake.functions.text import _col, strip_nullable
 
 # A province-level location has a second part starting with this, any case.
 PROVINCE = r"(?iu)\AProvincia di\x20"
@@ -26,8 +26,8 @@ def split_location(stripped_location: Column | str) -> dict[str, Column]:
     (province_raw or '').
     """
     parts = F.split(_col(stripped_location), ",", 2)
-    city_raw = F.regexp_replace(F.get(parts, 0), STRIP_WS, "")
-    province_raw = F.regexp_replace(F.get(parts, 1), STRIP_WS, "")
+    city_raw = strip_nullable(F.get(parts, 0))
+    province_raw = strip_nullable(F.get(parts, 1))
     return {
         "city_raw": city_raw,
         "province_raw": province_raw,
