@@ -8,8 +8,9 @@ Two different trims are in use and must not be mixed up:
   separators U+001C to U+001F, U+0085 and every Unicode space separator,
   no-break space included) from title, company and location.
 
-Both map NULL to the empty string first. All of them are built-in column
-expressions, so they stay inside whole-stage code generation.
+Both map NULL to the empty string first. Both are built-in column
+expressions, so they stay inside whole-stage code generation; only the full
+case folding of ``casefold`` runs in Python.
 """
 
 from __future__ import annotations
