@@ -15,7 +15,7 @@ from postlake.functions.parse import utc_hour_start
 from postlake.operators.hits import valid_ad_id
 from postlake.operators.pages import HTTP_OK, explode_results, parse_body
 from postlake.schemas import CORRUPT_COLUMN
-from postlake.sources.streams import read_parquet_stream
+from postlake.sources.streams import path_exists, read_parquet_stream
 from postlake.sources.versions import VersionedTable
 
 # How far behind the newest arrival a copy of a page may still land.
@@ -52,7 +52,9 @@ def hourly_counts(pages: DataFrame) -> DataFrame:
     )
 
 
-def run_hits_per_hour(spark: SparkSession, pages_path: str, checkpoint: str, sink_root: str) -> DataFrame:
+def run_hits_per_hour(
+    spark: SparkSession, pages_path: str, checkpoint: str, sink_root: str, files_per_trigger: int | None = None
+) -> DataFrame:
     """Run the hourly-count stream over everything landed so far and return the counts.
 
     The aggregate runs in complete mode; each micro-batch commits the whole
@@ -60,7 +62,7 @@ def run_hits_per_hour(spark: SparkSession, pages_path: str, checkpoint: str, sin
     """
     sink = VersionedTable(spark, sink_root)
     query = (
-        hourly_counts(read_pages_stream(spark, pages_path))
+        hourly_counts(read_pages_stream(spark, pages_path, files_per_trigger))
         .writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(lambda df, _batch_id: sink.commit(df))
@@ -82,46 +84,80 @@ def sightings(pages: DataFrame) -> DataFrame:
     )
 
 
-def first_sighting_updates(pages: DataFrame) -> DataFrame:
-    """Per ad_id, the least (fetched_at, fetch_id, pos) sighting so far (an update-mode aggregate)."""
-    return sightings(pages).groupBy("ad_id").agg(
-        F.min(F.struct("fetched_at", "fetch_id", "pos", "run_id", "term_id")).alias("s")
+# How late a page may land after it was fetched (late rows land up to about
+# three days after their fetch). A day's sightings are final once the
+# fetch-time watermark has passed the day's end by this much.
+SIGHTING_LATENESS = "4 days"
+
+SIGHTING = ["fetched_at", "fetch_id", "pos", "run_id", "term_id"]
+
+
+def daily_first_sightings(pages: DataFrame) -> DataFrame:
+    """Per (ad_id, UTC fetch day): the least sighting of the day, emitted once the day is final.
+
+    A streaming aggregate in append mode with a watermark on fetch time,
+    computed JVM-side with partial aggregation; its state holds only the
+    days still open (the last few), not the history.
+    """
+    timed = sightings(pages).withWatermark("fetched_at", SIGHTING_LATENESS)
+    return timed.groupBy("ad_id", F.window("fetched_at", "1 day").alias("day")).agg(
+        F.min(F.struct(*SIGHTING)).alias("s")
     )
 
 
-def run_new_ads(spark: SparkSession, pages_path: str, checkpoint: str, sink_root: str) -> DataFrame:
+def run_new_ads(
+    spark: SparkSession, pages_path: str, checkpoint: str, sink_root: str, files_per_trigger: int | None = None
+) -> DataFrame:
     """Run the first-sighting stream and return one row per ad_id at its first sighting.
 
-    Each micro-batch writes the ad_ids whose first sighting it settled or
-    moved earlier into its own ``batch_id`` partition of the sink, replacing
-    that partition on a replay, so a restart never emits twice. An ad_id is
-    emitted once unless a late-landing page shows it even earlier; the
-    reading side keeps the least sighting per ad_id.
+    Days become final in time order, so the first final day of an ad holds
+    its first sighting: each micro-batch emits, into its own ``batch_id``
+    partition of ``<sink>/emitted``, the least final sighting of every ad
+    not emitted by an earlier batch. Each ad_id is thus emitted exactly once,
+    and a replayed batch replaces its own partition. The returned frame adds,
+    for ads not emitted yet, the least sighting among the days still open in
+    the stream's state (read with the state data source): the first
+    sightings of everything landed so far.
     """
     root = sink_root.rstrip("/")
+    emitted_path = f"{root}/emitted"
 
     def emit(df: DataFrame, batch_id: int) -> None:
-        df.select("ad_id", "s").write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
+        final = df.groupBy("ad_id").agg(F.min("s").alias("s"))
+        earlier = _emitted(spark, emitted_path).filter(F.col("batch_id") < F.lit(batch_id)).select("ad_id")
+        fresh = final.join(earlier, "ad_id", "left_anti")
+        fresh.write.mode("overwrite").parquet(f"{emitted_path}/batch_id={batch_id}")
 
+    pages = read_parquet_stream(spark, pages_path, files_per_trigger)
     query = (
-        first_sighting_updates(read_pages_stream(spark, pages_path))
-        .writeStream.outputMode("update")
+        daily_first_sightings(pages)
+        .writeStream.outputMode("append")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(emit)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return read_first_sightings(spark, root)
-
-
-def read_first_sightings(spark: SparkSession, sink_root: str) -> DataFrame:
-    """The emitted first sightings, reduced to the least one per ad_id."""
-    emitted = spark.read.schema(
-        "ad_id bigint, s struct<fetched_at:timestamp,fetch_id:bigint,pos:int,run_id:bigint,term_id:int>, batch_id bigint"
-    ).parquet(sink_root)
-    first = emitted.groupBy("ad_id").agg(F.min("s").alias("s"))
-    return first.select(
+    return first_sightings_so_far(spark, checkpoint, root)
+
+
+def _emitted(spark: SparkSession, path: str) -> DataFrame:
+    schema = "ad_id bigint, s struct<fetched_at:timestamp,fetch_id:bigint,pos:int,run_id:bigint,term_id:int>, batch_id bigint"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
+def first_sightings_so_far(spark: SparkSession, checkpoint: str, sink_root: str) -> DataFrame:
+    """Emitted first sightings, plus the least open-day sighting of each ad_id not yet emitted."""
+    emitted = _emitted(spark, f"{sink_root.rstrip('/')}/emitted").select("ad_id", "s")
+    state = spark.read.format("statestore").load(checkpoint)
+    # The value holds the aggregation buffer of the open day: its one field is the least sighting.
+    buffer = state.schema["value"].dataType.fieldNames()[0]
+    open_days = state.select(F.col("key.ad_id").alias("ad_id"), F.col("value")[buffer].alias("s"))
+    pending = open_days.groupBy("ad_id").agg(F.min("s").alias("s")).join(emitted.select("ad_id"), "ad_id", "left_anti")
+    both = emitted.unionByName(pending)
+    return both.select(
         "ad_id",
         F.col("s.fetched_at").alias("first_seen_at"),
         F.col("s.fetch_id").alias("fetch_id"),

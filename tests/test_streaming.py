@@ -30,8 +30,8 @@ def test_hourly_counts_survive_a_restart(spark, tables_dir, scratch):
     landed = f"{scratch}/landed-pages"
     _split_by_arrival(f"{base}/search_pages.parquet", landed, 4)
     work = f"{scratch}/hits-per-hour"
-    first = stream_pages.run_hits_per_hour(spark, landed, f"{work}/checkpoint", f"{work}/sink")
-    again = stream_pages.run_hits_per_hour(spark, landed, f"{work}/checkpoint", f"{work}/sink")
+    first = stream_pages.run_hits_per_hour(spark, landed, f"{work}/checkpoint", f"{work}/sink", files_per_trigger=1)
+    again = stream_pages.run_hits_per_hour(spark, landed, f"{work}/checkpoint", f"{work}/sink", files_per_trigger=1)
     assert sorted(first.collect()) == sorted(again.collect())
     facts = pages.page_result_counts(spark.read.parquet(f"{base}/search_pages.parquet"))
     assert again.agg(F.sum("pages")).first()[0] == facts.count()
@@ -41,13 +41,17 @@ def test_hourly_counts_survive_a_restart(spark, tables_dir, scratch):
 def test_first_sightings_are_emitted_once_across_restarts(spark, tables_dir, scratch):
     base = tables_dir("odd")
     landed = f"{scratch}/landed-pages-2"
-    _split_by_arrival(f"{base}/search_pages.parquet", landed, 3)
+    _split_by_arrival(f"{base}/search_pages.parquet", landed, 6)
     work = f"{scratch}/new-ads"
-    stream_pages.run_new_ads(spark, landed, f"{work}/checkpoint", f"{work}/sink")
-    result = stream_pages.run_new_ads(spark, landed, f"{work}/checkpoint", f"{work}/sink")
+    stream_pages.run_new_ads(spark, landed, f"{work}/checkpoint", f"{work}/sink", files_per_trigger=2)
+    # A lost commit log makes the last batch run again; its emissions must replace, not add.
+    shutil.rmtree(f"{work}/checkpoint/commits", ignore_errors=True)
+    result = stream_pages.run_new_ads(spark, landed, f"{work}/checkpoint", f"{work}/sink", files_per_trigger=2)
     batch = hits.first_sightings(spark.read.parquet(f"{base}/search_pages.parquet"))
     assert sorted(result.collect()) == sorted(batch.collect())
-    assert result.groupBy("ad_id").count().filter(F.col("count") > 1).count() == 0
+    emitted = spark.read.parquet(f"{work}/sink/emitted")
+    assert emitted.count() > 0
+    assert emitted.groupBy("ad_id").count().filter(F.col("count") > 1).count() == 0
 
 
 def test_upsert_stream_applies_each_load_once(spark, tables_dir, scratch):
