@@ -63,3 +63,27 @@ def push_version(
         raise
     finally:
         conn.close()
+
+
+def read_postings_jdbc(
+    spark: SparkSession, url: str, table: str, properties: dict[str, str], num_partitions: int = 64
+) -> DataFrame:
+    """The postings table read over JDBC in ``num_partitions`` parallel ranges of ad_id.
+
+    The key range comes from one small bounds query; each task then reads
+    one slice of the range, so no single connection streams the table.
+    """
+    bounds = spark.read.jdbc(
+        url, f"(SELECT MIN({KEY_COLUMN}) AS lo, MAX({KEY_COLUMN}) AS hi FROM {table}) bounds", properties=properties
+    ).first()
+    if bounds is None or bounds["lo"] is None:
+        return spark.read.jdbc(url, table, properties=properties).select(*POSTINGS_COLUMNS)
+    return spark.read.jdbc(
+        url,
+        table,
+        column=KEY_COLUMN,
+        lowerBound=int(bounds["lo"]),
+        upperBound=int(bounds["hi"]) + 1,
+        numPartitions=num_partitions,
+        properties=properties,
+    ).select(*POSTINGS_COLUMNS)
