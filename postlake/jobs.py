@@ -369,6 +369,12 @@ def daily_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def run_load_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return refresh.run_load_summary(
+        T.read_postings(spark, base_dir), T.read_search_pages(spark, base_dir), T.read_search_terms(spark, base_dir)
+    )
+
+
 def refresh_from_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     return refresh.refresh_from_pages(
         T.read_postings(spark, base_dir), T.read_search_pages(spark, base_dir), T.read_search_terms(spark, base_dir)

@@ -158,7 +158,12 @@ def change_events(postings: DataFrame, load_rows: DataFrame, load_runs: DataFram
     A window per ad_id over its versions (at most one per load, plus the
     stored row) provides the previous state with ``lag``.
     """
-    v = _versions(postings, ordered_batches(load_rows, load_runs))
+    return batch_change_events(postings, ordered_batches(load_rows, load_runs))
+
+
+def batch_change_events(postings: DataFrame, batches: DataFrame) -> DataFrame:
+    """``change_events`` for any batches tagged with ``seq`` (their order) and ``load_id``."""
+    v = _versions(postings, batches)
     w = Window.partitionBy("ad_id").orderBy("seq")
     prev = {f"old_{c}": F.lag(c).over(w) for c in VALUE_COLUMNS}
     prev["existed"] = F.lag("seq").over(w).isNotNull()

@@ -22,7 +22,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from postlake.functions.parse import as_naive, utc_ntz
+from postlake.functions.parse import as_naive, invalid_date, utc_ntz
 from postlake.operators import hits as H
 from postlake.operators import pages as P
 from postlake.operators import staging, upsert
@@ -91,6 +91,42 @@ def refresh_from_pages(
     return upsert.apply_batches(postings, run_batches(search_pages, search_terms, runs, source))
 
 
+def run_load_summary(
+    postings: DataFrame, search_pages: DataFrame, search_terms: DataFrame, source: str = DEFAULT_SOURCE
+) -> DataFrame:
+    """Per complete run, in fetch order: what loading its staging file does to the postings.
+
+    Columns: run_id, seq, staged (unique hits in the staging file), accepted,
+    missing_required and bad_id (rejected records by reason), invalid_dates,
+    and inserted and updated (postings the run's load inserts or overwrites,
+    against the table the previous run left). Every count is a grouped
+    aggregate over the runs' records or their upsert events.
+    """
+    runs = complete_runs(search_pages, search_terms)
+    ingested = H.ingest_search_pages(search_pages, search_terms).join(runs.select("run_id"), "run_id", "left_semi")
+    records = staged_records(ingested).withColumnRenamed("run_id", "load_id")
+    checked = staging.with_validation(records)
+    quality = checked.groupBy(F.col("load_id").alias("run_id")).agg(
+        F.count(F.lit(1)).alias("staged"),
+        F.count_if(F.col("reason").isNull()).alias("accepted"),
+        F.count_if(F.col("reason") == staging.REASON_MISSING_REQUIRED).alias("missing_required"),
+        F.count_if(F.col("reason") == staging.REASON_BAD_ID).alias("bad_id"),
+        F.count_if(F.col("reason").isNull() & invalid_date(F.col("t_created"))).alias("invalid_dates"),
+    )
+    events = upsert.batch_change_events(postings, run_batches(search_pages, search_terms, runs, source))
+    changes = events.groupBy(F.col("load_id").alias("run_id")).agg(
+        F.count_if(~F.col("existed")).alias("inserted"), F.count_if(F.col("existed")).alias("updated")
+    )
+    zero = F.lit(0).cast("long")
+    counts = ["staged", "accepted", "missing_required", "bad_id", "invalid_dates", "inserted", "updated"]
+    return (
+        runs.select("run_id", "seq")
+        .join(quality, "run_id", "left")
+        .join(changes, "run_id", "left")
+        .select("run_id", "seq", *[F.coalesce(F.col(c), zero).alias(c) for c in counts])
+    )
+
+
 def refresh_one_run(
     postings: DataFrame,
     search_pages: DataFrame,

@@ -79,3 +79,20 @@ def test_versioned_rebuild_commits_one_version_per_complete_run(spark, tables_di
     runs = refresh.complete_runs(pages, terms).count()
     assert table.versions() == list(range(1, runs + 2))
     assert sorted(table.read().collect()) == sorted(refresh.refresh_from_pages(postings, pages, terms).collect())
+
+
+def test_run_load_summary_laws(spark, tables_dir):
+    base = tables_dir("sf0.01")
+    postings, pages, terms = _inputs(spark, base)
+    summary = jobs.run_load_summary(spark, base).orderBy("seq").collect()
+    assert [r["run_id"] for r in summary] == [r["run_id"] for r in refresh.complete_runs(pages, terms).orderBy("seq").collect()]
+    staged = {r["run_id"]: r["count"] for r in jobs.ingest_search_pages(spark, base).groupBy("run_id").count().collect()}
+    before = postings.count()
+    for r in summary:
+        assert r["staged"] == staged[r["run_id"]]
+        assert r["accepted"] + r["missing_required"] + r["bad_id"] == r["staged"]
+        assert r["invalid_dates"] <= r["accepted"]
+        assert r["inserted"] + r["updated"] <= r["accepted"]
+        assert r["updated"] <= before
+        before += r["inserted"]
+    assert before == refresh.refresh_from_pages(postings, pages, terms).count()
