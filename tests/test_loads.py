@@ -230,3 +230,17 @@ def test_versioned_replay_writes_one_version_per_committed_load(spark, tables_di
     rejected = jobs.validate_staged_rows(spark, base).filter(F.col("reason").isNotNull())
     committed_ids = [r["load_id"] for r in runs.filter(F.col("status") == "committed").collect()]
     assert quarantined.count() == rejected.filter(F.col("load_id").isin(committed_ids)).count()
+
+
+def test_rejected_records_are_quarantined_once_with_raw_fields(spark, tables_dir, scratch):
+    base = tables_dir("odd")
+    rows = spark.read.parquet(f"{base}/load_rows.parquet")
+    staging.quarantine_staged_rows(rows, f"{scratch}/quarantined-rows")
+    table = spark.read.parquet(f"{scratch}/quarantined-rows")
+    rejected = staging.validate_staged_rows(rows).filter(F.col("reason").isNotNull())
+    assert table.count() == rejected.count()
+    assert table.groupBy("load_id", "row_no").count().filter(F.col("count") > 1).count() == 0
+    raw = rows.dropDuplicates(["load_id", "row_no"])
+    joined = table.join(raw, ["load_id", "row_no"], "inner")
+    assert joined.count() == table.count()
+    assert joined.filter(~table["title"].eqNullSafe(raw["title"])).count() == 0

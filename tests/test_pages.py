@@ -145,3 +145,11 @@ def test_refresh_loads_complete_runs_only(spark):
     assert got == [1, 2, 3, 4, 5]
     created = {r["created_at"] for r in table.collect()}
     assert created == {dt.datetime(2026, 1, 1, 5, 5)}
+
+
+def test_failed_fetches_are_quarantined_with_their_bodies(spark, scratch):
+    sp, _ = complete_run_log().frames(spark)
+    pages.quarantine_failed_fetches(sp, f"{scratch}/quarantined-fetches")
+    table = spark.read.parquet(f"{scratch}/quarantined-fetches")
+    got = sorted((r["run_id"], r["reason"], r["body"]) for r in table.collect())
+    assert got == [(30, "bad_json", '{"results": [{"id": "9"'), (40, "http_status", None)]
