@@ -14,35 +14,40 @@ from postlake.streaming import loads as stream_loads
 from postlake.streaming import pages as stream_pages
 
 
-def _split_by_arrival(src: str, dst_dir: str, parts: int) -> None:
-    """Copy a table into ``parts`` files in received_at order, as pages land."""
+def _split_by_arrival(src: str, dst_dir: str, parts: int, only: range | None = None) -> None:
+    """Copy a table into ``parts`` files in received_at order, as pages land (``only`` some of them)."""
     import os
 
     table = pq.read_table(src).sort_by("received_at")
     os.makedirs(dst_dir, exist_ok=True)
     step = -(-table.num_rows // parts)
-    for i in range(parts):
+    for i in only if only is not None else range(parts):
         pq.write_table(table.slice(i * step, step), f"{dst_dir}/part-{i:03d}.parquet")
 
 
 def test_hourly_counts_survive_a_restart(spark, tables_dir, scratch):
     base = tables_dir("odd")
     landed = f"{scratch}/landed-pages"
-    _split_by_arrival(f"{base}/search_pages.parquet", landed, 4)
     work = f"{scratch}/hits-per-hour"
-    first = stream_pages.run_hits_per_hour(spark, landed, f"{work}/checkpoint", f"{work}/sink", files_per_trigger=1)
+    # Half the pages land, the stream runs and stops; the rest land and it resumes.
+    _split_by_arrival(f"{base}/search_pages.parquet", landed, 4, range(0, 2))
+    stream_pages.run_hits_per_hour(spark, landed, f"{work}/checkpoint", f"{work}/sink", files_per_trigger=1)
+    _split_by_arrival(f"{base}/search_pages.parquet", landed, 4, range(2, 4))
+    resumed = stream_pages.run_hits_per_hour(spark, landed, f"{work}/checkpoint", f"{work}/sink", files_per_trigger=1)
     again = stream_pages.run_hits_per_hour(spark, landed, f"{work}/checkpoint", f"{work}/sink", files_per_trigger=1)
-    assert sorted(first.collect()) == sorted(again.collect())
+    assert sorted(resumed.collect()) == sorted(again.collect())
     facts = pages.page_result_counts(spark.read.parquet(f"{base}/search_pages.parquet"))
-    assert again.agg(F.sum("pages")).first()[0] == facts.count()
-    assert again.agg(F.sum("hits")).first()[0] == facts.agg(F.sum("n_results")).first()[0]
+    assert resumed.agg(F.sum("pages")).first()[0] == facts.count()
+    assert resumed.agg(F.sum("hits")).first()[0] == facts.agg(F.sum("n_results")).first()[0]
 
 
 def test_first_sightings_are_emitted_once_across_restarts(spark, tables_dir, scratch):
     base = tables_dir("odd")
     landed = f"{scratch}/landed-pages-2"
-    _split_by_arrival(f"{base}/search_pages.parquet", landed, 6)
     work = f"{scratch}/new-ads"
+    _split_by_arrival(f"{base}/search_pages.parquet", landed, 6, range(0, 3))
+    stream_pages.run_new_ads(spark, landed, f"{work}/checkpoint", f"{work}/sink", files_per_trigger=2)
+    _split_by_arrival(f"{base}/search_pages.parquet", landed, 6, range(3, 6))
     stream_pages.run_new_ads(spark, landed, f"{work}/checkpoint", f"{work}/sink", files_per_trigger=2)
     # A lost commit log makes the last batch run again; its emissions must replace, not add.
     shutil.rmtree(f"{work}/checkpoint/commits", ignore_errors=True)
