@@ -120,3 +120,13 @@ def test_upsert_broadcasts_small_batches(spark, tables_dir):
     text = plan(upsert.upsert_postings(postings, batch))
     assert "BroadcastHashJoin" in text and "LeftAnti" in text
     assert "SortMergeJoin" not in text
+
+
+def test_per_group_top_k_limits_rows_before_the_shuffle(spark, tables_dir):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        cleaned = clean_postings(spark.read.parquet(f"{tables_dir('sf0.001')}/postings.parquet"))
+        text = plan(report.top_companies_per_city(cleaned))
+        assert text.count("WindowGroupLimit") == 2
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
