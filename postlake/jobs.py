@@ -7,12 +7,14 @@ Spark derives from the data itself:
 
 * ``as_of`` - the report time - is the latest ``created_at`` in postings,
   i.e. "as of the last load into the table";
-* a single load is the first load in load order (load_ts, load_id);
+* a single load is the first load in load order (load_ts, load_id), or
+  the committed load in the middle of that order for ``postings_as_of_load``;
 * a single fetch run is the latest complete run, loaded at its latest fetch
   time (naive UTC).
 
-Jobs that write (staging files, table versions, report datasets) write under
-a fresh folder in the session's checkpoint folder and return what they wrote.
+Jobs that write (staging files, table versions, report datasets, stream
+sinks) write under a fresh folder in the session's checkpoint folder and
+return what they wrote, read back.
 """
 
 from __future__ import annotations
