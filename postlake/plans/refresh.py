@@ -72,12 +72,22 @@ def staged_records(ingested: DataFrame) -> DataFrame:
     )
 
 
+def run_records(search_pages: DataFrame, search_terms: DataFrame, runs: DataFrame) -> DataFrame:
+    """The staged records of each run in ``runs``, keyed by ``load_id`` = run_id."""
+    ingested = H.ingest_search_pages(search_pages, search_terms).join(runs.select("run_id"), "run_id", "left_semi")
+    return staged_records(ingested).withColumnRenamed("run_id", "load_id")
+
+
 def run_batches(
-    search_pages: DataFrame, search_terms: DataFrame, runs: DataFrame, source: str = DEFAULT_SOURCE
+    search_pages: DataFrame,
+    search_terms: DataFrame,
+    runs: DataFrame,
+    source: str = DEFAULT_SOURCE,
+    records: DataFrame | None = None,
 ) -> DataFrame:
     """The collapsed batch of each run in ``runs`` (run_id, load_ts, seq), tagged with its seq."""
-    ingested = H.ingest_search_pages(search_pages, search_terms).join(runs.select("run_id"), "run_id", "left_semi")
-    records = staged_records(ingested).withColumnRenamed("run_id", "load_id")
+    if records is None:
+        records = run_records(search_pages, search_terms, runs)
     loads = runs.select(F.col("run_id").alias("load_id"), F.lit(source).alias("source"), "load_ts")
     batch = staging.collapse_batch_last(records, loads)
     return batch.join(runs.select(F.col("run_id").alias("load_id"), "seq"), "load_id", "inner")
@@ -103,8 +113,7 @@ def run_load_summary(
     aggregate over the runs' records or their upsert events.
     """
     runs = complete_runs(search_pages, search_terms)
-    ingested = H.ingest_search_pages(search_pages, search_terms).join(runs.select("run_id"), "run_id", "left_semi")
-    records = staged_records(ingested).withColumnRenamed("run_id", "load_id")
+    records = run_records(search_pages, search_terms, runs)
     checked = staging.with_validation(records)
     quality = checked.groupBy(F.col("load_id").alias("run_id")).agg(
         F.count(F.lit(1)).alias("staged"),
@@ -113,7 +122,7 @@ def run_load_summary(
         F.count_if(F.col("reason") == staging.REASON_BAD_ID).alias("bad_id"),
         F.count_if(F.col("reason").isNull() & invalid_date(F.col("t_created"))).alias("invalid_dates"),
     )
-    events = upsert.batch_change_events(postings, run_batches(search_pages, search_terms, runs, source))
+    events = upsert.batch_change_events(postings, run_batches(search_pages, search_terms, runs, source, records))
     changes = events.groupBy(F.col("load_id").alias("run_id")).agg(
         F.count_if(~F.col("existed")).alias("inserted"), F.count_if(F.col("existed")).alias("updated")
     )
