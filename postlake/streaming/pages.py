@@ -1,9 +1,11 @@
 """Streams over landed search pages: hourly fetch counts and first sightings of ads.
 
-Pages arrive in ``received_at`` order. Copies of a landed page have the same
-``fetch_id`` and the same ``received_at``, so they are removed with a
-watermarked de-duplication on ``received_at``: its state holds only the
-fetch ids of the last hour of arrivals, however long the stream runs.
+Pages arrive in ``received_at`` order and land at most a few days after
+their fetch, so both streams put a watermark on ``fetched_at`` that trails
+the newest fetch by that bound. Everything older is final: aggregates emit
+it once and drop its state, so state holds only the last few days however
+long the stream runs. When a final answer is needed before the watermark has
+passed the newest data, the open part is read from the stream's state.
 """
 
 from __future__ import annotations
@@ -11,21 +13,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlake.functions.parse import utc_hour_start
 from postlake.operators.hits import valid_ad_id
 from postlake.operators.pages import HTTP_OK, explode_results, parse_body
 from postlake.schemas import CORRUPT_COLUMN
 from postlake.sources.streams import path_exists, read_parquet_stream
-from postlake.sources.versions import VersionedTable
 
-# How far behind the newest arrival a copy of a page may still land.
-COPY_DELAY = "1 hour"
+# How late a page may land after it was fetched (late rows land up to about
+# three days after their fetch). State for a fetch time older than the
+# newest fetch time minus this is final and dropped.
+LATENESS = "4 days"
+
+HOURLY_SCHEMA = "term_id int, hour timestamp, pages bigint, hits bigint, failures bigint"
 
 
 def read_pages_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
-    """The landed pages at ``path`` as a stream, copies removed."""
-    pages = read_parquet_stream(spark, path, files_per_trigger)
-    return pages.withWatermark("received_at", COPY_DELAY).dropDuplicatesWithinWatermark(["fetch_id"])
+    """The landed pages at ``path`` as a stream with a fetch-time watermark, copies removed.
+
+    Copies of a landed page share ``fetch_id`` and ``fetched_at``, so a
+    watermarked de-duplication removes them while holding only the fetch
+    ids of the last few days.
+    """
+    pages = read_parquet_stream(spark, path, files_per_trigger).withWatermark("fetched_at", LATENESS)
+    return pages.dropDuplicatesWithinWatermark(["fetch_id"])
 
 
 def _fetch_facts(pages: DataFrame) -> DataFrame:
@@ -43,11 +52,16 @@ def _fetch_facts(pages: DataFrame) -> DataFrame:
 
 
 def hourly_counts(pages: DataFrame) -> DataFrame:
-    """Per (term_id, UTC hour of fetched_at): fetches, their results and failed fetches."""
+    """Per (term_id, UTC hour of fetched_at): fetches, their results and failed fetches.
+
+    A windowed aggregate in append mode: an hour is emitted once, when the
+    watermark has passed it, and its state is then dropped, so the state
+    holds only the hours of the last few days.
+    """
     facts = _fetch_facts(pages)
-    return facts.groupBy("term_id", utc_hour_start("fetched_at").alias("hour")).agg(
+    return facts.groupBy("term_id", F.window("fetched_at", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("pages"),
-        F.sum("n_results").cast("long").alias("hits"),
+        F.sum("n_results").alias("hits"),
         F.count_if(F.col("status") != HTTP_OK).alias("failures"),
     )
 
@@ -57,22 +71,58 @@ def run_hits_per_hour(
 ) -> DataFrame:
     """Run the hourly-count stream over everything landed so far and return the counts.
 
-    The aggregate runs in complete mode; each micro-batch commits the whole
-    (small: terms x hours) result as a new version of the sink table.
+    Each micro-batch writes the hours it finalised into its own
+    ``batch_id`` partition of the sink, replacing it on a replay, so a
+    restart never counts a fetch twice. The returned frame adds the hours
+    still open, read from the stream's state with the state data source.
     """
-    sink = VersionedTable(spark, sink_root)
+    root = sink_root.rstrip("/")
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        df.select("term_id", F.col("w.start").alias("hour"), "pages", F.col("hits").cast("long"), "failures").write.mode(
+            "overwrite"
+        ).parquet(f"{root}/batch_id={batch_id}")
+
     query = (
         hourly_counts(read_pages_stream(spark, pages_path, files_per_trigger))
-        .writeStream.outputMode("complete")
+        .writeStream.outputMode("append")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, _batch_id: sink.commit(df))
+        .foreachBatch(write)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    if sink.latest() is None:
-        return spark.createDataFrame([], "term_id int, hour timestamp, pages bigint, hits bigint, failures bigint")
-    return sink.read()
+    return hourly_counts_so_far(spark, checkpoint, root)
+
+
+def _state_of(spark: SparkSession, checkpoint: str, key_field: str) -> DataFrame | None:
+    """The state rows of the stream's stateful operator whose key has ``key_field``."""
+    for operator in range(4):
+        try:
+            state = spark.read.format("statestore").option("operatorId", operator).load(checkpoint)
+        except Exception:
+            return None
+        if key_field in state.schema["key"].dataType.fieldNames():
+            return state
+    return None
+
+
+def hourly_counts_so_far(spark: SparkSession, checkpoint: str, sink_root: str) -> DataFrame:
+    """Finalised hours from the sink plus the open hours held in the stream's state."""
+    done = (
+        spark.read.schema(f"{HOURLY_SCHEMA}, batch_id bigint").parquet(sink_root).drop("batch_id")
+        if path_exists(spark, sink_root)
+        else spark.createDataFrame([], HOURLY_SCHEMA)
+    )
+    state = _state_of(spark, checkpoint, "window")
+    if state is None:
+        return done
+    # The state value holds the three aggregation buffers in order: pages, hits, failures.
+    buffers = F.col("value").cast("struct<pages:bigint,hits:bigint,failures:bigint>")
+    open_hours = state.select(
+        F.col("key.term_id").alias("term_id"), F.col("key.window.start").alias("hour"), buffers.alias("v")
+    ).select("term_id", "hour", "v.pages", "v.hits", "v.failures")
+    return done.unionByName(open_hours)
 
 
 def sightings(pages: DataFrame) -> DataFrame:
@@ -84,10 +134,9 @@ def sightings(pages: DataFrame) -> DataFrame:
     )
 
 
-# How late a page may land after it was fetched (late rows land up to about
-# three days after their fetch). A day's sightings are final once the
-# fetch-time watermark has passed the day's end by this much.
-SIGHTING_LATENESS = "4 days"
+# A day's sightings are final once the fetch-time watermark has passed the
+# day's end by the lateness bound.
+SIGHTING_LATENESS = LATENESS
 
 SIGHTING = ["fetched_at", "fetch_id", "pos", "run_id", "term_id"]
 
