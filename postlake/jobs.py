@@ -95,6 +95,11 @@ def explode_hits(spark: SparkSession, base_dir: str) -> DataFrame:
     return pages.explode_hits(T.read_search_pages(spark, base_dir), T.read_search_terms(spark, base_dir))
 
 
+def title_salary_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per raw title, how many hits on the kept pages carried a salary_min: how well the board covers pay."""
+    return pages.title_salary_coverage(T.read_search_pages(spark, base_dir), T.read_search_terms(spark, base_dir))
+
+
 def dedup_first_hits(spark: SparkSession, base_dir: str) -> DataFrame:
     """The first hit per raw id text within each run, across its terms, before any trimming or validation."""
     return hits.dedup_first_hits(T.read_search_pages(spark, base_dir), T.read_search_terms(spark, base_dir))
@@ -320,6 +325,11 @@ def top_companies_per_city(spark: SparkSession, base_dir: str) -> DataFrame:
     return report.top_companies_per_city(_cleaned(spark, base_dir))
 
 
+def company_city_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per company, the share of its city-level postings in each city, for spotting regional employers."""
+    return report.company_city_share(_cleaned(spark, base_dir))
+
+
 def top_titles_per_month(spark: SparkSession, base_dir: str) -> DataFrame:
     """For every posting month, its three most frequent titles."""
     return report.top_titles_per_month(_cleaned(spark, base_dir))

@@ -29,8 +29,9 @@ from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from postlake.schemas import CORRUPT_COLUMN, PAGE_BODY_SCHEMA
+from postlake.schemas import CORRUPT_COLUMN, PAGE_BODY_SCHEMA, SALARY_BODY_SCHEMA
 
 HTTP_OK = 200
 # Largest term list that is inlined into plans as literal maps. The term
@@ -54,19 +55,22 @@ FETCH_KEYS = ["fetch_id", "run_id", "term_id", "page"]
 AD_FIELDS = ["id", "title", "company", "location", "created", "redirect_url"]
 
 
-def parse_body(body: Column) -> Column:
+def parse_body(body: Column, schema: T.StructType = PAGE_BODY_SCHEMA) -> Column:
     """The page body parsed against the declared schema (NULL for a NULL or empty body)."""
-    return F.from_json(body, PAGE_BODY_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN})
+    return F.from_json(body, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN})
 
 
-def parsed_fetches(search_pages: DataFrame, with_results: bool = True) -> DataFrame:
+def parsed_fetches(
+    search_pages: DataFrame, with_results: bool = True, body_schema: T.StructType = PAGE_BODY_SCHEMA
+) -> DataFrame:
     """Every landed page row with per-fetch facts, parsed (copies not removed; narrow).
 
     Columns: fetch_id, run_id, term_id, page, status, fetched_at,
     received_at, body_chars, parsed, n_results, usable, empty and, with
     ``with_results``, the parsed ``results`` of usable fetches.
+    ``body_schema`` may declare more ad fields than the default.
     """
-    j = parse_body(F.col("body"))
+    j = parse_body(F.col("body"), body_schema)
     df = search_pages.select(
         *FETCH_KEYS, "status", "fetched_at", "received_at", F.char_length("body").alias("body_chars"), j.alias("j")
     )
@@ -94,7 +98,9 @@ def fetch_facts(search_pages: DataFrame) -> DataFrame:
     return parsed_fetches(search_pages, with_results=False).dropDuplicates(["fetch_id"])
 
 
-def fetches_by_run(search_pages: DataFrame, distinct: bool = True) -> DataFrame:
+def fetches_by_run(
+    search_pages: DataFrame, distinct: bool = True, body_schema: T.StructType = PAGE_BODY_SCHEMA
+) -> DataFrame:
     """Fetches with their parsed results, hash-partitioned by run_id.
 
     Parsing happens before the shuffle, so only the six ad fields move.
@@ -102,7 +108,7 @@ def fetches_by_run(search_pages: DataFrame, distinct: bool = True) -> DataFrame:
     and the other light columns (equal for copies), which reuses the layout
     and lets filters on term or page pass below the grouping to the scan.
     """
-    by_run = parsed_fetches(search_pages).repartition("run_id")
+    by_run = parsed_fetches(search_pages, body_schema=body_schema).repartition("run_id")
     if not distinct:
         return by_run
     return by_run.dropDuplicates(["run_id", "fetch_id", "term_id", "page", "status", "fetched_at"])
@@ -230,9 +236,11 @@ def late_landed_pages(search_pages: DataFrame, late_after_seconds: int = 3600) -
 # --------------------------------------------------------------------------
 
 
-def cutoff_frame(search_pages: DataFrame, search_terms: DataFrame) -> DataFrame:
+def cutoff_frame(
+    search_pages: DataFrame, search_terms: DataFrame, body_schema: T.StructType = PAGE_BODY_SCHEMA
+) -> DataFrame:
     """Distinct fetches (run layout) that lie before their (run, term)'s first empty page and within its cap."""
-    fetches = TermList(search_terms).with_terms(fetches_by_run(search_pages))
+    fetches = TermList(search_terms).with_terms(fetches_by_run(search_pages, body_schema=body_schema))
     cutoff = F.min(F.when(F.col("empty"), F.col("page"))).over(Window.partitionBy("run_id", "term_id"))
     with_cut = fetches.withColumn("cutoff", cutoff)
     return with_cut.filter(
@@ -260,6 +268,26 @@ def explode_hits(search_pages: DataFrame, search_terms: DataFrame, with_time: bo
     )
 
 
+def title_salary_coverage(search_pages: DataFrame, search_terms: DataFrame) -> DataFrame:
+    """Per raw title, the hits on the kept pages and how many of them carry a ``salary_min``.
+
+    The hits are those of ``explode_hits`` (every run, copies of a fetch
+    counted once); a NULL title forms its own group.  Counting is a
+    partial/final hash aggregate by title, so a title holding a large share
+    of the hits is pre-counted in every task before the shuffle.
+    """
+    kept = cutoff_frame(search_pages, search_terms, body_schema=SALARY_BODY_SCHEMA).filter(F.col("usable"))
+    ads = kept.select(F.explode("results").alias("r")).select(
+        F.col("r.title").alias("title"), F.col("r.salary_min").isNotNull().alias("has_salary")
+    )
+    counts = ads.groupBy("title").agg(
+        F.count(F.lit(1)).alias("hits"), F.count_if(F.col("has_salary")).alias("with_salary")
+    )
+    return counts.select(
+        "title", "hits", "with_salary", (F.col("with_salary") / F.col("hits")).alias("salary_share")
+    )
+
+
 # --------------------------------------------------------------------------
 # Term walks
 # --------------------------------------------------------------------------

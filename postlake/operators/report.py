@@ -94,6 +94,23 @@ def top_companies_per_city(cleaned: DataFrame, k: int = 5) -> DataFrame:
     return top_k_per_group(rows, "city", "company", k)
 
 
+def company_city_share(cleaned: DataFrame) -> DataFrame:
+    """Per company, the share of its city-level postings that each city holds.
+
+    Only city-level rows with a non-empty company count.  The counts are a
+    partial/final hash aggregate by (company, city); the company totals are
+    a window over those aggregated rows, so the second shuffle moves one row
+    per (company, city) pair, never the postings, and a company with a large
+    share of the postings still sends one row per city it posts in.
+    """
+    rows = cleaned.filter((F.col("geo_level") == "city") & (F.col("company") != ""))
+    counts = rows.groupBy("company", "city").agg(F.count(F.lit(1)).alias("count"))
+    totals = counts.withColumn("company_total", F.sum("count").over(Window.partitionBy("company")))
+    return totals.select(
+        "company", "city", "count", "company_total", (F.col("count") / F.col("company_total")).alias("share")
+    )
+
+
 def top_titles_per_month(cleaned: DataFrame, k: int = 3) -> DataFrame:
     """For every posting month, its k most frequent titles."""
     return top_k_per_group(cleaned.filter(F.col("month").isNotNull()), "month", "title", k)

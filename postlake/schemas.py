@@ -27,6 +27,17 @@ PAGE_BODY_SCHEMA = T.StructType(
     ]
 )
 
+# A search page body whose ads also declare ``salary_min``.  It is read as
+# text so any JSON value arrives (numbers as their digits); the other fields
+# are those of ``AD_SCHEMA``, so a body parses here exactly when it parses
+# against ``PAGE_BODY_SCHEMA``.
+SALARY_BODY_SCHEMA = T.StructType(
+    [
+        T.StructField("results", T.ArrayType(T.StructType([*AD_SCHEMA.fields, T.StructField("salary_min", T.StringType())]))),
+        T.StructField(CORRUPT_COLUMN, T.StringType()),
+    ]
+)
+
 STAGED_FIELDS = ["id", "title", "company", "location", "created", "redirect_url"]
 
 STAGED_SCHEMA = T.StructType([T.StructField(f, T.StringType()) for f in STAGED_FIELDS])

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from postlake import jobs
-from postlake.operators import hits, report
+from postlake.operators import hits, pages, report
 from postlake.operators.clean import clean_postings
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -130,3 +130,21 @@ def test_per_group_top_k_limits_rows_before_the_shuffle(spark, tables_dir):
         assert text.count("WindowGroupLimit") == 2
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_company_city_share_shuffles_counts_not_postings(spark, tables_dir):
+    cleaned = clean_postings(spark.read.parquet(f"{tables_dir('sf0.001')}/postings.parquet"))
+    text = plan(report.company_city_share(cleaned))
+    # A partial aggregate runs before the first shuffle; the window's shuffle comes after the final one.
+    assert "partial_count" in text
+    assert text.count("Exchange") == 2
+    assert "ReadSchema: struct<company:string,location:string>" in text
+
+
+def test_title_salary_coverage_counts_before_the_title_shuffle(spark, tables_dir):
+    base = tables_dir("sf0.001")
+    pages_df = spark.read.parquet(f"{base}/search_pages.parquet")
+    terms = spark.read.parquet(f"{base}/search_terms.parquet")
+    text = plan(pages.title_salary_coverage(pages_df, terms))
+    assert "partial_count" in text
+    assert "hashpartitioning(title" in text
