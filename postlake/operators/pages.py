@@ -98,20 +98,20 @@ def fetch_facts(search_pages: DataFrame) -> DataFrame:
     return parsed_fetches(search_pages, with_results=False).dropDuplicates(["fetch_id"])
 
 
-def fetches_by_run(
-    search_pages: DataFrame, distinct: bool = True, body_schema: T.StructType = PAGE_BODY_SCHEMA
-) -> DataFrame:
-    """Fetches with their parsed results, hash-partitioned by run_id.
-
-    Parsing happens before the shuffle, so only the six ad fields move.
-    With ``distinct``, copies are removed by grouping on run_id, fetch_id
-    and the other light columns (equal for copies), which reuses the layout
-    and lets filters on term or page pass below the grouping to the scan.
+def fetches_by_run(search_pages: DataFrame, body_schema: T.StructType = PAGE_BODY_SCHEMA) -> DataFrame:
+    """Distinct fetches with their parsed results, hash-partitioned by run_id.
+
+    Parsing happens before any shuffle, so only the declared ad fields move.
+    Copies are removed first, by grouping on run_id, fetch_id and the other
+    light columns (equal for copies): the grouping is a partial/final
+    aggregate, so a fetch copied many times sends at most one row per task
+    into its shuffle, and filters on term or page pass below it to the scan.
+    The distinct fetches are then hash-partitioned by run_id, the layout
+    every per-run and per-term window below shares.
     """
-    by_run = parsed_fetches(search_pages, body_schema=body_schema).repartition("run_id")
-    if not distinct:
-        return by_run
-    return by_run.dropDuplicates(["run_id", "fetch_id", "term_id", "page", "status", "fetched_at"])
+    parsed = parsed_fetches(search_pages, body_schema=body_schema)
+    distinct = parsed.dropDuplicates(["run_id", "fetch_id", "term_id", "page", "status", "fetched_at"])
+    return distinct.repartition("run_id")
 
 
 def explode_results(fetches: DataFrame) -> DataFrame:
@@ -303,8 +303,7 @@ def walk_frame(search_pages: DataFrame, search_terms: DataFrame) -> DataFrame:
     All windows partition by run_id first, so they share one shuffle.
     """
     terms = TermList(search_terms)
-    # Copies need no separate removal: one row per (run, term, page) is kept.
-    by_run = terms.with_terms(fetches_by_run(search_pages, distinct=False))
+    by_run = terms.with_terms(fetches_by_run(search_pages))
     fetches = by_run.filter(F.col("active") & (F.col("page") >= 1))
     w_page = Window.partitionBy("run_id", "term_id", "page").orderBy(F.desc("fetched_at"), F.desc("fetch_id"))
     pages = fetches.withColumn("_latest", F.row_number().over(w_page)).filter(F.col("_latest") == 1).drop("_latest")

@@ -73,14 +73,20 @@ def test_trend_window_filter_reaches_the_scan(spark, tables_dir):
     assert pushed and "posted_at" in pushed[0] and "created_at" in pushed[0]
 
 
-def test_walk_shuffles_pages_once_by_run(spark, tables_dir):
+def test_walk_collapses_copies_then_shuffles_pages_once_by_run(spark, tables_dir):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         base = tables_dir("sf0.001")
         df = jobs.ingest_search_pages(spark, base)
         text = plan(df)
-        assert text.count("Exchange") == 1
-        assert "hashpartitioning(run_id" in text
+        # Copies of a fetch meet a partial aggregate before any shuffle; the distinct fetches
+        # then move once by run, and every walk window and the first-hit pick reuse that layout.
+        assert text.count("Exchange") == 2
+        lines = text.splitlines()
+        by_run = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning(run_id#" in line and "REPARTITION" in line)
+        below = "\n".join(lines[by_run + 1 :])
+        assert "partial_first" in below
+        assert below.index("partial_first") > below.index("Exchange")
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
 
