@@ -3,14 +3,16 @@
 A fetch (``fetch_id``) may have been landed more than once; the copies are
 identical, so any copy stands for the fetch. Bodies are parsed on the map
 side, JVM-side, against a declared schema naming only the six ad fields in
-use; the parser skips everything else (descriptions, categories, salaries),
-so only the compact parsed results ever cross a shuffle.
+use (one query also declares ``salary_min``); the parser skips everything
+else, so only the compact parsed results ever cross a shuffle.
 
-Everything that follows a run's pages in order is computed on one layout:
-fetches hash-partitioned by ``run_id``. Removing copies, walking each term
+Copies are removed first by a partial/final aggregate on the fetch keys, so
+a fetch landed many times sends at most one row per task into that shuffle.
+Everything that follows a run's pages in order is then computed on one
+layout: distinct fetches hash-partitioned by ``run_id``. Walking each term
 page by page, deciding the run's outcome and keeping the first hit per id
-all group by ``run_id`` plus further keys, so after that single shuffle
-every window and aggregate runs inside its partition. A run is bounded by
+all group by ``run_id`` plus further keys, so after that shuffle every
+window and aggregate runs inside its partition. A run is bounded by
 its terms' page caps, so no partition key can grow with the table; a hot
 term is spread over all runs.
 
