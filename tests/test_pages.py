@@ -153,3 +153,32 @@ def test_failed_fetches_are_quarantined_with_their_bodies(spark, scratch):
     table = spark.read.parquet(f"{scratch}/quarantined-fetches")
     got = sorted((r["run_id"], r["reason"], r["body"]) for r in table.collect())
     assert got == [(30, "bad_json", '{"results": [{"id": "9"'), (40, "http_status", None)]
+
+
+def test_title_salary_coverage_counts_kept_hits_once_per_fetch(spark):
+    def ad(i, title, **extra):
+        return {"id": i, "title": title, "company": {"display_name": "co"}, "location": {"display_name": "Roma"}, **extra}
+
+    log = Log()
+    page1 = json.dumps(
+        {
+            "results": [
+                ad("1", "analyst", salary_min=30000.0),
+                ad("2", "analyst", salary_min=None),
+                ad("3", "analyst"),
+                ad("4", None, salary_min=25000),
+                ad("5", "scientist", salary_min="n/a"),
+            ]
+        }
+    )
+    log.add(1, 0, 1, page1, copies=3)
+    log.add(1, 0, 2, json.dumps({"results": [ad("6", "analyst", salary_min=41000.5)]}))
+    log.add(1, 0, 3, json.dumps({"results": []}))
+    # Past the empty page: not kept.
+    log.add(1, 0, 4, json.dumps({"results": [ad("7", "analyst", salary_min=50000)]}))
+    # A failed fetch: not usable.
+    log.add(1, 1, 1, json.dumps({"results": [ad("8", "analyst", salary_min=50000)]}), status=500)
+    search_pages, terms = log.frames(spark)
+    rows = pages.title_salary_coverage(search_pages, terms).collect()
+    got = {r["title"]: (r["hits"], r["with_salary"], r["salary_share"]) for r in rows}
+    assert got == {"analyst": (4, 2, 0.5), None: (1, 1, 1.0), "scientist": (1, 1, 1.0)}
