@@ -224,3 +224,27 @@ def test_results_do_not_depend_on_partitioning_or_time_zone(spark, tables_dir):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert baseline == shuffled == other_zone
+
+
+def test_company_city_share_matches_brute_force_on_city_level_rows(spark):
+    rows = [
+        posting(1, company="Acme", location="Milano, Lombardia"),
+        posting(2, company="Acme", location="Milano"),
+        posting(3, company="  Acme ", location="Roma, Lazio"),
+        posting(4, company="Acme", location="Provincia di Roma, Lazio"),
+        posting(5, company="Acme", location="Provincia, Provincia di Torino"),
+        posting(6, company="Acme", location="Italia"),
+        posting(7, company="", location="Milano"),
+        posting(8, company="   ", location="Milano"),
+        posting(9, company="acme", location="Torino"),
+        posting(10, company="Beta", location=" Napoli "),
+    ]
+    cleaned = clean_postings(postings_df(spark, rows))
+    shares = report.company_city_share(cleaned).collect()
+    got = {(r["company"], r["city"]): (r["count"], r["company_total"], r["share"]) for r in shares}
+    kept = [(r["company"], r["city"]) for r in cleaned.filter((F.col("geo_level") == "city") & (F.col("company") != "")).collect()]
+    per_pair, per_company = Counter(kept), Counter(c for c, _ in kept)
+    want = {(c, city): (n, per_company[c], n / per_company[c]) for (c, city), n in per_pair.items()}
+    assert got == want
+    assert got[("Acme", "Milano")] == (2, 4, 0.5)
+    assert ("Acme", "Italia") not in got and ("", "Milano") not in got
