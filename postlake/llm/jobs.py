@@ -8,7 +8,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postlake.llm import decontaminate, jaccard, passages
+from postlake.llm import (
+    decontaminate,
+    jaccard,
+    licenses,
+    mixing,
+    passages,
+    quality,
+    token_counts,
+    topk,
+    toxicity,
+    urls,
+)
 from postlake.sources.tables import read_table
 
 
@@ -26,3 +37,40 @@ def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Passages of 50 words or more that repeat across documents."""
     return passages.repeated_passages(read_table(spark, base_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's probability to be toxic, from a model trained on four fifths of the labels."""
+    return toxicity.scored_documents(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels"))
+
+
+def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five vectors closest to every fiftieth one (by id), over all vectors."""
+    vectors = read_table(spark, base_dir, "embeddings")
+    return topk.nearest_vectors(vectors, vectors.filter("vec_id % 50 = 0"))
+
+
+def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many words a mix with source weights 5, 2, 1 takes of every document."""
+    docs = mixing.mixed(read_table(spark, base_dir, "documents"))
+    return docs.select("doc_id", "size", "source_size", "target", "taken")
+
+
+def license_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The licence texts and notices that documents hold."""
+    return licenses.license_matches(read_table(spark, base_dir, "documents"))
+
+
+def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every page's URL, allowed or blocked."""
+    return urls.judged_urls(read_table(spark, base_dir, "pages"))
+
+
+def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's number of tokens; the environment's TOKENIZER_DIR holds the vocabulary."""
+    return token_counts.token_counts(read_table(spark, base_dir, "documents"), token_counts.unigram_vocabulary())
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's quality score."""
+    return quality.quality_scores(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels"))

@@ -38,15 +38,16 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def _byte_codes() -> np.ndarray:
+def _byte_codes(fold: bool) -> np.ndarray:
     folded = np.arange(256)
-    folded[65:91] += 32
+    if fold:
+        folded[65:91] += 32
     codes = mix((folded + 1).astype(np.uint64))
     codes[WHITE] = 0
     return codes
 
 
-_CODES = _byte_codes()
+_CODES = {fold: _byte_codes(fold) for fold in (True, False)}
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -77,6 +78,14 @@ class Words:
     def counts(self) -> np.ndarray:
         return np.diff(self.bounds)
 
+    def ends(self) -> np.ndarray:
+        """The byte behind the last one of each word that white space separates."""
+        stops = np.flatnonzero(WHITE[self.data])
+        at = np.searchsorted(stops, self.starts)
+        stops = np.append(stops, len(self.data))
+        text_end = self.text_bounds[1:][self.owner] if len(self.starts) else self.starts
+        return np.minimum(stops[at], text_end)
+
     @property
     def owner(self) -> np.ndarray:
         """The text, from 0, that each word belongs to."""
@@ -107,17 +116,21 @@ def slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         at = to
 
 
-def words_of(texts: pa.Array) -> Iterator[Words]:
-    """The words of every text, in slices of whole texts."""
+def words_of(texts: pa.Array, breaks: np.ndarray = WHITE, fold: bool = True) -> Iterator[Words]:
+    """The words of every text, in slices of whole texts.
+
+    ``breaks`` marks the bytes between words; without ``fold``, A-Z differ from a-z.
+    """
+    codes = np.where(breaks, np.uint64(0), _CODES[fold])
     for first, data, bounds in slices(texts):
-        inside = ~WHITE[data]
+        inside = ~breaks[data]
         begins = inside.copy()
         begins[1:] &= ~inside[:-1]
         heads = bounds[:-1][np.diff(bounds) > 0]
         begins[heads] = inside[heads]
         starts = np.flatnonzero(begins)
         if len(starts):
-            sums = np.add.reduceat(_CODES[data] * _powers_of(_BASE, len(data)), starts)
+            sums = np.add.reduceat(codes[data] * _powers_of(_BASE, len(data)), starts)
             hashes = mix(sums * _powers_of(_BASE_INVERSE, len(data))[starts])
         else:
             hashes = np.zeros(0, np.uint64)
