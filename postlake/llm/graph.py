@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +20,22 @@ def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+#: Size of the table that ``marked_ids`` sends to every task, in entries of one byte.
+MARKS = 1 << 20
+
+
+def marked_ids(ids: DataFrame) -> np.ndarray:
+    """A table of fixed size that is true at ``id % MARKS`` for all given ids.
+
+    A task can leave out most rows that a later join would drop before it sends
+    them anywhere. False hits only cost time, so the table never has to grow.
+    """
+    marks = np.zeros(MARKS, bool)
+    places = ids.select(F.pmod(F.col(ids.columns[0]), F.lit(MARKS)).cast("int").alias("place")).distinct()
+    marks[places.toArrow().column(0).to_numpy()] = True
+    return marks
+
+
 def _checksum(links: DataFrame) -> tuple:
     row = links.agg(F.count("*").alias("n"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)")).alias("s")).first()
     return row["n"], row["s"]

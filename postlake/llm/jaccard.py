@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from postlake.llm.graph import components, stored
+from postlake.llm.graph import MARKS, components, marked_ids, stored
 from postlake.llm.words import mix, shingle_sets, words_of
 
 BUCKETS = 1 << 18
@@ -180,11 +180,13 @@ def _sketches(texts: DataFrame, n: int, percent: int, frequent: np.ndarray) -> D
     return texts.mapInArrow(sketch, "id long, size long, d1 long, d2 long, signatures array<long>")
 
 
-def _sets(texts: DataFrame, n: int) -> DataFrame:
-    """Per text: its id and distinct shingles, six bytes each."""
+def _sets(texts: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
+    """Id and distinct shingles, six bytes each, of at least the wanted texts."""
+    marks = texts.sparkSession.sparkContext.broadcast(marked_ids(wanted))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(pa.array(marks.value[batch.column(0).to_numpy() % MARKS]))
             for words in words_of(batch.column(1)):
                 values, bounds = shingle_sets(words, n)
                 packed = np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6]).tobytes()
@@ -203,8 +205,7 @@ def _unpack(packed: bytes) -> np.ndarray:
 
 def _verified(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose whole sets reach the similarity."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = _sets(texts.join(wanted, "id", "left_semi"), n)
+    sets = _sets(texts, pairs.select(F.explode(F.array("a", "b"))), n)
     both = pairs.join(sets.select(F.col("id").alias("b"), F.col("members").alias("y")), "b")
     both = both.join(sets.select(F.col("id").alias("a"), F.col("members").alias("x")), "a").select("a", "b", "x", "y")
 
@@ -243,7 +244,7 @@ def near_duplicate_components(
     least = full.groupBy("d1", "d2").agg(F.min("id").alias("first"))
     copies = full.select("id", "d1", "d2").join(least, ["d1", "d2"]).filter("id > first").distinct()
     copies = stored(spark, copies, "copies")
-    distinct = full.join(copies, ["id", "d1", "d2"], "left_anti").dropDuplicates(["id", "d1", "d2"])
+    distinct = full.join(copies, ["id", "d1", "d2"], "left_anti")
 
     by_signature = Window.partitionBy("signature")
     rows = distinct.select("id", "size", F.explode("signatures").alias("signature"))
@@ -262,7 +263,8 @@ def near_duplicate_components(
     candidates = shared.select(F.explode(F.array("first", "previous")).alias("a"), F.col("id").alias("b")).filter("a < b")
     best = candidates.groupBy("a", "b").count().groupBy("b").agg(F.max_by("a", F.struct("count", -F.col("a"))).alias("a"))
     near = texts.filter("id IS NOT NULL")
-    links = stored(spark, _verified(best.select("a", "b"), near, n, percent), "links")
+    best = stored(spark, best.select("a", "b"), "candidates")
+    links = stored(spark, _verified(best, near, n, percent), "links")
     found = components(spark, links)
 
     # Then every pair that shares a signature across components.
