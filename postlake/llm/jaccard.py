@@ -25,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlake.llm.graph import MARKS, components, marked_ids, stored
@@ -33,6 +33,8 @@ from postlake.llm.words import mix, shingle_sets, words_of
 
 BUCKETS = 1 << 18
 _BLOCK = 1 << 10
+#: Of a shingle's hash, the bytes that verification compares: within a pair of texts 40 bits tell shingles apart.
+BYTES = 5
 
 
 def shingle_frequencies(texts: DataFrame, n: int) -> np.ndarray:
@@ -89,11 +91,12 @@ def _rank_in(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 def prefix_signatures(
     values: np.ndarray, bounds: np.ndarray, frequent: np.ndarray, percent: int
-) -> tuple[np.ndarray, np.ndarray]:
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The signatures of every set in ``values``/``bounds``: hashes, and the set each belongs to.
 
     For any two sets with a similarity of ``percent``/100 or more, at least one
-    signature is common to both.
+    signature is common to both. Also tells which sets have rare shingles only
+    in their prefix, so that signatures count shingles.
     """
     sizes = np.diff(bounds)
     owner = np.repeat(np.arange(len(sizes)), sizes)
@@ -141,11 +144,7 @@ def prefix_signatures(
         alone = (reached < need)[text] & (_rank_in(first_text, per_text) < need[text])
         hashes.append(mix(token[alone] + salt[text[alone]] + np.uint64(7)))
         owners.append(text[alone])
-    return np.concatenate(hashes), np.concatenate(owners)
-
-
-def _list_array(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values.view(np.int64), pa.int64()))
+    return np.concatenate(hashes), np.concatenate(owners), need == 0
 
 
 def _set_digest(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -157,31 +156,50 @@ def _set_digest(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.
     return totals[0], totals[1]
 
 
-def _sketches(texts: DataFrame, n: int, percent: int, frequent: np.ndarray) -> DataFrame:
-    """Per text: its id, set size, set digest and prefix signatures."""
-    frequent_bytes = texts.sparkSession.sparkContext.broadcast(np.packbits(frequent))
+def _digests(texts: DataFrame, n: int) -> DataFrame:
+    """Per text: its id, the size of its set and 128 bits that name the set."""
 
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        often = np.unpackbits(frequent_bytes.value).astype(bool)
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words in words_of(batch.column(1)):
                 values, bounds = shingle_sets(words, n)
-                hashes, owners = prefix_signatures(values, bounds, often, percent)
-                order = np.argsort(owners, kind="stable")
-                ends = np.searchsorted(owners[order], np.arange(len(bounds)))
-                d1, d2 = _set_digest(values, bounds)
                 ids = batch.column(0).slice(words.first, len(bounds) - 1)
-                sizes = pa.array(np.diff(bounds), pa.int64())
-                yield pa.RecordBatch.from_arrays(
-                    [ids, sizes, pa.array(d1), pa.array(d2), _list_array(hashes[order], ends)],
-                    ["id", "size", "d1", "d2", "signatures"],
-                )
+                columns = [ids, pa.array(np.diff(bounds), pa.int64()), *map(pa.array, _set_digest(values, bounds))]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "size", "d1", "d2"])
+
+    return texts.mapInArrow(build, "id long, size long, d1 long, d2 long")
+
+
+def _signatures(texts: DataFrame, n: int, percent: int, frequent: np.ndarray) -> DataFrame:
+    """One row per text and signature; ``size`` is the set's, negative unless all its signatures are single shingles."""
+    packed = texts.sparkSession.sparkContext.broadcast(np.packbits(frequent))
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        often = np.unpackbits(packed.value).astype(bool)
+        for batch in batches:
+            ids = batch.column(0).to_numpy()
+            for words in words_of(batch.column(1)):
+                values, bounds = shingle_sets(words, n)
+                hashes, owners, plain = prefix_signatures(values, bounds, often, percent)
+                sizes = np.where(plain, 1, -1) * np.diff(bounds)
+                columns = [hashes.view(np.int64), ids[words.first + owners], sizes[owners].astype(np.int32)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["signature", "id", "size"])
 
-    return texts.mapInArrow(sketch, "id long, size long, d1 long, d2 long, signatures array<long>")
+    return texts.mapInArrow(build, "signature long, id long, size int")
+
+
+def _least_shared(x: Column, y: Column, percent: int) -> Column:
+    """How many signatures two sets of these signed sizes share at least when they are similar.
+
+    Shingles behind both prefixes can match too, but no more than the longer rest.
+    """
+    both = F.ceil(F.lit(percent) * (x + y) / (100 + percent))
+    rest = F.ceil(F.lit(percent) * F.greatest(x, y) / 100) - 1
+    return F.when((x > 0) & (y > 0), F.greatest(both - rest, F.lit(1))).otherwise(1)
 
 
 def _sets(texts: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
-    """Id and distinct shingles, six bytes each, of at least the wanted texts."""
+    """Id and distinct shingles, five bytes each, of at least the wanted texts."""
     marks = texts.sparkSession.sparkContext.broadcast(marked_ids(wanted))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,8 +207,8 @@ def _sets(texts: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
             batch = batch.filter(pa.array(marks.value[batch.column(0).to_numpy() % MARKS]))
             for words in words_of(batch.column(1)):
                 values, bounds = shingle_sets(words, n)
-                packed = np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6]).tobytes()
-                data = pa.array([packed[6 * a : 6 * b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)], pa.binary())
+                packed = np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :BYTES]).tobytes()
+                data = pa.array([packed[BYTES * a : BYTES * b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)], pa.binary())
                 ids = batch.column(0).slice(words.first, len(bounds) - 1)
                 yield pa.RecordBatch.from_arrays([ids, data], ["id", "members"])
 
@@ -198,8 +216,8 @@ def _sets(texts: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
 
 
 def _unpack(packed: bytes) -> np.ndarray:
-    wide = np.zeros((len(packed) // 6, 8), np.uint8)
-    wide[:, :6] = np.frombuffer(packed, np.uint8).reshape(-1, 6)
+    wide = np.zeros((len(packed) // BYTES, 8), np.uint8)
+    wide[:, :BYTES] = np.frombuffer(packed, np.uint8).reshape(-1, BYTES)
     return wide.view("<u8").reshape(-1)
 
 
@@ -237,38 +255,48 @@ def near_duplicate_components(
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     frequent = frequent_buckets(shingle_frequencies(texts.select("text"), n))
-    sketches = stored(spark, _sketches(texts, n, percent, frequent), "sketches")
+    digests = stored(spark, _digests(texts, n), "digests")
 
     # Equal sets become one text; empty sets link with nothing.
-    full = sketches.filter("size > 0 AND id IS NOT NULL")
+    full = digests.filter("size > 0 AND id IS NOT NULL")
     least = full.groupBy("d1", "d2").agg(F.min("id").alias("first"))
-    copies = full.select("id", "d1", "d2").join(least, ["d1", "d2"]).filter("id > first").distinct()
-    copies = stored(spark, copies, "copies")
-    distinct = full.join(copies, ["id", "d1", "d2"], "left_anti")
-
-    by_signature = Window.partitionBy("signature")
-    rows = distinct.select("id", "size", F.explode("signatures").alias("signature"))
-    running = by_signature.orderBy("id")
-    shared = rows.select(
+    texts_of_id = full.groupBy("id").agg((F.min("d1") == F.max("d1")).alias("one_text"))
+    copies = full.join(least, ["d1", "d2"]).filter("id > first").select("id", "first").distinct()
+    copies = stored(spark, copies.join(texts_of_id, "id"), "copies")
+    settled = copies.filter("one_text").select("id")
+
+    near = texts.filter("id IS NOT NULL")
+    by_signature = Window.partitionBy("signature").orderBy("id")
+    shared = _signatures(near, n, percent, frequent).select(
         "signature",
         "id",
         "size",
-        F.lag("id").over(running).alias("previous"),
-        F.lead("id").over(running).alias("next"),
-        F.first("id").over(running).alias("first"),
-    ).filter("previous < id OR next > id")
-    shared = stored(spark, shared.drop("next"), "shared")
+        F.lag("id").over(by_signature).alias("previous"),
+        F.lead("id").over(by_signature).alias("next"),
+        F.first("id").over(by_signature).alias("first"),
+        F.first("size").over(by_signature).alias("first_size"),
+        F.lag("size").over(by_signature).alias("previous_size"),
+    )
+    shared = stored(spark, shared.filter("first < id OR next > id").drop("next"), "shared")
 
     # First each text against the earlier text it shares most signatures with.
-    candidates = shared.select(F.explode(F.array("first", "previous")).alias("a"), F.col("id").alias("b")).filter("a < b")
-    best = candidates.groupBy("a", "b").count().groupBy("b").agg(F.max_by("a", F.struct("count", -F.col("a"))).alias("a"))
-    near = texts.filter("id IS NOT NULL")
+    previous = F.struct(F.col("previous").alias("first"), F.col("previous_size").alias("first_size"))
+    earlier = F.array(F.struct("first", "first_size"), previous)
+    candidates = shared.filter("first < id").select("id", "size", F.explode(F.array_distinct(earlier)).alias("e"))
+    candidates = candidates.groupBy(F.col("e.first").alias("a"), F.col("id").alias("b")).agg(
+        F.count("*").alias("n"), F.first("size").alias("y"), F.first("e.first_size").alias("x")
+    )
+    best = candidates.filter((F.col("a") < F.col("b")) & (F.col("n") >= _least_shared(F.col("x"), F.col("y"), percent)))
+    best = best.groupBy("b").agg(F.max_by("a", F.struct("n", -F.col("a"))).alias("a"))
+    best = best.join(settled, F.col("b") == F.col("id"), "left_anti")
     best = stored(spark, best.select("a", "b"), "candidates")
     links = stored(spark, _verified(best, near, n, percent), "links")
-    found = components(spark, links)
+    joined = links.union(copies.select(F.col("first").alias("a"), F.col("id").alias("b")))
+    found = components(spark, joined)
 
-    # Then every pair that shares a signature across components.
-    placed = shared.select("signature", "id", "size").join(found, F.col("id") == F.col("node"), "left")
+    # Then every pair of different sets that shares signatures across components.
+    once = shared.select("signature", "id", "size").join(settled, "id", "left_anti")
+    placed = once.join(found, F.col("id") == F.col("node"), "left")
     placed = placed.select("signature", "id", "size", F.coalesce("component", "id").alias("component"))
     placed = stored(spark, placed, "placed")
     per_component = placed.groupBy("signature", "component").count()
@@ -277,19 +305,22 @@ def near_duplicate_components(
     )
     others = placed.join(largest.filter("n > 1"), "signature").filter("component != largest")
     left, right = others.alias("l"), placed.alias("r")
+    x, y = F.abs("l.size"), F.abs("r.size")
     across = left.join(
         right,
         (F.col("l.signature") == F.col("r.signature"))
         & (F.col("l.component") != F.col("r.component"))
         & ((F.col("r.component") == F.col("l.largest")) | (F.col("l.id") < F.col("r.id")))
-        & (100 * F.least("l.size", "r.size") >= percent * F.greatest("l.size", "r.size")),
+        & (100 * F.least(x, y) >= percent * F.greatest(x, y)),
+    )
+    across = across.groupBy(F.least("l.id", "r.id").alias("a"), F.greatest("l.id", "r.id").alias("b")).agg(
+        F.count("*").alias("n"), F.first("l.size").alias("x"), F.first("r.size").alias("y")
     )
-    across = across.select(F.least("l.id", "r.id").alias("a"), F.greatest("l.id", "r.id").alias("b")).distinct()
+    across = across.filter(F.col("n") >= _least_shared(F.col("x"), F.col("y"), percent)).select("a", "b")
     more = _verified(stored(spark, across, "across"), near, n, percent)
-    joined = links.union(more).union(copies.select(F.col("first").alias("a"), F.col("id").alias("b")))
-    final = components(spark, joined)
+    final = components(spark, joined.union(more))
 
-    out = sketches.select("id", "size").join(final, F.col("id") == F.col("node"), "left")
+    out = digests.select("id", "size").join(final, F.col("id") == F.col("node"), "left")
     return out.select(
         F.col("id").alias(id_col), F.col("size").alias("n_shingles"), F.coalesce("component", "id").alias("component_id")
     )
