@@ -76,9 +76,9 @@ def license_matches(
     """The licences each document holds as its whole text, a paragraph or a line.
 
     Returns the id column, ``license_id``, ``kind`` and ``whole_text`` (the
-    licence is all there is), one row per document row and licence found.
-    Documents without a licence, null and empty texts return nothing; rows that
-    repeat an id are looked up one by one.
+    licence is all there is), one row per id and licence found. Documents without
+    a licence, null and empty texts return nothing; rows that repeat an id are
+    reported together.
     """
     known = known_licenses(docs.sparkSession) if known is None else known
     rows = docs.filter(F.col(text_col).isNotNull()).select(id_col, canonical_lines(F.col(text_col)).alias("lines"))
@@ -86,5 +86,4 @@ def license_matches(
     parts = F.array_distinct(F.concat(F.array(lines), F.split(lines, "\n ?\n"), F.split(lines, "\n")))
     rows = rows.select(id_col, F.posexplode(parts).alias("place", "part"))
     found = rows.withColumn("digest", lines_digest(F.col("part"))).join(F.broadcast(known), "digest")
-    found = found.select(id_col, "license_id", "kind", (F.col("place") == 0).alias("whole_text"))
-    return found.distinct()
+    return found.groupBy(id_col, "license_id", "kind").agg(F.max(F.col("place") == 0).alias("whole_text"))

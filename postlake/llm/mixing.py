@@ -132,6 +132,7 @@ def mixed(
     per_source = stored(spark, per_source, "targets")
 
     def plan(frame: pd.DataFrame) -> pd.DataFrame:
+        frame = frame.sort_values("size")
         size, target = int(frame.source_size.iloc[0]), float(frame.target.iloc[0])
         whole = min(int(target // size), MOST_REPEATS) if size else 0
         counts = frame["count"].to_numpy()
