@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 HLL_LG_K = 16
 # Rank accuracy of percentile estimates: error at most N / 10,000.
 PERCENTILE_ACCURACY = 10_000
+# Titles that the frequent-items sketch tracks.
+TRACKED_TITLES = 10_000
 
 
 def approx_distinct(col: Column, lg_k: int = HLL_LG_K) -> Column:
@@ -32,19 +34,18 @@ def approx_distinct_companies(cleaned: DataFrame, lg_k: int = HLL_LG_K) -> DataF
 
 
 def approx_top_titles(cleaned: DataFrame, share: float = 0.01) -> DataFrame:
-    """Titles holding at least ``share`` of all postings, with their counts.
-
-    Counts per title are a partial/final hash aggregate: each task keeps
-    one counter per title it meets and spills to disk when that map grows,
-    so memory per task is bounded whatever the number of titles. The total
-    row count is one scalar (answered from Parquet footers when the input is
-    a plain scan), and only titles at or above the threshold leave the final
-    stage. The counts are exact, which is within any stated error.
+    """Titles holding at least ``share`` of all postings, with their estimated counts.
+
+    A frequent-items sketch of fixed size counts the titles, so memory and the
+    data moved stay the same whatever the number of titles. Its estimates err by
+    less than 0.05% of all postings; titles are kept from 5% below the share on,
+    so none that reaches it is missed.
     """
-    total = cleaned.count()
-    per_title = cleaned.groupBy("title").agg(F.count(F.lit(1)).alias("n"))
-    return per_title.filter(F.col("n") >= F.lit(share * total)).select(
-        "title", F.col("n").cast("double").alias("est_count")
+    k = int(1 / (0.95 * share)) + 1
+    sketch = F.expr(f"approx_top_k(title, {k}, {TRACKED_TITLES})")
+    found = cleaned.agg(sketch.alias("top"), F.count(F.lit(1)).alias("total")).select(F.explode("top").alias("t"), "total")
+    return found.filter(F.col("t.count") >= F.lit(0.95 * share) * F.col("total")).select(
+        F.col("t.item").alias("title"), F.col("t.count").cast("double").alias("est_count")
     )
 
 

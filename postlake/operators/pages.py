@@ -58,8 +58,38 @@ AD_FIELDS = ["id", "title", "company", "location", "created", "redirect_url"]
 
 
 def parse_body(body: Column, schema: T.StructType = PAGE_BODY_SCHEMA) -> Column:
-    """The page body parsed against the declared schema (NULL for a NULL or empty body)."""
-    return F.from_json(body, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN})
+    """The page body as a struct with ``results``; NULL unless the body is a JSON object.
+
+    Read as the only element of an array, a body is an object exactly when one
+    element comes back and starts with a brace: text behind the object, single
+    quotes, HTML and truncated JSON all fail. Most bodies then match the declared
+    schema. Where a field has another type than declared, the ads are read one by
+    one, so a value of an unexpected type costs that field alone.
+    """
+    strict = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+    elements = F.from_json(F.concat(F.lit("["), body, F.lit("]")), T.ArrayType(T.StringType()), strict)
+    is_object = (F.size(elements) == 1) & elements[0].startswith("{")
+    declared = F.from_json(body, schema, {**strict, "columnNameOfCorruptRecord": CORRUPT_COLUMN})
+    results = F.when(declared[CORRUPT_COLUMN].isNull(), declared["results"]).otherwise(_lenient_results(body, schema))
+    return F.when(is_object, F.struct(results.alias("results")))
+
+
+def _lenient_results(body: Column, schema: T.StructType) -> Column:
+    """The ads of a body whose fields are not all of the declared types."""
+    ad = schema["results"].dataType.elementType
+    as_text = T.StructType([T.StructField(f.name, T.StringType()) for f in ad.fields])
+
+    def read(text: Column) -> Column:
+        fields = F.from_json(text, as_text)
+        return F.struct(
+            *[
+                (F.from_json(fields[f.name], f.dataType) if isinstance(f.dataType, T.StructType) else fields[f.name]).alias(f.name)
+                for f in ad.fields
+            ]
+        )
+
+    texts = F.from_json(body, T.StructType([T.StructField("results", T.ArrayType(T.StringType()))]))["results"]
+    return F.transform(texts, read).cast(schema["results"].dataType)
 
 
 def parsed_fetches(
@@ -76,7 +106,7 @@ def parsed_fetches(
     df = search_pages.select(
         *FETCH_KEYS, "status", "fetched_at", "received_at", F.char_length("body").alias("body_chars"), j.alias("j")
     )
-    parsed = F.col("j").isNotNull() & F.col(f"j.{CORRUPT_COLUMN}").isNull()
+    parsed = F.col("j").isNotNull()
     usable = (F.col("status") == HTTP_OK) & parsed
     n_results = F.coalesce(F.size(F.when(parsed, F.col("j.results"))), F.lit(0)).cast("int")
     cols = [
@@ -191,13 +221,18 @@ def page_result_counts(search_pages: DataFrame) -> DataFrame:
     return fetch_facts(search_pages).select(*FETCH_KEYS, "status", "parsed", "n_results")
 
 
+def failure_reason(status: Column, body_missing: Column, parsed: Column) -> Column:
+    """Why a run cannot use a fetch: the first reason that holds, NULL for a usable one."""
+    return (
+        F.when(status != HTTP_OK, F.lit(REASON_HTTP_STATUS))
+        .when(body_missing, F.lit(REASON_NO_BODY))
+        .when(~parsed, F.lit(REASON_BAD_JSON))
+    )
+
+
 def failed_fetches(search_pages: DataFrame) -> DataFrame:
     """Fetches a run cannot use, with the first matching reason and the body length."""
-    reason = (
-        F.when(F.col("status") != HTTP_OK, F.lit(REASON_HTTP_STATUS))
-        .when(F.col("body_chars").isNull(), F.lit(REASON_NO_BODY))
-        .when(~F.col("parsed"), F.lit(REASON_BAD_JSON))
-    )
+    reason = failure_reason(F.col("status"), F.col("body_chars").isNull(), F.col("parsed"))
     return (
         fetch_facts(search_pages)
         .withColumn("reason", reason)
@@ -207,10 +242,14 @@ def failed_fetches(search_pages: DataFrame) -> DataFrame:
 
 
 def failed_fetch_bodies(search_pages: DataFrame) -> DataFrame:
-    """The quarantined fetches with their raw bodies, for a separate table."""
-    failed = failed_fetches(search_pages).select("fetch_id", "reason")
+    """The quarantined fetches with their raw bodies, for a separate table.
+
+    Failures are filtered in the scan's own tasks; only they are moved to remove copies.
+    """
+    body = F.col("body")
     raw = search_pages.select("fetch_id", "run_id", "term_id", "page", "status", "fetched_at", "received_at", "body")
-    return raw.join(failed, "fetch_id", "left_semi").dropDuplicates(["fetch_id"]).join(failed, "fetch_id", "inner")
+    reason = failure_reason(F.col("status"), body.isNull(), parse_body(body).isNotNull())
+    return raw.withColumn("reason", reason).filter(F.col("reason").isNotNull()).dropDuplicates(["fetch_id"])
 
 
 def quarantine_failed_fetches(search_pages: DataFrame, path: str) -> None:

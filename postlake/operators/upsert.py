@@ -86,38 +86,20 @@ def apply_batches(postings: DataFrame, batches: DataFrame) -> DataFrame:
     ).select(*POSTINGS_COLUMNS)
 
 
-# Largest batch (rows) whose ids are broadcast to every task of the table scan.
-BROADCAST_BATCH_ROWS = 2_000_000
-
-
-def upsert_postings(
-    postings: DataFrame,
-    batch: DataFrame,
-    broadcast_rows: int = BROADCAST_BATCH_ROWS,
-    batch_rows: int | None = None,
-) -> DataFrame:
+def upsert_postings(postings: DataFrame, batch: DataFrame) -> DataFrame:
     """Apply one load's batch (from ``collapse_batch_last``) to ``postings``.
 
-    A load is usually small next to the table. When the batch has at most
-    ``broadcast_rows`` rows (counted first), it is broadcast: every stored
-    row meets it in one narrow pass, with no shuffle of the table, and new
-    ids are found against the stored ids that match the batch, a set no
-    larger than the batch. A larger batch takes the general path, one
-    shuffle of table and batch by ad_id.
-    ``batch_rows`` passes a count the caller already knows.
+    Stored rows take the values of the batch row with their id, if any; batch
+    rows without a stored id are new. Spark sends the batch to the table's tasks
+    when its measured size allows it and moves both by ad_id otherwise.
     """
-    if (batch.count() if batch_rows is None else batch_rows) > broadcast_rows:
-        return apply_batches(postings, batch.withColumn("seq", F.lit(1).cast("long")))
-    small = batch.select("ad_id", *[F.col(c).alias(f"_new_{c}") for c in VALUE_COLUMNS], F.lit(True).alias("_hit"))
-    # Stored rows meet the broadcast batch in one narrow pass: matches take the loaded values.
-    stored = postings.join(F.broadcast(small), "ad_id", "left").select(
+    loaded = batch.select("ad_id", *[F.col(c).alias(f"_new_{c}") for c in VALUE_COLUMNS], F.lit(True).alias("_hit"))
+    stored = postings.join(loaded, "ad_id", "left").select(
         "ad_id",
         *[F.when(F.col("_hit"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) for c in VALUE_COLUMNS],
         "created_at",
     )
-    # New ids: the batch minus the stored ids it matches, which are at most the batch's size.
-    known = postings.select("ad_id").join(F.broadcast(batch.select("ad_id")), "ad_id", "left_semi")
-    inserted = batch.join(F.broadcast(known), "ad_id", "left_anti").select(
+    inserted = batch.join(postings.select("ad_id"), "ad_id", "left_anti").select(
         "ad_id", *VALUE_COLUMNS, F.col("load_ts").alias("created_at")
     )
     return stored.select(*POSTINGS_COLUMNS).unionByName(inserted.select(*POSTINGS_COLUMNS))

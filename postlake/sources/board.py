@@ -65,10 +65,10 @@ def board_source(fetch: Fetch, name: str = "board_search"):
             import time
 
             term = partition.term
-            for page in range(1, int(term["max_pages"]) + 1):
+            for page in range(int(term.get("start_page") or 1), int(term["max_pages"]) + 1):
                 status, body = fetch(term["query"], self.country, page, self.per_page)
                 now = dt.datetime.now(dt.timezone.utc)
-                key = f"{self.run_id}/{term['term_id']}/{page}".encode()
+                key = f"{self.run_id}/{term['term_id']}/{page}/{now.isoformat()}".encode()
                 fetch_id = int.from_bytes(hashlib.sha256(key).digest()[:8], "big") >> 1
                 yield (fetch_id, self.run_id, int(term["term_id"]), term["query"], self.country, page, now, now, int(status), body)
                 if status != 200:
@@ -103,13 +103,20 @@ def fetch_run(
     country: str = "it",
     results_per_page: int = 50,
     pause_seconds: float = 0.2,
+    start_pages: dict[int, int] | None = None,
 ) -> DataFrame:
-    """Fetch one run over the active terms; one row per request, in the ``search_pages`` layout."""
+    """Fetch one run over the active terms; one row per request, in the ``search_pages`` layout.
+
+    ``start_pages`` resumes a stopped run: it names the unfinished terms and the
+    page at which each goes on; other terms are not fetched.
+    """
     source = board_source(fetch)
     spark.dataSource.register(source)
     terms = [
         {"term_id": int(r["term_id"]), "query": r["query"], "max_pages": int(r["max_pages"])}
+        | ({"start_page": start_pages[int(r["term_id"])]} if start_pages else {})
         for r in search_terms.filter(F.col("active")).orderBy("term_id").collect()
+        if start_pages is None or int(r["term_id"]) in start_pages
     ]
     return (
         spark.read.format(source.name())

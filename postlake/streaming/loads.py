@@ -58,13 +58,12 @@ def apply_load_batch(
     todo = [int(r["load_id"]) for r in runs if int(r["load_id"]) not in done]
     if not todo:
         return
-    # Collapse every pending load of the micro-batch at once and count the batches in one job.
+    # Collapse every pending load of the micro-batch at once.
     batches = staging.collapse_batch_last(records, load_runs.filter(F.col("load_id").isin(todo))).persist()
     try:
-        sizes = {int(r["load_id"]): int(r["n"]) for r in batches.groupBy("load_id").agg(F.count("*").alias("n")).collect()}
         for load_id in todo:
             batch = batches.filter(F.col("load_id") == F.lit(load_id))
-            version = table.commit(upsert.upsert_postings(table.read(), batch, batch_rows=sizes.get(load_id, 0)))
+            version = table.commit(upsert.upsert_postings(table.read(), batch))
             applied.mark(load_id, version)
     finally:
         batches.unpersist()

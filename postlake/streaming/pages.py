@@ -1,212 +1,106 @@
 """Streams over landed search pages: hourly fetch counts and first sightings of ads.
 
-Pages arrive in ``received_at`` order and land at most a few days after
-their fetch, so both streams put a watermark on ``fetched_at`` that trails
-the newest fetch by that bound. Everything older is final: aggregates emit
-it once and drop its state, so state holds only the last few days however
-long the stream runs. When a final answer is needed before the watermark has
-passed the newest data, the open part is read from the stream's state.
+Pages may land in any order and any time after their fetch. Both streams
+therefore keep no state and no watermark: each micro-batch writes compact
+rows into its own ``batch_id`` folder, replacing it when the batch is
+replayed, and reading the sink combines them. Late pages count like all
+others, and the result does not depend on the order of arrival.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlake.operators.hits import valid_ad_id
 from postlake.operators.pages import HTTP_OK, explode_results, parse_body
-from postlake.schemas import CORRUPT_COLUMN
 from postlake.sources.streams import path_exists, read_parquet_stream
 
-# How late a page may land after it was fetched (late rows land up to about
-# three days after their fetch). State for a fetch time older than the
-# newest fetch time minus this is final and dropped.
-LATENESS = "4 days"
-
-HOURLY_SCHEMA = "term_id int, hour timestamp, pages bigint, hits bigint, failures bigint"
-
-
-def read_pages_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
-    """The landed pages at ``path`` as a stream with a fetch-time watermark, copies removed.
-
-    Copies of a landed page share ``fetch_id`` and ``fetched_at``, so a
-    watermarked de-duplication removes them while holding only the fetch
-    ids of the last few days.
-    """
-    pages = read_parquet_stream(spark, path, files_per_trigger).withWatermark("fetched_at", LATENESS)
-    return pages.dropDuplicatesWithinWatermark(["fetch_id"])
+FETCH_SCHEMA = "fetch_id bigint, term_id int, hour timestamp, n_results int, failed boolean"
+SIGHTING = ["fetched_at", "fetch_id", "pos", "run_id", "term_id"]
+SIGHTING_SCHEMA = (
+    "ad_id bigint, s struct<fetched_at:timestamp,fetch_id:bigint,pos:int,run_id:bigint,term_id:int>"
+)
 
 
-def _fetch_facts(pages: DataFrame) -> DataFrame:
-    j = parse_body(F.col("body"))
-    parsed = j.isNotNull() & j[CORRUPT_COLUMN].isNull()
+def fetch_rows(pages: DataFrame) -> DataFrame:
+    """One compact row per landed page: its hour, results and whether it failed."""
+    results = parse_body(F.col("body"))["results"]
     return pages.select(
         "fetch_id",
-        "run_id",
         "term_id",
-        "fetched_at",
-        "status",
-        F.coalesce(F.size(F.when(parsed, j["results"])), F.lit(0)).alias("n_results"),
-        F.when(parsed & (F.col("status") == HTTP_OK), j["results"]).alias("results"),
+        F.date_trunc("hour", "fetched_at").alias("hour"),
+        F.coalesce(F.size(results), F.lit(0)).alias("n_results"),
+        (F.col("status") != HTTP_OK).alias("failed"),
     )
 
 
-def hourly_counts(pages: DataFrame) -> DataFrame:
-    """Per (term_id, UTC hour of fetched_at): fetches, their results and failed fetches.
+def sightings(pages: DataFrame) -> DataFrame:
+    """Each valid ad id on each usable fetch, with its position."""
+    results = parse_body(F.col("body"))["results"]
+    usable = pages.filter(F.col("status") == HTTP_OK)
+    ads = explode_results(usable.select("fetch_id", "run_id", "term_id", "fetched_at", results.alias("results")))
+    return ads.select(valid_ad_id().alias("ad_id"), *SIGHTING).filter(F.col("ad_id").isNotNull())
 
-    A windowed aggregate in append mode: an hour is emitted once, when the
-    watermark has passed it, and its state is then dropped, so the state
-    holds only the hours of the last few days.
-    """
-    facts = _fetch_facts(pages)
-    return facts.groupBy("term_id", F.window("fetched_at", "1 hour").alias("w")).agg(
-        F.count(F.lit(1)).alias("pages"),
-        F.sum("n_results").alias("hits"),
-        F.count_if(F.col("status") != HTTP_OK).alias("failures"),
-    )
 
+def least_sightings(pages: DataFrame) -> DataFrame:
+    """Per ad: its earliest sighting on the given pages."""
+    return sightings(pages).groupBy("ad_id").agg(F.min(F.struct(*SIGHTING)).alias("s"))
 
-def run_hits_per_hour(
-    spark: SparkSession, pages_path: str, checkpoint: str, sink_root: str, files_per_trigger: int | None = None
-) -> DataFrame:
-    """Run the hourly-count stream over everything landed so far and return the counts.
 
-    Each micro-batch writes the hours it finalised into its own
-    ``batch_id`` partition of the sink, replacing it on a replay, so a
-    restart never counts a fetch twice. The returned frame adds the hours
-    still open, read from the stream's state with the state data source.
-    """
-    root = sink_root.rstrip("/")
+def _run(pages: DataFrame, rows: Callable[[DataFrame], DataFrame], checkpoint: str, sink: str) -> None:
+    """Write ``rows`` of everything landed since the last run, one folder per micro-batch."""
 
     def write(df: DataFrame, batch_id: int) -> None:
-        df.select("term_id", F.col("w.start").alias("hour"), "pages", F.col("hits").cast("long"), "failures").write.mode(
-            "overwrite"
-        ).parquet(f"{root}/batch_id={batch_id}")
+        rows(df).write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
 
     query = (
-        hourly_counts(read_pages_stream(spark, pages_path, files_per_trigger))
-        .writeStream.outputMode("append")
-        .option("checkpointLocation", checkpoint)
+        pages.writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(write)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return hourly_counts_so_far(spark, checkpoint, root)
-
-
-def _state_of(spark: SparkSession, checkpoint: str, key_field: str) -> DataFrame | None:
-    """The state rows of the stream's stateful operator whose key has ``key_field``."""
-    for operator in range(4):
-        try:
-            state = spark.read.format("statestore").option("operatorId", operator).load(checkpoint)
-        except Exception:
-            return None
-        if key_field in state.schema["key"].dataType.fieldNames():
-            return state
-    return None
-
-
-def hourly_counts_so_far(spark: SparkSession, checkpoint: str, sink_root: str) -> DataFrame:
-    """Finalised hours from the sink plus the open hours held in the stream's state."""
-    done = (
-        spark.read.schema(f"{HOURLY_SCHEMA}, batch_id bigint").parquet(sink_root).drop("batch_id")
-        if path_exists(spark, sink_root)
-        else spark.createDataFrame([], HOURLY_SCHEMA)
-    )
-    state = _state_of(spark, checkpoint, "window")
-    if state is None:
-        return done
-    # The state value holds the three aggregation buffers in order: pages, hits, failures.
-    buffers = F.col("value").cast("struct<pages:bigint,hits:bigint,failures:bigint>")
-    open_hours = state.select(
-        F.col("key.term_id").alias("term_id"), F.col("key.window.start").alias("hour"), buffers.alias("v")
-    ).select("term_id", "hour", "v.pages", "v.hits", "v.failures")
-    return done.unionByName(open_hours)
 
 
-def sightings(pages: DataFrame) -> DataFrame:
-    """Each valid ad id on each usable fetch, with its position."""
-    facts = _fetch_facts(pages).filter(F.col("results").isNotNull())
-    ads = explode_results(facts.select("fetch_id", "run_id", "term_id", "fetched_at", "results"))
-    return ads.select(valid_ad_id().alias("ad_id"), "fetched_at", "fetch_id", "pos", "run_id", "term_id").filter(
-        F.col("ad_id").isNotNull()
-    )
-
-
-# A day's sightings are final once the fetch-time watermark has passed the
-# day's end by the lateness bound.
-SIGHTING_LATENESS = LATENESS
-
-SIGHTING = ["fetched_at", "fetch_id", "pos", "run_id", "term_id"]
-
+def _written(spark: SparkSession, sink: str, schema: str) -> DataFrame:
+    if not path_exists(spark, sink):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(f"{schema}, batch_id bigint").parquet(sink).drop("batch_id")
 
-def daily_first_sightings(pages: DataFrame) -> DataFrame:
-    """Per (ad_id, UTC fetch day): the least sighting of the day, emitted once the day is final.
 
-    A streaming aggregate in append mode with a watermark on fetch time,
-    computed JVM-side with partial aggregation; its state holds only the
-    days still open (the last few), not the history.
-    """
-    timed = sightings(pages).withWatermark("fetched_at", SIGHTING_LATENESS)
-    return timed.groupBy("ad_id", F.window("fetched_at", "1 day").alias("day")).agg(
-        F.min(F.struct(*SIGHTING)).alias("s")
+def run_hits_per_hour(
+    spark: SparkSession, pages_path: str, checkpoint: str, sink_root: str, files_per_trigger: int | None = None
+) -> DataFrame:
+    """Run the fetch stream over everything landed so far and return the hourly counts."""
+    sink = sink_root.rstrip("/")
+    _run(read_parquet_stream(spark, pages_path, files_per_trigger), fetch_rows, checkpoint, sink)
+    return hourly_counts(_written(spark, sink, FETCH_SCHEMA))
+
+
+def hourly_counts(fetches: DataFrame) -> DataFrame:
+    """Per (term_id, UTC hour): distinct fetches, their results and failed fetches."""
+    return (
+        fetches.dropDuplicates(["fetch_id"])
+        .groupBy("term_id", "hour")
+        .agg(
+            F.count(F.lit(1)).alias("pages"),
+            F.sum("n_results").alias("hits"),
+            F.count_if(F.col("failed")).alias("failures"),
+        )
     )
 
 
 def run_new_ads(
     spark: SparkSession, pages_path: str, checkpoint: str, sink_root: str, files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Run the first-sighting stream and return one row per ad_id at its first sighting.
-
-    Days become final in time order, so the first final day of an ad holds
-    its first sighting: each micro-batch emits, into its own ``batch_id``
-    partition of ``<sink>/emitted``, the least final sighting of every ad
-    not emitted by an earlier batch. Each ad_id is thus emitted exactly once,
-    and a replayed batch replaces its own partition. The returned frame adds,
-    for ads not emitted yet, the least sighting among the days still open in
-    the stream's state (read with the state data source): the first
-    sightings of everything landed so far.
-    """
-    root = sink_root.rstrip("/")
-    emitted_path = f"{root}/emitted"
-
-    def emit(df: DataFrame, batch_id: int) -> None:
-        final = df.groupBy("ad_id").agg(F.min("s").alias("s"))
-        earlier = _emitted(spark, emitted_path).filter(F.col("batch_id") < F.lit(batch_id)).select("ad_id")
-        fresh = final.join(earlier, "ad_id", "left_anti")
-        fresh.write.mode("overwrite").parquet(f"{emitted_path}/batch_id={batch_id}")
-
-    pages = read_parquet_stream(spark, pages_path, files_per_trigger)
-    query = (
-        daily_first_sightings(pages)
-        .writeStream.outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(emit)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return first_sightings_so_far(spark, checkpoint, root)
-
-
-def _emitted(spark: SparkSession, path: str) -> DataFrame:
-    schema = "ad_id bigint, s struct<fetched_at:timestamp,fetch_id:bigint,pos:int,run_id:bigint,term_id:int>, batch_id bigint"
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
-
-
-def first_sightings_so_far(spark: SparkSession, checkpoint: str, sink_root: str) -> DataFrame:
-    """Emitted first sightings, plus the least open-day sighting of each ad_id not yet emitted."""
-    emitted = _emitted(spark, f"{sink_root.rstrip('/')}/emitted").select("ad_id", "s")
-    state = spark.read.format("statestore").load(checkpoint)
-    # The value holds the aggregation buffer of the open day: its one field is the least sighting.
-    buffer = state.schema["value"].dataType.fieldNames()[0]
-    open_days = state.select(F.col("key.ad_id").alias("ad_id"), F.col("value")[buffer].alias("s"))
-    pending = open_days.groupBy("ad_id").agg(F.min("s").alias("s")).join(emitted.select("ad_id"), "ad_id", "left_anti")
-    both = emitted.unionByName(pending)
-    return both.select(
+    """Run the first-sighting stream and return one row per ad_id at its first sighting so far."""
+    sink = sink_root.rstrip("/")
+    _run(read_parquet_stream(spark, pages_path, files_per_trigger), least_sightings, checkpoint, sink)
+    first = _written(spark, sink, SIGHTING_SCHEMA).groupBy("ad_id").agg(F.min("s").alias("s"))
+    return first.select(
         "ad_id",
         F.col("s.fetched_at").alias("first_seen_at"),
         F.col("s.fetch_id").alias("fetch_id"),

@@ -88,12 +88,12 @@ def test_upsert_paths_agree_and_repeat_is_idempotent(spark, tables_dir):
     runs = spark.read.parquet(f"{base}/load_runs.parquet")
     load_id = jobs.first_load_id(runs)
     batch = staging.collapse_batch_last(rows.filter(F.col("load_id") == load_id), runs.filter(F.col("load_id") == load_id))
-    broadcast_path = upsert.upsert_postings(postings, batch)
-    shuffle_path = upsert.upsert_postings(postings, batch, broadcast_rows=0)
-    assert sorted(broadcast_path.collect()) == sorted(shuffle_path.collect())
-    again = upsert.upsert_postings(broadcast_path, batch)
-    assert sorted(again.collect()) == sorted(broadcast_path.collect())
-    keys = broadcast_path.groupBy("ad_id").count().filter(F.col("count") > 1).count()
+    updated = upsert.upsert_postings(postings, batch)
+    replayed = upsert.apply_batches(postings, batch.withColumn("seq", F.lit(1).cast("long")))
+    assert sorted(updated.collect()) == sorted(replayed.collect())
+    again = upsert.upsert_postings(updated, batch)
+    assert sorted(again.collect()) == sorted(updated.collect())
+    keys = updated.groupBy("ad_id").count().filter(F.col("count") > 1).count()
     assert keys == 0
 
 

@@ -8,6 +8,8 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+from pyspark.sql import functions as F
+
 from postlake.operators import hits, pages
 from postlake.plans import refresh
 
@@ -182,3 +184,32 @@ def test_title_salary_coverage_counts_kept_hits_once_per_fetch(spark):
     rows = pages.title_salary_coverage(search_pages, terms).collect()
     got = {r["title"]: (r["hits"], r["with_salary"], r["salary_share"]) for r in rows}
     assert got == {"analyst": (4, 2, 0.5), None: (1, 1, 1.0), "scientist": (1, 1, 1.0)}
+
+
+def test_bodies_are_judged_as_json_and_odd_fields_cost_only_themselves(spark):
+    """Invented bodies, some of them broken on purpose."""
+    cases = {
+        '{"results":[{"id":1,"company":"x","title":"t"}]}': [("1", "t", None)],
+        '{"results":[{"id":"2","company":{"display_name":"c"}}, 5]}': [("2", None, "c"), (None, None, None)],
+        '{"results":[]}': [],
+        '{"other":1}': None,
+        '{"results":[]} trailing': "bad",
+        "{'results':[]}": "bad",
+        '{"results":[': "bad",
+        "[]": "bad",
+        "<html></html>": "bad",
+        "": "bad",
+    }
+    rows = spark.createDataFrame(list(enumerate(cases)), "n int, body string").withColumn("j", pages.parse_body(F.col("body")))
+    for row in rows.collect():
+        expected = cases[row["body"]]
+        if expected == "bad":
+            assert row["j"] is None, row["body"]
+        elif expected is None:
+            assert row["j"]["results"] is None
+        else:
+            got = [
+                (r and r["id"], r and r["title"], r and r["company"] and r["company"]["display_name"])
+                for r in row["j"]["results"]
+            ]
+            assert got == expected, row["body"]

@@ -123,9 +123,10 @@ def test_upsert_broadcasts_small_batches(spark, tables_dir):
     runs = spark.read.parquet(f"{base}/load_runs.parquet")
     load_id = jobs.first_load_id(runs)
     batch = staging.collapse_batch_last(rows.filter(F.col("load_id") == load_id), runs.filter(F.col("load_id") == load_id))
-    text = plan(upsert.upsert_postings(postings, batch))
-    assert "BroadcastHashJoin" in text and "LeftAnti" in text
-    assert "SortMergeJoin" not in text
+    updated = upsert.upsert_postings(postings, batch)
+    updated.collect()
+    final = updated._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "BroadcastHashJoin" in final and "SortMergeJoin" not in final
 
 
 def test_per_group_top_k_limits_rows_before_the_shuffle(spark, tables_dir):

@@ -54,9 +54,34 @@ def test_first_sightings_are_emitted_once_across_restarts(spark, tables_dir, scr
     result = stream_pages.run_new_ads(spark, landed, f"{work}/checkpoint", f"{work}/sink", files_per_trigger=2)
     batch = hits.first_sightings(spark.read.parquet(f"{base}/search_pages.parquet"))
     assert sorted(result.collect()) == sorted(batch.collect())
-    emitted = spark.read.parquet(f"{work}/sink/emitted")
-    assert emitted.count() > 0
-    assert emitted.groupBy("ad_id").count().filter(F.col("count") > 1).count() == 0
+    assert result.groupBy("ad_id").count().filter(F.col("count") > 1).count() == 0
+
+
+def test_pages_landing_weeks_late_and_in_reverse_count(spark, scratch):
+    """Invented pages, one file each, the latest fetch first, with a restart half way."""
+    import datetime as dt
+    import os
+
+    import pyarrow as pa
+
+    landed, work = f"{scratch}/landed-late", f"{scratch}/late"
+    os.makedirs(landed)
+
+    def land(days) -> None:
+        for day in days:
+            at = dt.datetime(2026, 1, 1, 12, tzinfo=dt.timezone.utc) + dt.timedelta(days=day)
+            body = '{"results": [{"id": "7"}, {"id": "%d"}]}' % (100 + day)
+            row = {"fetch_id": day, "run_id": 1, "term_id": 0, "page": 1, "fetched_at": at, "status": 200, "body": body}
+            types = [("fetch_id", pa.int64()), ("run_id", pa.int64()), ("term_id", pa.int32()), ("page", pa.int32())]
+            types += [("fetched_at", pa.timestamp("us", "UTC")), ("status", pa.int32()), ("body", pa.string())]
+            pq.write_table(pa.Table.from_pylist([row], pa.schema(types)), f"{landed}/page-{40 - day:03d}.parquet")
+
+    for days in ([38, 30], [19, 2]):
+        land(days)
+        hours = stream_pages.run_hits_per_hour(spark, landed, f"{work}/c1", f"{work}/hours", files_per_trigger=1)
+        ads = stream_pages.run_new_ads(spark, landed, f"{work}/c2", f"{work}/ads", files_per_trigger=1)
+    assert sorted((r["pages"], r["hits"]) for r in hours.collect()) == [(1, 2)] * 4
+    assert {r["ad_id"]: r["fetch_id"] for r in ads.collect()} == {7: 2, 102: 2, 119: 19, 130: 30, 138: 38}
 
 
 def test_upsert_stream_applies_each_load_once(spark, tables_dir, scratch):
