@@ -137,15 +137,15 @@ def words_of(texts: pa.Array, breaks: np.ndarray = WHITE, fold: bool = True) ->
         yield Words(first, hashes, np.searchsorted(starts, bounds), starts, data, bounds)
 
 
-def rolling(hashes: np.ndarray, n: int) -> np.ndarray:
-    """One 48-bit hash for each run of n consecutive words."""
+def rolling(hashes: np.ndarray, n: int, bits: int = SHINGLE_BITS) -> np.ndarray:
+    """One hash, of 48 bits if not told otherwise, for each run of n consecutive words."""
     m = len(hashes) - n + 1
     if m <= 0:
         return np.zeros(0, np.uint64)
     total = np.full(m, n, np.uint64)
     for j in range(n):
         total = total * np.uint64(_BASE) + hashes[j : j + m]
-    return mix(total) >> np.uint64(64 - SHINGLE_BITS)
+    return mix(total) >> np.uint64(64 - bits)
 
 
 def shingles(words: Words, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -133,6 +133,18 @@ def test_repeated_passages_are_found_and_cut(spark):
     assert kept[1] == docs[0][1] and kept[9] is None
 
 
+def test_exact_repeats_are_found_though_their_lines_recur_elsewhere(spark):
+    one, two = prose(60, 30), prose(61, 30)
+    parts = [one, two, one + two, one, two, one + two]
+    docs = [(i, " ".join(prose(70 + i, 80) + p + prose(80 + i, 80))) for i, p in enumerate(parts)]
+    # A word repeated on and on, after a shorter run of it.
+    docs += [(10, " ".join(["so"] * 55)), (11, " ".join(["so"] * 20)), (12, " ".join(["so"] * 130))]
+    found = passages.repeated_passages(table(spark, docs)).collect()
+    assert {(r["doc_id"], r["start"], r["end"], r["other_id"]) for r in found if r["doc_id"] < 10} == {(5, 80, 140, 2)}
+    covered = {w for r in found if r["doc_id"] == 12 for w in range(r["start"], r["end"])}
+    assert covered == set(range(130))
+
+
 def test_common_words_is_the_longest_common_subsequence():
     rng = random.Random(3)
     for _ in range(50):
