@@ -145,6 +145,11 @@ def test_exact_repeats_are_found_though_their_lines_recur_elsewhere(spark):
     assert covered == set(range(130))
 
 
+def test_chains_skip_better_runs_that_lie_too_far_away():
+    runs = [(0, 0, 300), (360, 360, 30), (391, 391, 30)]
+    assert sorted(passages.chain_runs(runs)) == [(0, 300, 0, 300), (360, 421, 360, 421)]
+
+
 def test_common_words_is_the_longest_common_subsequence():
     rng = random.Random(3)
     for _ in range(50):
