@@ -150,6 +150,19 @@ def test_chains_skip_better_runs_that_lie_too_far_away():
     assert sorted(passages.chain_runs(runs)) == [(0, 300, 0, 300), (360, 421, 360, 421)]
 
 
+def test_passages_with_regular_and_outer_edits_are_found(spark):
+    long, short = prose(90, 96), prose(91, 56)
+    eighth = [f"x{i}" if i % 8 == 7 else w for i, w in enumerate(long)]
+    seventh = [*short[:6], "x", *short[7:]]
+    inserted = [*short[:6], "x", *short[6:]]
+    parts = [long, short, eighth, seventh, inserted]
+    docs = [(i, " ".join(prose(100 + i, 70) + p + prose(110 + i, 70))) for i, p in enumerate(parts)]
+    found = passages.repeated_passages(table(spark, docs)).collect()
+    got = {(r["doc_id"], r["start"], r["end"], r["other_id"], r["matched"]) for r in found}
+    assert {(2, 70, 165, 0, 84), (3, 70, 126, 1, 55), (4, 70, 127, 1, 56)} <= got
+    assert all(r["start"] >= 70 and r["end"] <= 166 for r in found)
+
+
 def test_common_words_is_the_longest_common_subsequence():
     rng = random.Random(3)
     for _ in range(50):
