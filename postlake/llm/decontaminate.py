@@ -1,15 +1,13 @@
-"""Benchmark passages in a corpus: SimHash windows, multi-index Hamming search, exact verification.
+"""Benchmark passages in a corpus: rare shingles of the items, shingle counts, exact verification.
 
 A document is contaminated by a benchmark item when a window of as many words
 as the item has reaches the given similarity with it: the weighted Jaccard
 similarity of their lower-cased word shingles, each weighing as often as it occurs.
 
-Windows get a 64-bit SimHash of their words. The index holds every item's
-SimHash under its eight bytes and all bytes one bit away from them. Two
-fingerprints at most 15 bits apart differ by at most one bit in one of the
-bytes, so the lookup returns every item within that radius; those are verified
-exactly. A window without any shingle of an item cannot reach the similarity,
-so fingerprints are made around such shingles only, in the whole of every text.
+A window that reaches it lacks only so many of the item's shingles. The index
+holds one more than that of each item, the rarest ones, so every such window
+contains one of them. Around these the shared shingles are counted, and windows
+with enough of them are verified exactly. No similar window is lost on the way.
 """
 
 from __future__ import annotations
@@ -25,18 +23,12 @@ from pyspark.sql import functions as F
 from postlake.llm.words import Words, rolling, words_of
 
 ITEMS_PER_PASS = 20_000
-RADIUS = 15
-_ONE_BIT_AWAY = np.array([[bin(a ^ b).count("1") <= 1 for b in range(256)] for a in range(256)])
 
 
-def _bits(hashes: np.ndarray) -> np.ndarray:
-    return np.unpackbits(hashes.astype("<u8").view(np.uint8).reshape(-1, 8), axis=1)
-
-
-def simhashes(hashes: np.ndarray, size: int) -> np.ndarray:
-    """The SimHash of every window of ``size`` words, eight bytes each."""
-    sums = np.concatenate([np.zeros((1, 64), np.int32), np.cumsum(_bits(hashes), axis=0, dtype=np.int32)])
-    return np.packbits(2 * (sums[size:] - sums[:-size]) > size, axis=1)
+def simhash(hashes: np.ndarray) -> np.ndarray:
+    """The 64-bit SimHash of some words, as eight bytes."""
+    bits = np.unpackbits(hashes.astype("<u8").view(np.uint8).reshape(-1, 8), axis=1)
+    return np.packbits(2 * bits.sum(axis=0, dtype=np.int64) > len(hashes))
 
 
 def weighted_similarity(a: np.ndarray, b: np.ndarray) -> float:
@@ -48,27 +40,28 @@ def weighted_similarity(a: np.ndarray, b: np.ndarray) -> float:
 
 
 class ItemIndex:
-    """The benchmark items of one pass, by length, with their shingles and fingerprints."""
-
-    def __init__(self, items: list[tuple[int, np.ndarray]], n: int):
-        self.by_length: dict[int, tuple[np.ndarray, np.ndarray, list[np.ndarray]]] = {}
-        seeds: dict[int, list[tuple[np.ndarray, int]]] = {}
-        for size in sorted({len(h) for _, h in items if len(h)}):
-            same = [(i, h) for i, h in items if len(h) == size]
-            gram = min(n, size)
-            bags = [rolling(h, gram) for _, h in same]
-            prints = np.concatenate([simhashes(h, size) for _, h in same])
-            self.by_length[size] = (np.array([i for i, _ in same], np.int64), prints, bags)
-            seeds.setdefault(gram, []).extend((bag, size) for bag in bags)
-        #: For each shingle length: the shingles of all items, ascending, and the item length of each.
+    """The benchmark items of one pass with their shingles, found by the rarest of them."""
+
+    def __init__(self, items: list[tuple[int, np.ndarray]], n: int, similarity: float):
+        self.n, self.similarity = n, similarity
+        #: Id, words and ascending shingles of every item.
+        self.items = [(i, h, np.sort(rolling(h, min(n, len(h))))) for i, h in items if len(h)]
+        self.sizes = np.array([len(h) for _, h, _ in self.items], np.int64)
+        #: For each shingle length: the shingles looked up, ascending, and the item of each.
         self.seeds = {}
-        for gram, found in seeds.items():
-            values = np.concatenate([bag for bag, _ in found])
-            sizes = np.concatenate([np.full(len(bag), size) for bag, size in found])
-            order = np.lexsort((sizes, values))
-            keep = np.ones(len(order), bool)
-            keep[1:] = (np.diff(values[order]) != 0) | (np.diff(sizes[order]) != 0)
-            self.seeds[gram] = (values[order][keep], sizes[order][keep])
+        for gram in sorted({min(n, len(h)) for _, h, _ in self.items}):
+            own = [k for k, (_, h, _) in enumerate(self.items) if min(n, len(h)) == gram]
+            known, often = np.unique(np.concatenate([self.items[k][2] for k in own]), return_counts=True)
+            found = []
+            for k in own:
+                bag = self.items[k][2]
+                values, counts = np.unique(bag, return_counts=True)
+                order = np.argsort(often[np.searchsorted(known, values)], kind="stable")
+                spare = len(bag) - max(1, int(np.ceil(similarity * len(bag) - 1e-9)))
+                found.append(values[order[: int(np.searchsorted(np.cumsum(counts[order]), spare + 1)) + 1]])
+            values, owner = np.concatenate(found), np.repeat(own, [len(v) for v in found])
+            order = np.argsort(values, kind="stable")
+            self.seeds[gram] = (values[order], owner[order])
         self.filters = {}
         for gram, (values, _) in self.seeds.items():
             hit = np.zeros(1 << 20, bool)
@@ -76,8 +69,8 @@ class ItemIndex:
             self.filters[gram] = hit
 
     def windows(self, words: Words) -> Iterator[tuple[int, int, int, int]]:
-        """Text, item length, first and last word of every stretch of windows to fingerprint."""
-        for gram, (values, sizes) in self.seeds.items():
+        """Text, item, first and last word of every stretch that may hold a similar window."""
+        for gram, (values, items) in self.seeds.items():
             rolled = rolling(words.hashes, gram)
             at = np.flatnonzero(self.filters[gram][(rolled & np.uint64((1 << 20) - 1)).astype(np.int64)])
             low, high = (np.searchsorted(values, rolled[at], side=s) for s in ("left", "right"))
@@ -86,45 +79,43 @@ class ItemIndex:
             inside = at + gram <= words.bounds[text + 1]
             at, low, many, text = at[inside], low[inside], many[inside], text[inside]
             within = np.arange(int(many.sum())) - np.repeat(np.cumsum(many) - many, many)
-            size = sizes[np.repeat(low, many) + within]
+            item = items[np.repeat(low, many) + within]
+            size = self.sizes[item]
             at, text = np.repeat(at, many), np.repeat(text, many)
             first = np.maximum(at + gram - size, words.bounds[text])
             last = np.minimum(at + size, words.bounds[text + 1])
-            order = np.lexsort((at, size, text))
+            order = np.lexsort((at, item, text))
             run = None
-            for t, s, a, b in zip(*(x[order].tolist() for x in (text, size, first, last)), strict=True):
-                if run and run[:2] == (t, s) and a <= run[3]:
-                    run = (t, s, run[2], max(b, run[3]))
+            for t, i, a, b in zip(*(x[order].tolist() for x in (text, item, first, last)), strict=True):
+                if run and run[:2] == (t, i) and a <= run[3]:
+                    run = (t, i, run[2], max(b, run[3]))
                 else:
                     if run:
                         yield run
-                    run = (t, s, a, b)
+                    run = (t, i, a, b)
             if run:
                 yield run
 
-    def matches(self, words: Words, n: int, similarity: float) -> dict[tuple[int, int], tuple]:
+    def matches(self, words: Words) -> dict[tuple[int, int], tuple]:
         """For each text and item that match: first word, length, Hamming distance and similarity of the best window."""
         best: dict[tuple[int, int], tuple] = {}
-        for text, size, first, last in self.windows(words):
+        for text, item, first, last in self.windows(words):
+            id_, own, bag = self.items[item]
+            size, gram = len(own), min(self.n, len(own))
             if last - first < size:
                 continue
-            hashes = words.hashes[first:last]
-            ids, prints, bags = self.by_length[size]
-            own = simhashes(hashes, size)
-            near = np.zeros((len(own), len(ids)), bool)
-            for byte in range(8):
-                near |= _ONE_BIT_AWAY[own[:, byte]][:, prints[:, byte]]
-            window, item = np.nonzero(near)
-            distance = np.bitwise_count(own[window] ^ prints[item]).sum(axis=1)
-            gram = min(n, size)
-            rolled = rolling(hashes, gram)
-            for w, i, d in zip(window.tolist(), item.tolist(), distance.tolist(), strict=True):
-                if d > RADIUS:
-                    continue
-                score = weighted_similarity(rolled[w : w + size - gram + 1], bags[i])
-                key = (text, int(ids[i]))
-                if score >= similarity and (key not in best or score > best[key][3]):
-                    best[key] = (int(first + w - words.bounds[text]), size, d, score)
+            rolled, wide = rolling(words.hashes[first:last], gram), size - gram + 1
+            known = bag[np.minimum(np.searchsorted(bag, rolled), len(bag) - 1)] == rolled
+            sums = np.concatenate([[0], np.cumsum(known)])
+            # Windows share at most the shingles counted here.
+            least = self.similarity * (wide + len(bag)) / (1 + self.similarity) - 1e-9
+            for w in np.flatnonzero(sums[wide:] - sums[:-wide] >= least).tolist():
+                score = weighted_similarity(rolled[w : w + wide], bag)
+                key = (text, int(id_))
+                if score >= self.similarity and (key not in best or score > best[key][3]):
+                    window = words.hashes[first + w : first + w + size]
+                    distance = int(np.bitwise_count(simhash(window) ^ simhash(own)).sum())
+                    best[key] = (int(first + w - words.bounds[text]), size, distance, score)
         return best
 
 
@@ -174,11 +165,11 @@ def benchmark_matches(
 
 def _search(items, id_col: str, n: int, similarity: float):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = ItemIndex(items.value, n)
+        index = ItemIndex(items.value, n, similarity)
         for batch in batches:
             ids, rows = batch.column(0), []
             for words in words_of(pc.utf8_lower(batch.column(1))):
-                for (text, item), best in sorted(index.matches(words, n, similarity).items()):
+                for (text, item), best in sorted(index.matches(words).items()):
                     rows.append((ids[words.first + text].as_py(), item, *best))
             columns = list(zip(*rows, strict=True)) or [[]] * 6
             kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.float64()]

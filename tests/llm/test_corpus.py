@@ -107,6 +107,15 @@ def test_leaks_are_found_and_clean_documents_left_alone(spark):
     assert decontaminate.benchmark_matches(table(spark, docs), bench.limit(0)).count() == 0
 
 
+def test_no_window_with_enough_shared_shingles_is_lost(spark):
+    items = [(i, prose(1000 + i, 200)) for i in range(400)]
+    # The first 172 of 200 words: 168 shingles shared and 28 on either side, a similarity of 0.75.
+    docs = [(i, " ".join(prose(2000 + i, 40) + w[:172] + prose(3000 + i, 40))) for i, w in items]
+    bench = spark.createDataFrame([(i, " ".join(w)) for i, w in items], "item_id long, text string")
+    found = decontaminate.benchmark_matches(table(spark, docs), bench).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(i, i) for i in range(400)}
+
+
 def test_repeated_passages_are_found_and_cut(spark):
     passage, fuzzy = prose(70, 80), prose(71, 120)
     changed = [*fuzzy[:40], "x", "y", *fuzzy[41:90], *fuzzy[92:]]
