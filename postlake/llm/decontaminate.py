@@ -1,7 +1,7 @@
 """Benchmark passages in a corpus: rare shingles of the items, shingle counts, exact verification.
 
 A document is contaminated by a benchmark item when a window of as many words
-as the item has reaches the given similarity with it: the weighted Jaccard
+as the item has, or the whole of a shorter document, reaches the given similarity with it: the weighted Jaccard
 similarity of their lower-cased word shingles, each weighing as often as it occurs.
 
 A window that reaches it lacks only so many of the item's shingles. The index
@@ -101,9 +101,8 @@ class ItemIndex:
         best: dict[tuple[int, int], tuple] = {}
         for text, item, first, last in self.windows(words):
             id_, own, bag = self.items[item]
-            size, gram = len(own), min(self.n, len(own))
-            if last - first < size:
-                continue
+            # A text shorter than the item is a single window.
+            size, gram = min(len(own), last - first), min(self.n, len(own))
             rolled, wide = rolling(words.hashes[first:last], gram), size - gram + 1
             known = bag[np.minimum(np.searchsorted(bag, rolled), len(bag) - 1)] == rolled
             sums = np.concatenate([[0], np.cumsum(known)])

@@ -116,6 +116,15 @@ def test_no_window_with_enough_shared_shingles_is_lost(spark):
     assert {(r["doc_id"], r["item_id"]) for r in found} == {(i, i) for i in range(400)}
 
 
+def test_documents_shorter_than_the_item_are_compared_as_a_whole(spark):
+    item = prose(55, 40)
+    docs = [(0, " ".join(item[:-1])), (1, " ".join(item[3:])), (2, " ".join(item[:25])), (3, " ".join(item[:3]))]
+    bench = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    found = decontaminate.benchmark_matches(table(spark, docs), bench).collect()
+    got = {(r["doc_id"], r["start_word"], r["n_words"], round(r["similarity"], 4)) for r in found}
+    assert got == {(0, 0, 39, round(35 / 36, 4)), (1, 0, 37, round(33 / 36, 4))}
+
+
 def test_repeated_passages_are_found_and_cut(spark):
     passage, fuzzy = prose(70, 80), prose(71, 120)
     changed = [*fuzzy[:40], "x", "y", *fuzzy[41:90], *fuzzy[92:]]
