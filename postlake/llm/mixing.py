@@ -2,8 +2,8 @@
 
 A source's target above its own size first repeats all of its documents; the
 rest of the budget is a subset-sum problem over document lengths. A histogram
-of exact lengths is all it needs: most of the budget is taken in proportion
-from every length, the remainder is filled by a bounded-knapsack dynamic
+of exact lengths is all it needs: most of the budget is a seeded draw in which
+every document is equally likely, the remainder is filled by a bounded-knapsack dynamic
 program. How many documents of each length are taken is then turned into
 documents by a seeded hash, so a rerun picks the same ones.
 """
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlake.llm.graph import stored
-from postlake.llm.words import WHITE, slices
+from postlake.llm.words import WHITE, mix, slices
 
 WEIGHTS = (5.0, 2.0, 1.0)
 MOST_REPEATS = 3
@@ -60,24 +60,42 @@ def targets(sizes: np.ndarray, weights: np.ndarray, most: float = MOST_REPEATS)
     return out
 
 
-def fill(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
-    """How many documents of each length sum to ``budget`` words, or as close below as found."""
-    total = int((lengths * counts).sum())
-    if budget <= 0 or total == 0:
-        return np.zeros(len(lengths), np.int64)
-    if budget >= total:
-        return counts.copy()
-    aside = max(0, budget - EXACT_WORDS // 2)
-    taken = np.array([c * aside // total for c in counts.tolist()], np.int64)
-    left = budget - int((lengths * taken).sum())
-    for i in np.argsort(-lengths, kind="stable").tolist():
-        if left > EXACT_WORDS and lengths[i] > 0:
-            more = min(int(counts[i] - taken[i]), (left - EXACT_WORDS // 2) // int(lengths[i]))
-            taken[i] += max(more, 0)
-            left -= max(more, 0) * int(lengths[i])
+def spread(counts: np.ndarray, share: float, salt: int) -> np.ndarray:
+    """Draw a share of the documents, given how many there are of each length.
+
+    Every document is as likely as any other, whether its length is common or not, and
+    neighbouring lengths make up for each other's fractions.
+    """
+    ends = np.concatenate([[0.0], np.cumsum(counts) * share])
+    whole = np.floor(ends)
+    # One document is drawn in each unit of the running share, at a place given by the salt.
+    place = mix(whole.astype(np.uint64) + mix(np.array([salt], np.uint64))) / 2.0**64
+    return np.clip(np.diff(whole + (ends - whole > place)).astype(np.int64), 0, counts)
+
+
+def _bulk(lengths: np.ndarray, counts: np.ndarray, budget: int, salt: int) -> tuple[np.ndarray, int]:
+    """Draw documents until at most ``EXACT_WORDS`` of the budget are left, if possible."""
+    taken, left, aside = np.zeros(len(lengths), np.int64), budget, EXACT_WORDS // 2
+    for turn in range(64):
+        rest = np.where((lengths > 0) & (lengths <= left), counts - taken, 0)
+        if left <= EXACT_WORDS or not rest.any():
+            break
+        share = max(0, left - aside) / int((lengths * rest).sum())
+        more = spread(rest, min(1.0, share), salt + turn)
+        used = int((lengths * more).sum())
+        if used <= left:
+            taken, left, aside = taken + more, left - used, EXACT_WORDS // 2
+        else:
+            aside += used - left
+    return taken, left
+
+
+def _topped_up(lengths: np.ndarray, counts: np.ndarray, taken: np.ndarray, left: int, seed: int) -> np.ndarray:
+    """Add documents that fill the words left as far as possible."""
     # Bounded knapsack: bit s of ``reach`` tells whether s words can be filled.
     reach, steps, full = 1, [], (1 << (left + 1)) - 1
-    for i in np.flatnonzero((lengths > 0) & (lengths <= left) & (taken < counts)).tolist():
+    usable = np.flatnonzero((lengths > 0) & (lengths <= left) & (taken < counts))
+    for i in np.random.default_rng(seed).permutation(usable).tolist():
         rest, part = min(int(counts[i] - taken[i]), left // int(lengths[i])), 1
         while rest and not reach >> left & 1:
             part = min(part, rest)
@@ -92,6 +110,23 @@ def fill(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
     return taken
 
 
+def fill(lengths: np.ndarray, counts: np.ndarray, budget: int, seed: int = 1) -> np.ndarray:
+    """How many documents of each length sum to ``budget`` words, or as close below as found."""
+    total = int((lengths * counts).sum())
+    if budget <= 0 or total == 0:
+        return np.zeros(len(lengths), np.int64)
+    if budget >= total:
+        return counts.copy()
+    # Without a very long document that only just fits, the others may not suffice: then draw again.
+    draws = []
+    for attempt in range(16):
+        bulk, left = _bulk(lengths, counts, budget, (seed << 16) + (attempt << 8))
+        draws.append(_topped_up(lengths, counts, bulk, left, seed))
+        if (lengths * draws[-1]).sum() == budget:
+            break
+    return max(draws, key=lambda taken: int((lengths * taken).sum()))
+
+
 def mixed(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -136,7 +171,7 @@ def mixed(
         size, target = int(frame.source_size.iloc[0]), float(frame.target.iloc[0])
         whole = min(int(target // size), MOST_REPEATS) if size else 0
         counts = frame["count"].to_numpy()
-        extra = fill(frame["size"].to_numpy(), counts, round(target) - whole * size) if whole < MOST_REPEATS else 0 * counts
+        extra = fill(frame["size"].to_numpy(), counts, round(target) - whole * size, seed) if whole < MOST_REPEATS else 0 * counts
         return frame.assign(repeats=whole, extra=extra)[["source", "size", "source_size", "target", "repeats", "extra"]]
 
     lengths = buckets.groupBy("source", "size").agg(F.sum("count").alias("count"))

@@ -245,6 +245,17 @@ def test_mix_fills_every_source_to_its_target(spark):
     assert sorted(map(str, mixing.mixed(frame.repartition(5)).collect())) == sorted(map(str, got))
 
 
+def test_mix_draws_evenly_from_lengths_that_one_document_has():
+    lengths = np.arange(100, 4100, 4)
+    counts = np.ones(len(lengths), np.int64)
+    budget = int(lengths.sum()) * 3 // 10
+    draws = [mixing.fill(lengths, counts, budget, seed) for seed in (1, 2)]
+    for taken in draws:
+        assert (lengths * taken).sum() == budget and set(taken) == {0, 1}
+        assert all(0.2 < part.mean() < 0.4 for part in np.split(taken, 10))
+    assert (draws[0] != draws[1]).any()
+
+
 def test_targets_reshare_what_small_sources_cannot_use():
     out = mixing.targets(np.array([10, 1000, 1000]), np.array([5.0, 2.0, 1.0]))
     assert out.tolist() == pytest.approx([30, 1980 * 2 / 3, 660])
