@@ -9,6 +9,8 @@ Everything here is a DataFrame expression.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,9 +60,18 @@ def digest(text: Column) -> Column:
     return lines_digest(canonical_lines(text))
 
 
+def published_forms(license_id: str, body: str) -> list[str]:
+    """A short licence text as files carry it: with or without a title, its conditions numbered or not."""
+    names = LICENSE_NAMES[license_id]
+    titles = ["", *names, *(f"{name} ({license_id})" for name in names)]
+    titles += [f"The {title}" for title in titles[1:]]
+    bodies = dict.fromkeys([body, re.sub(r"(?m)^\d\. ", "", body)])
+    return [f"{title}\n{text}" for title in titles for text in bodies]
+
+
 def known_licenses(spark: SparkSession) -> DataFrame:
     """The catalogue: one row for each known digest, with ``license_id`` and ``kind`` (text or notice)."""
-    rows = [(name, "text", text) for name, text in SHORT_TEXTS.items()]
+    rows = [(name, "text", text) for name, body in SHORT_TEXTS.items() for text in published_forms(name, body)]
     for license_id, names in LICENSE_NAMES.items():
         rows += [(license_id, "notice", notice.format(name)) for name in names for notice in NOTICES]
     texts = spark.createDataFrame(rows, "license_id string, kind string, text string")

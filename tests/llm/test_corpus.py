@@ -309,6 +309,23 @@ def test_license_wordings_share_a_digest(spark):
     assert got == {(1, "MIT", True), (2, "MIT", False), (4, "ISC", False)}
 
 
+def test_whole_license_files_are_found_with_their_titles(spark):
+    mit = SHORT_TEXTS["MIT"].replace("conditions:\n", "conditions:\n\n").replace("\nTHE SOFTWARE IS", "\n\nTHE SOFTWARE IS")
+    bsd = SHORT_TEXTS["BSD-3-Clause"].replace("\nTHIS SOFTWARE IS", "\n\nTHIS SOFTWARE IS")
+    for number in "123":
+        bsd = bsd.replace(f"\n{number}. ", "\n\n* ")
+    owner = "\n\nCopyright (c) 2020 Someone\n"  # made up for the test
+    docs = [
+        (1, f"MIT License{owner}\n{mit}\n"),
+        (2, f"The MIT License (MIT){owner}\n{mit}\n"),
+        (3, f"ISC License{owner}\n{SHORT_TEXTS['ISC']}\n"),
+        (4, f"BSD 3-Clause License{owner}All rights reserved.\n\n{bsd}\n"),
+        (5, f"BSD 2-Clause License{owner}\n{SHORT_TEXTS['BSD-2-Clause']}\n"),
+    ]
+    got = {(r["doc_id"], r["license_id"]) for r in licenses.license_matches(table(spark, docs)).collect() if r["whole_text"]}
+    assert got == {(1, "MIT"), (2, "MIT"), (3, "ISC"), (4, "BSD-3-Clause"), (5, "BSD-2-Clause")}
+
+
 def test_pipeline_runs_over_odd_rows_and_keeps_its_columns(spark, tables_dir):
     folder = tables_dir("odd")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
