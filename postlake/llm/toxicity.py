@@ -14,7 +14,7 @@ clearly more frequent in toxic examples than in unlabelled text get a weight.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -52,14 +52,26 @@ class ToxicityModel:
     weights: np.ndarray
     bias: float
 
-    def scores(self, texts: pa.Array) -> np.ndarray:
-        """The probability of every text to be toxic."""
+    def evidence(self, texts: pa.Array) -> np.ndarray:
+        """The summed weights of every text's distinct words."""
         wanted = self.weights != 0
-        out = np.full(len(texts), self.bias)
+        out = np.zeros(len(texts))
         for words in words_of(texts, BREAKS):
             features, bounds = word_features(words, wanted)
             out[words.first : words.first + len(bounds) - 1] += SparseRows(features, bounds).dot(self.weights)
-        return sigmoid(out)
+        return out
+
+    def scores(self, texts: pa.Array) -> np.ndarray:
+        """The probability of every text to be toxic."""
+        return sigmoid(self.evidence(texts) + self.bias)
+
+
+def threshold_bias(quantile: float) -> float:
+    """The bias for which texts above a quantile of the evidence are called toxic.
+
+    No text is called toxic on less than two units of evidence.
+    """
+    return -max(2.0, quantile)
 
 
 def fit(
@@ -95,10 +107,7 @@ def fit(
         change = steps.change(np.append(gradient, ga.sum() + gb.sum()))
         weights, bias = weights + change[:-1], bias + change[-1]
         weights[-1] = 0
-    # The share of unlabelled texts called toxic follows the class prior, but no text is
-    # called toxic on less than two units of evidence.
-    evidence = u.dot(weights)
-    bias = -max(2.0, float(np.quantile(evidence, 1 - prior)))
+    bias = threshold_bias(float(np.quantile(u.dot(weights), 1 - prior)))
     full = np.zeros(size)
     full[known] = weights[:-1]
     return ToxicityModel(full, bias)
@@ -137,7 +146,19 @@ def train(
     toxic = _packed(texts.join(positives, id_col, "left_semi").select(text_col)).collect()
     unlabelled = _packed(bounded_sample(texts, id_col, most).select(text_col)).collect()
     rows = [SparseRows.unpack([r["features"] for r in found]) for found in (toxic, unlabelled)]
-    return fit(*rows, prior=share or 0.0)
+    model = fit(*rows, prior=share or 0.0)
+    if not model.weights.any():
+        return model
+    # The share of texts called toxic follows the class prior over all texts, not only the sample.
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(shared.value.evidence(batch.column(0)))], ["evidence"])
+
+    evidence = texts.select(text_col).mapInArrow(weigh, "evidence double")
+    quantile = evidence.agg(F.percentile_approx("evidence", 1 - float(np.clip(share, 1e-4, 0.9)), 1_000_000)).first()[0]
+    return replace(model, bias=threshold_bias(quantile))
 
 
 def held_out(id_col: Column) -> Column:

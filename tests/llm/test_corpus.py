@@ -200,6 +200,18 @@ def test_toxicity_on_held_out_documents(spark, tables_dir):
     assert sum(toxic) / len(toxic) > 0.7 and sum(clean) / len(clean) < 0.03
 
 
+def test_toxicity_threshold_follows_all_documents(spark):
+    # Made-up texts: one in 25 holds some of twelve telling words, half of those are labelled.
+    telling = [f"bad{i}" for i in range(12)]
+    docs = [(i, " ".join(prose(i, 20) + (random.Random(i).sample(telling, 4) if i % 25 == 0 else []))) for i in range(4000)]
+    labels = spark.createDataFrame([(i, int(i % 50 == 0)) for i in range(4000)], "doc_id long, toxic int")
+    frame = table(spark, docs)
+    model = toxicity.train(frame, labels, most=300)
+    scores = model.scores(frame.select("text").toArrow().column(0).combine_chunks())
+    evidence = np.sort(np.log(scores / (1 - scores)) - model.bias)
+    assert evidence[3919] > 2 and model.bias == pytest.approx(-evidence[3919])
+
+
 def test_quality_on_labelled_documents(spark, tables_dir):
     base = tables_dir("sf0.01")
     docs, labels = (spark.read.parquet(f"{base}/{t}.parquet") for t in ("documents", "labels"))
