@@ -143,7 +143,8 @@ def train(
     share = marked.agg(F.avg((F.col("mark") == 1).cast("double"))).first()[0]
     positives = bounded_sample(marked.filter("mark = 1"), id_col, most).select(id_col)
     texts = docs.select(id_col, text_col).filter(F.col(text_col).isNotNull())
-    toxic = _packed(texts.join(positives, id_col, "left_semi").select(text_col)).collect()
+    # About ``most`` ids at most, whatever the size of the labels, so they go to the texts.
+    toxic = _packed(texts.join(F.broadcast(positives), id_col, "left_semi").select(text_col)).collect()
     unlabelled = _packed(bounded_sample(texts, id_col, most).select(text_col)).collect()
     rows = [SparseRows.unpack([r["features"] for r in found]) for found in (toxic, unlabelled)]
     model = fit(*rows, prior=share or 0.0)
