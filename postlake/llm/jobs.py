@@ -15,6 +15,7 @@ from postlake.llm import (
     mixing,
     passages,
     quality,
+    simhash,
     token_counts,
     topk,
     toxicity,
@@ -74,3 +75,8 @@ def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's quality score."""
     return quality.quality_scores(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels"))
+
+
+def fingerprint_copies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document with its SimHash fingerprint and its group of near copies by that."""
+    return simhash.fingerprint_components(read_table(spark, base_dir, "documents"))
