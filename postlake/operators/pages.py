@@ -33,9 +33,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from postlake.schemas import CORRUPT_COLUMN, PAGE_BODY_SCHEMA, SALARY_BODY_SCHEMA
+from postlake.schemas import PAGE_BODY_SCHEMA, SALARY_BODY_SCHEMA
 
 HTTP_OK = 200
+# Name of the field that marks the end of a page body while it is parsed.
+END_MARKER = "_end_of_body"
 # Largest term list that is inlined into plans as literal maps. The term
 # list is a fixed-size dimension (one row per search term), far below this.
 MAX_TERMS_INLINE = 10_000
@@ -60,22 +62,24 @@ AD_FIELDS = ["id", "title", "company", "location", "created", "redirect_url"]
 def parse_body(body: Column, schema: T.StructType = PAGE_BODY_SCHEMA) -> Column:
     """The page body as a struct with ``results``; NULL unless the body is a JSON object.
 
-    Read as the only element of an array, a body is an object exactly when one
-    element comes back and starts with a brace: text behind the object, single
-    quotes, HTML and truncated JSON all fail. Most bodies then match the declared
-    schema. Where a field has another type than declared, the ads are read one by
-    one, so a value of an unexpected type costs that field alone.
+    The body is read as the first element of an array whose second element is a marker. Both
+    come back only if the body is one whole JSON value: text behind it, HTML, single quotes and
+    truncated JSON all lose the marker. Of the whole values, objects alone start with a brace.
+    A field of another type than declared costs that field alone.
     """
-    strict = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
-    elements = F.from_json(F.concat(F.lit("["), body, F.lit("]")), T.ArrayType(T.StringType()), strict)
-    is_object = (F.size(elements) == 1) & elements[0].startswith("{")
-    declared = F.from_json(body, schema, {**strict, "columnNameOfCorruptRecord": CORRUPT_COLUMN})
-    results = F.when(declared[CORRUPT_COLUMN].isNull(), declared["results"]).otherwise(_lenient_results(body, schema))
+    page = T.StructType([schema["results"], T.StructField(END_MARKER, T.BooleanType())])
+    marked = F.concat(F.lit("["), body, F.lit(f',{{"{END_MARKER}":true}}]'))
+    elements = F.from_json(marked, T.ArrayType(page), {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    whole = (F.size(elements) == 2) & F.coalesce(elements[1][END_MARKER], F.lit(False))
+    is_object = whole & F.btrim(body, F.lit(" \t\n\r")).startswith("{")
+    results = elements[0]["results"]
+    # Results that hold more than objects are not read at all; they are rare and read one by one.
+    results = F.when(results.isNull(), _lenient_results(body, schema)).otherwise(results)
     return F.when(is_object, F.struct(results.alias("results")))
 
 
 def _lenient_results(body: Column, schema: T.StructType) -> Column:
-    """The ads of a body whose fields are not all of the declared types."""
+    """The ads of a body whose results are not all objects; the others have no fields."""
     ad = schema["results"].dataType.elementType
     as_text = T.StructType([T.StructField(f.name, T.StringType()) for f in ad.fields])
 
@@ -173,7 +177,8 @@ class TermList:
     The list is small and fixed in size; it is collected once (its size
     checked against ``MAX_TERMS_INLINE``) and inlined as literal maps, so
     looking a term up is a narrow expression that keeps the run layout.
-    Beyond the bound, lookups fall back to an ordinary join.
+    Beyond the bound, lookups are an ordinary join; only the ids of the active
+    terms are then still collected, four bytes each.
     """
 
     def __init__(self, search_terms: DataFrame):
@@ -181,7 +186,8 @@ class TermList:
         rows = self.terms.limit(MAX_TERMS_INLINE + 1).collect()
         self.inline = len(rows) <= MAX_TERMS_INLINE
         self.rows = rows if self.inline else []
-        self.active_ids = sorted(int(r["term_id"]) for r in self.rows if r["active"])
+        active = rows if self.inline else self.terms.filter("active").select("term_id", "active").collect()
+        self.active_ids = sorted(int(r["term_id"]) for r in active if r["active"])
 
     def _map(self, value: str) -> Column:
         if not self.rows:
@@ -201,14 +207,11 @@ class TermList:
         )
 
     def n_active(self) -> int:
-        if self.inline:
-            return len(self.active_ids)
-        return self.terms.filter(F.col("active")).count()
+        return len(self.active_ids)
 
     def active_array(self) -> Column:
-        if self.inline:
-            return F.array(*[F.lit(t) for t in self.active_ids]).cast("array<int>")
-        raise ValueError("the term list is too long to inline")
+        """The ids of the active terms as one constant, however many there are."""
+        return F.from_json(F.lit(str(self.active_ids)), "array<int>")
 
 
 # --------------------------------------------------------------------------

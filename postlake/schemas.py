@@ -16,25 +16,14 @@ AD_SCHEMA = T.StructType(
     ]
 )
 
-CORRUPT_COLUMN = "_corrupt_body"
-
-# A search page body.  The corrupt-record column catches bodies that are not
-# JSON objects (truncated JSON, HTML, arrays, bare values).
-PAGE_BODY_SCHEMA = T.StructType(
-    [
-        T.StructField("results", T.ArrayType(AD_SCHEMA)),
-        T.StructField(CORRUPT_COLUMN, T.StringType()),
-    ]
-)
+# A search page body.
+PAGE_BODY_SCHEMA = T.StructType([T.StructField("results", T.ArrayType(AD_SCHEMA))])
 
 # A search page body whose ads also declare ``salary_min``.  It is read as
-# text so any JSON value arrives (numbers as their digits); the other fields
-# are those of ``AD_SCHEMA``, so a body parses here exactly when it parses
-# against ``PAGE_BODY_SCHEMA``.
+# text so any JSON value arrives (numbers as their digits).
 SALARY_BODY_SCHEMA = T.StructType(
     [
         T.StructField("results", T.ArrayType(T.StructType([*AD_SCHEMA.fields, T.StructField("salary_min", T.StringType())]))),
-        T.StructField(CORRUPT_COLUMN, T.StringType()),
     ]
 )
 

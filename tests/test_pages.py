@@ -199,6 +199,13 @@ def test_bodies_are_judged_as_json_and_odd_fields_cost_only_themselves(spark):
         "[]": "bad",
         "<html></html>": "bad",
         "": "bad",
+        # A body that was encoded twice is a JSON string, and so is one that only starts like an object.
+        '"{}"': "bad",
+        '"{oops"': "bad",
+        '{"results":[]}]': "bad",
+        '{"results":[]},{}': "bad",
+        ' \n{"results":[]}\t': [],
+        '{"results":[{"id":"3","company":[1],"title":"t"},{"id":4}]}': [("3", "t", None), ("4", None, None)],
     }
     rows = spark.createDataFrame(list(enumerate(cases)), "n int, body string").withColumn("j", pages.parse_body(F.col("body")))
     for row in rows.collect():
@@ -213,3 +220,18 @@ def test_bodies_are_judged_as_json_and_odd_fields_cost_only_themselves(spark):
                 for r in row["j"]["results"]
             ]
             assert got == expected, row["body"]
+
+
+def test_a_long_term_list_resumes_as_a_short_one_does(spark, monkeypatch):
+    log = Log()
+    log.add(1, 0, 1, body("1"))
+    log.add(1, 1, 1, body("2"))
+    search_pages, terms = log.frames(spark)
+    short = sorted(pages.resume_stopped_runs(search_pages, terms).collect())
+    assert [(r["term_id"], r["next_page"]) for r in short] == [(0, 2), (1, 2)]
+    monkeypatch.setattr(pages, "MAX_TERMS_INLINE", 1)
+    assert sorted(pages.resume_stopped_runs(search_pages, terms).collect()) == short
+    more = spark.range(10, 10_011).selectExpr("int(id) term_id", "'q' query", "'it' country", "50", "300 max_pages", "true active")
+    monkeypatch.undo()
+    got = pages.resume_stopped_runs(search_pages, terms.union(more))
+    assert got.count() == 2 + 10_001 and got.filter("next_page = 1").count() == 10_001
