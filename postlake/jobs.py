@@ -24,7 +24,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlake.operators import approx, clean, hits, pages, report, staging, upsert
+from postlake.operators import approx, board, clean, history, hits, pages, report, staging, upsert, vacancies
 from postlake.plans import refresh
 from postlake.plans.report import publish_market_report
 from postlake.session import scratch_path
@@ -150,6 +150,21 @@ def approx_daily_distinct_ads(spark: SparkSession, base_dir: str) -> DataFrame:
     return hits.approx_daily_distinct_ads(T.read_search_pages(spark, base_dir))
 
 
+def ad_field_types(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every field the board's ads carry, with the JSON types seen, how often and when: shows changed responses."""
+    return board.ad_field_types(T.read_search_pages(spark, base_dir))
+
+
+def listing_turnover(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per complete run, the ads that opened, returned and closed since the run before."""
+    return board.listing_turnover(T.read_search_pages(spark, base_dir), T.read_search_terms(spark, base_dir))
+
+
+def pay_by_term(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per search term, the quartiles of the minimum salaries that its ads show."""
+    return board.pay_by_term(T.read_search_pages(spark, base_dir), T.read_search_terms(spark, base_dir))
+
+
 # --------------------------------------------------------------------------
 # Staged records and loads
 # --------------------------------------------------------------------------
@@ -258,6 +273,13 @@ def load_change_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def report_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The report's totals as they stood after each committed load: how the market developed."""
+    return history.report_history(
+        T.read_postings(spark, base_dir), T.read_load_rows(spark, base_dir), T.read_load_runs(spark, base_dir)
+    )
+
+
 def blank_overwrites(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per committed load, stored dates and companies it overwrites with a blank."""
     return upsert.blank_overwrites(
@@ -345,6 +367,16 @@ def text_variant_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     return report.text_variant_groups(_cleaned(spark, base_dir))
 
 
+def reposted_vacancies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Postings of vacancies that a company posted again under new ids, which every count repeats."""
+    return vacancies.reposted_vacancies(_cleaned(spark, base_dir))
+
+
+def profile_demand(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per searched job profile and month, the postings whose title asks for it."""
+    return vacancies.profile_demand(_cleaned(spark, base_dir), T.read_search_terms(spark, base_dir))
+
+
 def posting_lag_days(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distribution of days from a posting's date to its first load."""
     return report.posting_lag_days(T.read_postings(spark, base_dir))

@@ -38,7 +38,7 @@ def committed_loads(load_runs: DataFrame) -> DataFrame:
     return committed.withColumn("seq", seq.cast("long"))
 
 
-def _versions(postings: DataFrame, batches: DataFrame) -> DataFrame:
+def posting_versions(postings: DataFrame, batches: DataFrame) -> DataFrame:
     """Stored rows (seq 0) and batch rows (seq of their load), in one frame."""
     base = postings.select(
         "ad_id",
@@ -71,7 +71,7 @@ def ordered_batches(load_rows: DataFrame, load_runs: DataFrame, upto_seq: Column
 
 def apply_batches(postings: DataFrame, batches: DataFrame) -> DataFrame:
     """Apply batches (ad_id, seq, load_id, values, load_ts) in seq order, in one pass."""
-    v = _versions(postings, batches)
+    v = posting_versions(postings, batches)
     last = F.max(F.struct("seq", *VALUE_COLUMNS)).alias("last")
     stored_created = F.max(F.when(F.col("seq") == 0, F.col("created_at"))).alias("stored_created")
     first_load = F.min(F.when(F.col("seq") > 0, F.struct("seq", "created_at"))).alias("first_load")
@@ -145,7 +145,7 @@ def change_events(postings: DataFrame, load_rows: DataFrame, load_runs: DataFram
 
 def batch_change_events(postings: DataFrame, batches: DataFrame) -> DataFrame:
     """``change_events`` for any batches tagged with ``seq`` (their order) and ``load_id``."""
-    v = _versions(postings, batches)
+    v = posting_versions(postings, batches)
     w = Window.partitionBy("ad_id").orderBy("seq")
     prev = {f"old_{c}": F.lag(c).over(w) for c in VALUE_COLUMNS}
     prev["existed"] = F.lag("seq").over(w).isNotNull()

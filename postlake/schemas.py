@@ -31,6 +31,17 @@ STAGED_FIELDS = ["id", "title", "company", "location", "created", "redirect_url"
 
 STAGED_SCHEMA = T.StructType([T.StructField(f, T.StringType()) for f in STAGED_FIELDS])
 
+# A search page body whose ads declare an id and ``salary_min`` as a number; a
+# salary written as text does not fit and is read as NULL.
+PAY_BODY_SCHEMA = T.StructType(
+    [
+        T.StructField(
+            "results",
+            T.ArrayType(T.StructType([T.StructField("id", T.StringType()), T.StructField("salary_min", T.DoubleType())])),
+        )
+    ]
+)
+
 POSTINGS_COLUMNS = ["ad_id", "source", "title", "company", "location", "url", "posted_at", "created_at"]
 
 POSTINGS_SCHEMA = T.StructType(
