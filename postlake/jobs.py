@@ -26,9 +26,11 @@ from pyspark.sql import functions as F
 
 from postlake.operators import approx, board, clean, history, hits, pages, report, staging, upsert, vacancies
 from postlake.plans import refresh
+from postlake.plans.load import load_records
 from postlake.plans.report import publish_market_report
 from postlake.session import scratch_path
 from postlake.sources import tables as T
+from postlake.sources.load_journal import LoadJournal
 from postlake.sources.staging_csv import staging_csv_roundtrip as csv_roundtrip
 from postlake.streaming import loads as stream_loads
 from postlake.streaming import pages as stream_pages
@@ -226,19 +228,22 @@ def restart_aborted_loads(spark: SparkSession, base_dir: str) -> DataFrame:
     return staging.restart_aborted_loads(T.read_load_runs(spark, base_dir))
 
 
+def _loaded(spark: SparkSession, base_dir: str, loads: DataFrame) -> DataFrame:
+    """The stored postings with some loads committed to a new journal: records, quarantine, counters and batches."""
+    journal = LoadJournal(spark, scratch_path(spark, "loads"))
+    load_records(journal, T.read_load_rows(spark, base_dir), loads)
+    return journal.table(T.read_postings(spark, base_dir))
+
+
 def load_postings(spark: SparkSession, base_dir: str) -> DataFrame:
     """The postings table after applying the first load in load order: validate, keep the last row per id, upsert."""
     load_runs = T.read_load_runs(spark, base_dir)
-    return upsert.load_postings(
-        T.read_postings(spark, base_dir), T.read_load_rows(spark, base_dir), load_runs, first_load_id(load_runs)
-    )
+    return _loaded(spark, base_dir, load_runs.filter(F.col("load_id") == F.lit(first_load_id(load_runs))))
 
 
 def replay_committed_loads(spark: SparkSession, base_dir: str) -> DataFrame:
     """The postings table after every committed load, applied in load order."""
-    return upsert.replay_committed_loads(
-        T.read_postings(spark, base_dir), T.read_load_rows(spark, base_dir), T.read_load_runs(spark, base_dir)
-    )
+    return _loaded(spark, base_dir, T.read_load_runs(spark, base_dir).filter("status = 'committed'"))
 
 
 def postings_as_of_load(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -506,7 +511,7 @@ def stream_new_ads(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_upsert_postings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Staged loads streamed into the postings table, one version per committed load."""
+    """Staged loads streamed into the postings table, each committed load applied once."""
     work = scratch_path(spark, "stream-upsert-postings")
     return stream_loads.run_upsert_stream(
         spark,
@@ -514,5 +519,5 @@ def stream_upsert_postings(spark: SparkSession, base_dir: str) -> DataFrame:
         T.read_load_runs(spark, base_dir),
         T.read_postings(spark, base_dir),
         f"{work}/checkpoint",
-        f"{work}/table",
+        f"{work}/journal",
     )

@@ -134,11 +134,10 @@ def collapse_batch_last(load_rows: DataFrame, load_runs: DataFrame) -> DataFrame
     )
 
 
-def load_quality_counts(load_rows: DataFrame, load_runs: DataFrame) -> DataFrame:
-    """Per load: records read, accepted, invalid rows and invalid dates.
+def record_counts(load_rows: DataFrame) -> DataFrame:
+    """Per load with records: records read, accepted, invalid rows and invalid dates.
 
-    Loads without records give zeros. Only four narrow columns per record
-    are de-duplicated and counted.
+    Only four narrow columns per record are de-duplicated and counted.
     """
     per_record = (
         with_validation(load_rows)
@@ -150,14 +149,18 @@ def load_quality_counts(load_rows: DataFrame, load_runs: DataFrame) -> DataFrame
         )
         .dropDuplicates(["load_id", "row_no"])
     )
-    counts = per_record.groupBy("load_id").agg(
+    return per_record.groupBy("load_id").agg(
         F.count(F.lit(1)).alias("rows_read"),
         F.count_if(~F.col("rejected")).alias("accepted"),
         F.count_if(F.col("rejected")).alias("invalid_rows"),
         F.count_if(F.col("bad_date")).alias("invalid_dates"),
     )
+
+
+def load_quality_counts(load_rows: DataFrame, load_runs: DataFrame) -> DataFrame:
+    """``record_counts`` of every load; loads without records give zeros."""
     loads = load_runs.select("load_id").distinct()
-    return loads.join(counts, "load_id", "left").select(
+    return loads.join(record_counts(load_rows), "load_id", "left").select(
         "load_id",
         *[F.coalesce(F.col(c), F.lit(0).cast("long")).alias(c) for c in ("rows_read", "accepted", "invalid_rows", "invalid_dates")],
     )

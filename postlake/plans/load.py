@@ -1,51 +1,45 @@
-"""Loading staged records into the versioned postings table, one load at a time.
-
-``run_load`` is what the loader does for one staging file: it quarantines the
-rejected records, prints the counters, and commits the upserted table as a
-new version, so a failed load leaves the previous version readable and
-re-running the same load right after itself changes nothing.
-``replay_versioned`` applies every committed load in load order this way.
-The closed-form ``upsert.replay_committed_loads`` gives the same final table
-in one pass, without the per-load versions.
+"""Loading staged records and staging files into a postings table, so that any load can be repeated.
+
+Loads go to a ``LoadJournal``: each commit keeps the accepted and the quarantined records, the
+batch of postings and the counters of its loads, all or none of them. The journal
+gives the table as every load left it. A load it already holds is skipped.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from postlake.operators import staging, upsert
-from postlake.operators.upsert import committed_loads
-from postlake.sources.versions import VersionedTable
-
-
-def run_load(
-    table: VersionedTable, load_rows: DataFrame, load_runs: DataFrame, load_id: int, quarantine_root: str
-) -> dict[str, int]:
-    """Apply load ``load_id`` to the latest version of ``table``; return its counters and new version."""
-    rows = load_rows.filter(F.col("load_id") == F.lit(load_id))
-    runs = load_runs.filter(F.col("load_id") == F.lit(load_id))
-    staging.quarantine_staged_rows(rows, f"{quarantine_root.rstrip('/')}/load_id={load_id}")
-    counts = staging.load_quality_counts(rows, runs).first()
-    counters = {k: int(counts[k]) for k in ("rows_read", "accepted", "invalid_rows", "invalid_dates")}
-    print(f"load {load_id}: invalid_rows={counters['invalid_rows']} invalid_dates={counters['invalid_dates']}")
-    batch = staging.collapse_batch_last(rows, runs)
-    counters["version"] = table.commit(upsert.upsert_postings(table.read(), batch))
-    return counters
-
-
-def replay_versioned(
-    spark: SparkSession, postings: DataFrame, load_rows: DataFrame, load_runs: DataFrame, root: str
-) -> VersionedTable:
-    """Seed ``<root>/postings`` with ``postings`` and apply every committed load, one version each.
-
-    The loads are few (one per staging file) and are listed on the driver
-    in load order; aborted loads are skipped.
+
+from postlake.sources.load_journal import LoadJournal
+from postlake.sources.staging_csv import read_staged_records, staged_file_names
+
+LOAD_COLUMNS = ["load_id", "file_name", "load_ts", "source"]
+
+
+def load_records(journal: LoadJournal, load_rows: DataFrame, loads: DataFrame) -> None:
+    """Commit the staged records of all ``loads`` that ``journal`` does not hold yet.
+
+    The loads of one call are committed together; those without records are remembered too.
+    """
+    new = loads.select(LOAD_COLUMNS).join(journal.loads().select("load_id"), "load_id", "left_anti")
+    if not new.isEmpty():
+        journal.commit(load_rows.join(new.select("load_id"), "load_id", "left_semi"), new)
+
+
+def load_staging_folder(
+    spark: SparkSession, folder: str, loads: DataFrame, postings: DataFrame, journal: LoadJournal
+) -> DataFrame:
+    """Load the staging files of a folder that ``journal`` does not hold yet; return the table they lead to.
+
+    ``loads`` names for each file (``file_name``) its ``load_id``, ``load_ts`` and ``source``; the
+    files lie in ``<folder>/file_name=<name>/``. Files take effect in (load_ts, load_id) order, on
+    top of ``postings``, and ``journal.table(postings, load_id)`` is the table as one of them left it.
+    Loads that the journal holds are skipped, so a folder can be loaded again at any time.
+    Raises FileNotFoundError, and loads nothing, if the file of any load is missing.
     """
-    out = root.rstrip("/")
-    table = VersionedTable(spark, f"{out}/postings")
-    if table.latest() is None:
-        table.commit(postings)
-    for row in committed_loads(load_runs).orderBy("seq").select("load_id").collect():
-        run_load(table, load_rows, load_runs, int(row["load_id"]), f"{out}/quarantine")
-    return table
+    missing = loads.join(staged_file_names(spark, folder), "file_name", "left_anti").select("file_name")
+    names = [r["file_name"] for r in missing.orderBy("file_name").limit(10).collect()]
+    if names:
+        raise FileNotFoundError(f"no staging file under {folder} for {', '.join(map(str, names))}")
+    records = read_staged_records(spark, folder).join(loads.select("file_name", "load_id"), "file_name")
+    load_records(journal, records, loads)
+    return journal.table(postings)

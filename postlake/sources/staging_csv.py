@@ -98,6 +98,40 @@ def read_staging_csv(spark: SparkSession, path: str, key: str, value: object | N
     )
 
 
+def read_staged_records(spark: SparkSession, path: str) -> DataFrame:
+    """The records of all files under ``<path>/file_name=<name>/``, each with its true number of fields.
+
+    Returns ``file_name``, ``row_no`` (file order from 1), ``n_fields`` and the first six fields; those
+    that a short record lacks are NULL. Spark hands the raw text of a record over
+    when it does not have six fields; outside quotes, each comma in it parts two fields.
+    """
+    raw = "_raw_record"
+    schema = T.StructType([*POSITIONAL_SCHEMA.fields, *(T.StructField(c, T.StringType()) for c in (raw, "file_name"))])
+    options = {k: v for k, v in CSV_READ_OPTIONS.items() if v is not None}
+    # All columns are read, since a record's length is only checked against the columns in use.
+    options |= {"columnNameOfCorruptRecord": raw, "columnPruning": "false"}
+    records = spark.read.schema(schema).options(**options).csv(path)
+    unquoted = F.regexp_replace(raw, '"[^"]*"', "")
+    n_fields = F.when(F.col(raw).isNull(), len(STAGED_FIELDS)).otherwise(F.regexp_count(unquoted, F.lit(",")) + 1)
+    numbered = records.select(
+        "file_name",
+        F.col("_metadata.file_path").alias("_file"),
+        F.monotonically_increasing_id().alias("_pos"),
+        n_fields.cast("int").alias("n_fields"),
+        *[F.col(f"_c{i}").alias(f) for i, f in enumerate(STAGED_FIELDS)],
+    )
+    in_file = Window.partitionBy("_file").orderBy("_pos")
+    fields = [F.when(F.col("n_fields") > i, F.coalesce(f, F.lit(""))).alias(f) for i, f in enumerate(STAGED_FIELDS)]
+    return numbered.select("file_name", F.row_number().over(in_file).cast("long").alias("row_no"), "n_fields", *fields)
+
+
+def staged_file_names(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_name`` of every file under ``path``, also of those without records; no content is read."""
+    ddl = "path string NOT NULL, modificationTime timestamp NOT NULL, length bigint NOT NULL, content binary, file_name string"
+    paths = spark.read.format("binaryFile").schema(ddl).load(path)
+    return paths.select("file_name").distinct()
+
+
 def staging_csv_roundtrip(spark: SparkSession, load_rows: DataFrame, path: str) -> DataFrame:
     """Write each load's distinct records as one staging file under ``path`` and read them back."""
     records = load_rows.select("load_id", "row_no", *STAGED_FIELDS).dropDuplicates(["load_id", "row_no"])

@@ -1,72 +1,18 @@
-"""Streaming staged loads into the postings table, one committed load at a time.
+"""Streaming staged loads into the postings table as they arrive.
 
-Each micro-batch holds whole loads (a load's records arrive together). The
-batch's loads are applied in load order (load_ts, load_id): aborted loads
-are skipped, each committed load becomes one new version of the postings
-table. A marker file per applied load, written after its version commits,
-lets a restarted stream skip loads it already applied; if the stream stops
-between a version and its marker, the load is applied again right after
-itself, which changes nothing.
+Each micro-batch holds whole loads: a load's records arrive together. Its committed loads go
+to a ``LoadJournal`` in one commit, which also remembers them. A stream that stopped at any
+point may therefore see a micro-batch again: its loads are either all there and skipped, or
+none of them is and they are applied now.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from postlake.operators import staging, upsert
+from postlake.plans.load import load_records
+from postlake.sources.load_journal import LoadJournal
 from postlake.sources.streams import read_parquet_stream
-from postlake.sources.versions import VersionedTable
-
-
-class AppliedLoads:
-    """Marker files, one per applied load, written after the load's table version."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        jvm = spark.sparkContext._jvm
-        self._path = jvm.org.apache.hadoop.fs.Path
-        self.root = root.rstrip("/")
-        self._fs = self._path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-    def ids(self) -> set[int]:
-        root = self._path(self.root)
-        if not self._fs.exists(root):
-            return set()
-        names = [s.getPath().getName() for s in self._fs.listStatus(root)]
-        return {int(n) for n in names if n.isdigit()}
-
-    def mark(self, load_id: int, version: int) -> None:
-        out = self._fs.create(self._path(f"{self.root}/{load_id}"), True)
-        out.write(str(version).encode("ascii"))
-        out.close()
-
-
-def apply_load_batch(
-    records: DataFrame, load_runs: DataFrame, table: VersionedTable, applied: AppliedLoads
-) -> None:
-    """Apply the loads whose records are in ``records`` to ``table``, in load order."""
-    ids = [int(r["load_id"]) for r in records.select("load_id").distinct().collect()]
-    if not ids:
-        return
-    runs = (
-        load_runs.filter(F.col("load_id").isin(ids) & (F.col("status") == "committed"))
-        .orderBy("load_ts", "load_id")
-        .select("load_id")
-        .collect()
-    )
-    done = applied.ids()
-    todo = [int(r["load_id"]) for r in runs if int(r["load_id"]) not in done]
-    if not todo:
-        return
-    # Collapse every pending load of the micro-batch at once.
-    batches = staging.collapse_batch_last(records, load_runs.filter(F.col("load_id").isin(todo))).persist()
-    try:
-        for load_id in todo:
-            batch = batches.filter(F.col("load_id") == F.lit(load_id))
-            version = table.commit(upsert.upsert_postings(table.read(), batch))
-            applied.mark(load_id, version)
-    finally:
-        batches.unpersist()
 
 
 def run_upsert_stream(
@@ -75,28 +21,21 @@ def run_upsert_stream(
     load_runs: DataFrame,
     postings: DataFrame,
     checkpoint: str,
-    table_root: str,
+    journal_root: str,
 ) -> DataFrame:
-    """Stream ``load_rows_path`` into a versioned postings table seeded with ``postings``; return the result."""
-    root = table_root.rstrip("/")
-    table = VersionedTable(spark, f"{root}/postings")
-    applied = AppliedLoads(spark, f"{root}/applied_loads")
-    if table.latest() is None:
-        table.commit(postings)
-    stream = read_parquet_stream(spark, load_rows_path)
+    """Stream the loads under ``load_rows_path`` into a journal on top of ``postings``; return the table they lead to."""
+    journal = LoadJournal(spark, journal_root)
+    committed = load_runs.filter("status = 'committed'")
 
-    def each_batch(df: DataFrame, _batch_id: int) -> None:
-        df.persist()
-        try:
-            apply_load_batch(df, load_runs, table, applied)
-        finally:
-            df.unpersist()
+    def each_batch(records: DataFrame, _batch_id: int) -> None:
+        load_records(journal, records, committed.join(records.select("load_id").distinct(), "load_id", "left_semi"))
 
     query = (
-        stream.writeStream.option("checkpointLocation", checkpoint)
+        read_parquet_stream(spark, load_rows_path)
+        .writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(each_batch)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return table.read()
+    return journal.table(postings)

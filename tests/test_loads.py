@@ -7,6 +7,7 @@ checked against a plain Python loop that applies the loads one by one.
 from __future__ import annotations
 
 import datetime as dt
+import os
 import re
 
 import pyarrow.parquet as pq
@@ -15,8 +16,10 @@ from pyspark.sql import functions as F
 
 from postlake import jobs
 from postlake.operators import staging, upsert
+from postlake.plans.load import load_records, load_staging_folder
 from postlake.schemas import POSTINGS_COLUMNS, POSTINGS_SCHEMA
-from postlake.sources.staging_csv import staging_csv_roundtrip
+from postlake.sources.load_journal import LoadJournal
+from postlake.sources.staging_csv import read_staged_records, staging_csv_roundtrip
 from postlake.sources.versions import VersionedTable
 
 ROWS_SCHEMA = (
@@ -211,25 +214,69 @@ def test_failed_version_write_leaves_previous_version(spark, scratch):
     assert table.read().count() == 4
 
 
-def test_versioned_replay_writes_one_version_per_committed_load(spark, tables_dir, scratch):
-    from postlake.plans.load import replay_versioned
-
+def test_journal_keeps_the_table_as_every_load_left_it(spark, tables_dir, scratch):
     base = tables_dir("odd")
     runs = spark.read.parquet(f"{base}/load_runs.parquet")
-    table = replay_versioned(
-        spark,
-        spark.read.parquet(f"{base}/postings.parquet").select(*POSTINGS_COLUMNS),
-        spark.read.parquet(f"{base}/load_rows.parquet"),
-        runs,
-        f"{scratch}/replay-versioned",
-    )
-    committed = runs.filter(F.col("status") == "committed").count()
-    assert table.versions() == list(range(1, committed + 2))
-    assert sorted(table.read().collect()) == sorted(jobs.replay_committed_loads(spark, base).collect())
-    quarantined = spark.read.parquet(f"{scratch}/replay-versioned/quarantine")
-    rejected = jobs.validate_staged_rows(spark, base).filter(F.col("reason").isNotNull())
-    committed_ids = [r["load_id"] for r in runs.filter(F.col("status") == "committed").collect()]
-    assert quarantined.count() == rejected.filter(F.col("load_id").isin(committed_ids)).count()
+    rows = spark.read.parquet(f"{base}/load_rows.parquet")
+    postings = spark.read.parquet(f"{base}/postings.parquet").select(*POSTINGS_COLUMNS)
+    committed = runs.filter(F.col("status") == "committed")
+    journal = LoadJournal(spark, f"{scratch}/journal")
+    load_records(journal, rows, committed)
+    for row in committed.collect():
+        expected = upsert.postings_as_of_load(postings, rows, runs, row["load_id"])
+        assert sorted(journal.table(postings, row["load_id"]).collect()) == sorted(expected.collect())
+    assert sorted(journal.table(postings).collect()) == sorted(upsert.replay_committed_loads(postings, rows, runs).collect())
+    counts = staging.load_quality_counts(rows, committed)
+    assert sorted(journal.loads().select(counts.columns).collect()) == sorted(counts.collect())
+    rejected = staging.quarantine_rows(rows.join(committed, "load_id", "left_semi"))
+    before = journal.quarantine().select(rejected.columns)
+    assert {tuple(r) for r in before.collect()} == {tuple(r) for r in rejected.collect()}
+
+    # Loading again adds nothing, and neither does a commit that broke off before its end.
+    commits, quarantined = journal.commits(), before.count()
+    load_records(journal, rows, committed)
+    assert journal.commits() == commits and journal.quarantine().count() == quarantined
+    rows.filter("false").write.parquet(f"{scratch}/journal/broken/records")
+    assert journal.commits() == commits
+
+
+def _write(folder, name, text):
+    path = f"{folder}/file_name={name}"
+    os.makedirs(path)
+    with open(f"{path}/part-0.csv", "w", encoding="utf-8", newline="") as f:
+        f.write(text)
+
+
+def test_staging_folder_takes_field_counts_from_the_files(spark, scratch):
+    """Invented records, some short, some long, with commas, quotes and line ends in their fields."""
+    folder = f"{scratch}/staging-folder"
+    head = "id,title,company,location,created,redirect_url\n"
+    one = '1,"a, ""b""\nc",Acme,Roma,2026-01-01T00:00:00Z,u\n2,t,c\n"3","t,,","","Roma","","u","x","y,z"\n4,t,c,Roma,,\n""\n5,,,,,\n'
+    _write(folder, "one.csv", head + one)
+    _write(folder, "007", head + "1,later,,Roma,bad,u2\n")
+    _write(folder, "none.csv", head)
+    at = dt.datetime(2026, 1, 1, 6)
+    loads = [("one.csv", 8, at, "board_it"), ("007", 7, at + dt.timedelta(1), "board_it"), ("none.csv", 9, at, "board_it")]
+    ddl = "file_name string, load_id bigint, load_ts timestamp_ntz, source string"
+    loads_df = spark.createDataFrame(loads, ddl)
+    records = {(r["file_name"], r["row_no"]): (r["n_fields"], r["title"]) for r in read_staged_records(spark, folder).collect()}
+    assert records == {
+        ("one.csv", 1): (6, 'a, "b"\nc'), ("one.csv", 2): (3, "t"), ("one.csv", 3): (8, "t,,"), ("one.csv", 4): (6, "t"),
+        ("one.csv", 5): (1, None), ("one.csv", 6): (6, ""), ("007", 1): (6, "later"),
+    }
+    stored = spark.createDataFrame([(1, "board_it", "old", "Old", "Roma", "u0", None, dt.datetime(2025, 12, 2))], POSTINGS_SCHEMA)
+    journal = LoadJournal(spark, f"{scratch}/staging-journal")
+    for _ in range(2):
+        got = {r["ad_id"]: (r["title"], r["company"], r["created_at"]) for r in load_staging_folder(spark, folder, loads_df, stored, journal).collect()}
+        assert got == {1: ("later", "", dt.datetime(2025, 12, 2)), 3: ("t,,", "", at)}
+        assert {r["row_no"]: r["reason"] for r in journal.quarantine().collect()} == {
+            2: "short_row", 4: "missing_required", 5: "short_row", 6: "missing_required",
+        }
+        counts = {r["load_id"]: (r["rows_read"], r["invalid_rows"], r["invalid_dates"]) for r in journal.loads().collect()}
+        assert counts == {8: (6, 4, 0), 7: (1, 0, 1), 9: (0, 0, 0)} and len(journal.commits()) == 1
+    more = spark.createDataFrame([*loads, ("gone.csv", 10, at, "board_it")], ddl)
+    with pytest.raises(FileNotFoundError, match="gone.csv"):
+        load_staging_folder(spark, folder, more, stored, journal)
 
 
 def test_rejected_records_are_quarantined_once_with_raw_fields(spark, tables_dir, scratch):

@@ -102,7 +102,7 @@ def test_upsert_stream_applies_each_load_once(spark, tables_dir, scratch):
     for i, run in enumerate(runs[4:], start=4):
         mask = [x == run["load_id"] for x in ids]
         pq.write_table(table.filter(mask), f"{landed}/load-{i:03d}.parquet")
-    # Lose the checkpoint's record of the last batches: the markers must prevent a second application.
+    # Lose the checkpoint's record of the last batches: the journal must prevent a second application.
     shutil.rmtree(f"{work}/checkpoint/commits", ignore_errors=True)
     result = stream_loads.run_upsert_stream(spark, landed, *args)
     assert sorted(result.collect()) == sorted(jobs.replay_committed_loads(spark, base).collect())
