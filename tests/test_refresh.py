@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import functions as F
 
 from postlake import jobs
 from postlake.operators import pages as P
 from postlake.plans import refresh
+from postlake.plans.resume import resume_fetch_runs
 from postlake.schemas import POSTINGS_COLUMNS
+from postlake.sources.staging_csv import read_staging_csv
 from postlake.sources.versions import VersionedTable
 
+from test_pages import Log, body
+
 
 def _inputs(spark, base):
     return (
@@ -96,3 +102,39 @@ def test_run_load_summary_laws(spark, tables_dir):
         assert r["updated"] <= before
         before += r["inserted"]
     assert before == refresh.refresh_from_pages(postings, pages, terms).count()
+
+
+def test_a_resumed_run_asks_only_for_missing_pages_and_can_stop_again(spark, scratch):
+    """A made-up run whose first term broke off after page 1 and whose second one was never fetched."""
+    log = Log()
+    log.add(1, 0, 1, body("1", "2"))
+    log.add(1, 0, 3, body("ignored"))
+    log.add(2, 0, 1, json.dumps({"results": []}))
+    log.add(2, 1, 1, json.dumps({"results": []}))
+    pages, terms = log.frames(spark)
+    asked = []
+
+    def board(*answers):
+        def fetch(points):
+            asked.append({(r["run_id"], r["term_id"]): r["next_page"] for r in points.collect()})
+            fetched = Log()
+            fetched.next_id = 100 * len(asked)
+            for term, page, text in answers:
+                fetched.add(1, term, page, text, minutes=60)
+            return fetched.frames(spark)[0]
+
+        return fetch
+
+    # The board breaks off after one page: the run stays incomplete, but that page is kept.
+    first = f"{scratch}/resume-1"
+    assert resume_fetch_runs(spark, pages, terms, board((0, 2, body("2", "3"))), first).collect() == []
+    pages = pages.filter("NOT (run_id = 1 AND page = 3)").union(spark.read.parquet(f"{first}/pages"))
+    second = f"{scratch}/resume-2"
+    end = json.dumps({"results": []})
+    hits = resume_fetch_runs(spark, pages, terms, board((0, 3, end), (1, 1, body("3", "4")), (1, 2, end)), second)
+    assert asked == [{(1, 0): 2, (1, 1): 1}, {(1, 0): 3, (1, 1): 1}]
+    assert [(r["term_id"], r["page"], r["id"]) for r in hits.orderBy("term_id", "page", "pos").collect()] == [
+        (0, 1, "1"), (0, 1, "2"), (0, 2, "3"), (1, 1, "4"),
+    ]
+    staged = read_staging_csv(spark, f"{second}/staging", "run_id").orderBy("row_no").collect()
+    assert [(r["run_id"], r["id"]) for r in staged] == [(1, "1"), (1, "2"), (1, "3"), (1, "4")]
