@@ -166,7 +166,7 @@ def train(docs: DataFrame, labels: DataFrame, most: int = TRAINING_TEXTS) -> Qua
     rest = bounded_sample(docs, "doc_id", most).join(marked.select("doc_id"), "doc_id", "left_anti")
     rows = _views(known.union(rest.withColumn("label", F.lit(-1)).select(columns))).collect()
     texts = SparseRows.unpack([r["words"] for r in rows])
-    pages = np.frombuffer(b"".join(r["page"] for r in rows), "<i4").reshape(len(rows), -1)
+    pages = np.frombuffer(b"".join(r["page"] for r in rows), "<i4").reshape(len(rows), -1 if rows else 0)
     return co_train(texts, pages, np.array([r["label"] for r in rows], np.int64))
 
 
