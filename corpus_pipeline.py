@@ -21,7 +21,8 @@ from postlake.sources.tables import read_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out the documents that the toxicity classifier rejects."""
     model = toxicity.train(docs, read_table(spark, sf_dir, "labels"))
-    return toxicity.score(docs, model, keep=docs.columns).filter("score < 0.5").drop("score")
+    scored = toxicity.score(docs, model, keep=docs.columns, score_col="__toxicity")
+    return scored.filter("__toxicity < 0.5").drop("__toxicity")
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,10 +50,14 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each source its share: the documents taken, with ``repeats``, how often each one is."""
+    """Give each source its share: the documents taken, with ``repeats``, how often each one is.
+
+    Documents that share an id, or have none, are taken together if any of them is. A column
+    ``repeats`` that the documents already have is replaced.
+    """
     taken = mixing.mixed(docs).filter("taken > 0")
-    repeats = taken.groupBy("doc_id").agg(F.max(F.expr("taken div size")).alias("repeats"))
-    return docs.join(repeats, "doc_id")
+    repeats = taken.groupBy(F.col("doc_id").alias("__id")).agg(F.max(F.expr("taken div size")).alias("repeats"))
+    return docs.drop("repeats").join(repeats, F.col("doc_id").eqNullSafe(F.col("__id"))).drop("__id")
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
