@@ -11,7 +11,8 @@ reaches the threshold. The join finds every such link between different sets:
    frequent shingles, every pair is one. A text may miss ``n // 4`` shingles of
    a similar one (at 0.75), so its prefix must hold one more rare shingle than
    that, where a group of g frequent shingles counts as g - 1.
-3. Texts that share a signature are verified on their whole sets.
+3. Texts that share a signature are verified on their whole sets, unless 256 parity bits of
+   each already show that too many of their members differ.
 
 Texts with equal sets are joined once, through their least id. Within a
 signature every text is first compared with an earlier one. Links found so far
@@ -156,8 +157,36 @@ def _set_digest(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.
     return totals[0], totals[1]
 
 
+PARITIES = ["p0", "p1", "p2", "p3"]
+
+
+def parities(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Four numbers for each set: 256 bits that tell whether an odd number of members fall on each.
+
+    Every member that only one of two sets has changes one bit at most, so the bits in which
+    two sets differ are never more than the members they do not share.
+    """
+    n = len(bounds) - 1
+    owner = np.repeat(np.arange(n), np.diff(bounds))
+    counts = np.bincount(owner * 256 + (mix(values) & np.uint64(255)).astype(np.int64), minlength=n * 256)
+    return np.packbits((counts & 1).astype(bool).reshape(n, 256), axis=1).view("<i8")
+
+
+def _can_be_similar(percent: int) -> Column:
+    """False only for sets ``l`` and ``r`` that differ in too many members to reach the similarity."""
+    differ = sum(F.bit_count(F.col(f"l.{p}").bitwiseXOR(F.col(f"r.{p}"))) for p in PARITIES)
+    sizes = F.abs("l.size") + F.abs("r.size")
+    return F.coalesce((100 + percent) * differ <= (100 - percent) * sizes, F.lit(True))
+
+
+def _plausible(pairs: DataFrame, bits: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` that their parities do not rule out; far less to move than whole sets."""
+    both = pairs.join(bits.alias("l"), F.col("a") == F.col("l.id")).join(bits.alias("r"), F.col("b") == F.col("r.id"))
+    return both.filter(_can_be_similar(percent)).select("a", "b")
+
+
 def _digests(texts: DataFrame, n: int) -> DataFrame:
-    """Per text: its id, the size of its set and 128 bits that name the set."""
+    """Per text: its id, the size of its set, 128 bits that name the set and its parities."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -165,9 +194,10 @@ def _digests(texts: DataFrame, n: int) -> DataFrame:
                 values, bounds = shingle_sets(words, n)
                 ids = batch.column(0).slice(words.first, len(bounds) - 1)
                 columns = [ids, pa.array(np.diff(bounds), pa.int64()), *map(pa.array, _set_digest(values, bounds))]
-                yield pa.RecordBatch.from_arrays(columns, ["id", "size", "d1", "d2"])
+                columns += [pa.array(c) for c in parities(values, bounds).T]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "size", "d1", "d2", *PARITIES])
 
-    return texts.mapInArrow(build, "id long, size long, d1 long, d2 long")
+    return texts.mapInArrow(build, "id long, size long, d1 long, d2 long, " + ", ".join(f"{p} long" for p in PARITIES))
 
 
 def _signatures(texts: DataFrame, n: int, percent: int, frequent: np.ndarray) -> DataFrame:
@@ -289,7 +319,9 @@ def near_duplicate_components(
     best = candidates.filter((F.col("a") < F.col("b")) & (F.col("n") >= _least_shared(F.col("x"), F.col("y"), percent)))
     best = best.groupBy("b").agg(F.max_by("a", F.struct("n", -F.col("a"))).alias("a"))
     best = best.join(settled, F.col("b") == F.col("id"), "left_anti")
-    best = stored(spark, best.select("a", "b"), "candidates")
+    one_text = F.min("d1") == F.max("d1")
+    bits = full.groupBy("id").agg(*[F.when(one_text, F.min(c)).alias(c) for c in ("size", *PARITIES)])
+    best = stored(spark, _plausible(best.select("a", "b"), bits, percent), "candidates")
     links = stored(spark, _verified(best, near, n, percent), "links")
     joined = links.union(copies.select(F.col("first").alias("a"), F.col("id").alias("b")))
     found = components(spark, joined)
@@ -303,15 +335,18 @@ def near_duplicate_components(
     largest = per_component.groupBy("signature").agg(
         F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("n")
     )
-    others = placed.join(largest.filter("n > 1"), "signature").filter("component != largest")
-    left, right = others.alias("l"), placed.alias("r")
+    # Texts that share little more than a signature are told by their parities, before a pair is made.
+    met = placed.join(largest.filter("n > 1"), "signature").join(bits.drop("size"), "id")
+    met = stored(spark, met, "met")
+    left, right = met.filter("component != largest").alias("l"), met.alias("r")
     x, y = F.abs("l.size"), F.abs("r.size")
     across = left.join(
         right,
         (F.col("l.signature") == F.col("r.signature"))
         & (F.col("l.component") != F.col("r.component"))
         & ((F.col("r.component") == F.col("l.largest")) | (F.col("l.id") < F.col("r.id")))
-        & (100 * F.least(x, y) >= percent * F.greatest(x, y)),
+        & (100 * F.least(x, y) >= percent * F.greatest(x, y))
+        & _can_be_similar(percent),
     )
     across = across.groupBy(F.least("l.id", "r.id").alias("a"), F.greatest("l.id", "r.id").alias("b")).agg(
         F.count("*").alias("n"), F.first("l.size").alias("x"), F.first("r.size").alias("y")

@@ -86,6 +86,15 @@ def test_prefix_signatures_of_frequent_shingles_lose_no_similar_pair():
             assert set(hashes[owners == 0].tolist()) & set(hashes[owners == 1].tolist()), (size, frequent.mean())
 
 
+def test_parities_differ_in_no_more_bits_than_members():
+    rng = np.random.default_rng(6)
+    for _ in range(200):
+        x = np.unique(rng.integers(0, 1 << 48, rng.integers(0, 300), dtype=np.uint64))
+        y = np.unique(np.concatenate([x[rng.random(len(x)) < 0.8], rng.integers(0, 1 << 48, rng.integers(0, 60), dtype=np.uint64)]))
+        a, b = jaccard.parities(np.concatenate([x, y]), np.array([0, len(x), len(x) + len(y)]))
+        assert np.bitwise_count((a ^ b).view(np.uint64)).sum() <= len(np.setxor1d(x, y))
+
+
 def test_leaks_are_found_and_clean_documents_left_alone(spark):
     items = [(0, prose(50, 40)), (1, prose(51, 17)), (2, ["just", "three", "words"]), (3, [])]
     changed = list(items[0][1])
