@@ -166,10 +166,14 @@ def parities(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     Every member that only one of two sets has changes one bit at most, so the bits in which
     two sets differ are never more than the members they do not share.
     """
-    n = len(bounds) - 1
-    owner = np.repeat(np.arange(n), np.diff(bounds))
-    counts = np.bincount(owner * 256 + (mix(values) & np.uint64(255)).astype(np.int64), minlength=n * 256)
-    return np.packbits((counts & 1).astype(bool).reshape(n, 256), axis=1).view("<i8")
+    out = [np.zeros((0, len(PARITIES)), np.int64)]
+    for first in range(0, len(bounds) - 1, 1024):
+        ends = bounds[first : first + 1025]
+        n, members = len(ends) - 1, mix(values[ends[0] : ends[-1]]) & np.uint64(255)
+        place = np.repeat(np.arange(n) * 256, np.diff(ends)) + members.astype(np.int64)
+        odd = (np.bincount(place, minlength=n * 256) & 1).astype(bool)
+        out.append(np.packbits(odd.reshape(n, 256), axis=1).view("<i8"))
+    return np.concatenate(out)
 
 
 def _can_be_similar(percent: int) -> Column:

@@ -2,7 +2,7 @@
 
 A word is a maximal run of characters other than space and U+0009..U+000D;
 A-Z count as a-z. All functions work on the raw UTF-8 bytes of an Arrow
-string column, a slice of about a megabyte at a time, so memory stays small
+string column, a slice of about half a megabyte at a time, so memory stays small
 whatever the batch size and no Python object is made per word.
 
 A word's hash is a polynomial over its bytes modulo 2**64, mixed once more.
@@ -18,7 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 SHINGLE_BITS = 48
 MAX_TEXTS = 1 << (64 - SHINGLE_BITS)
 WHITE = np.isin(np.arange(256), [0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D])
