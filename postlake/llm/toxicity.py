@@ -167,10 +167,18 @@ def held_out(id_col: Column) -> Column:
     return F.coalesce(F.crc32(id_col.cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
-def score(
-    docs: DataFrame, model: ToxicityModel, text_col: str = "text", keep: list[str] | None = None, score_col: str = "score"
-) -> DataFrame:
-    """Add ``score_col`` (probability to be toxic) to the columns ``keep`` of every row.
+def without_toxic(docs: DataFrame, model: ToxicityModel, text_col: str = "text", threshold: float = 0.5) -> DataFrame:
+    """The rows whose text is less likely to be toxic than ``threshold``; only the texts go to Python."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def judge(texts: pa.Array) -> pa.Array:
+        return pa.array(shared.value.scores(texts))
+
+    return docs.filter(F.arrow_udf(judge, "double")(F.col(text_col)) < threshold)
+
+
+def score(docs: DataFrame, model: ToxicityModel, text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
+    """Add ``score`` (probability to be toxic) to the columns ``keep`` of every row.
 
     Null and empty texts are scored like a text without any telling word.
     """
@@ -182,9 +190,9 @@ def score(
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             scores = pa.array(shared.value.scores(batch.column(0)))
-            yield pa.RecordBatch.from_arrays([*batch.columns[1:], scores], [*keep, score_col])
+            yield pa.RecordBatch.from_arrays([*batch.columns[1:], scores], [*keep, "score"])
 
-    return chosen.mapInArrow(judge, f"{fields}, `{score_col}` double")
+    return chosen.mapInArrow(judge, f"{fields}, score double")
 
 
 def scored_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
