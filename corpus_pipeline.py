@@ -21,8 +21,7 @@ from postlake.sources.tables import read_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out the documents that the toxicity classifier rejects."""
     model = toxicity.train(docs, read_table(spark, sf_dir, "labels"))
-    scored = toxicity.score(docs, model, keep=docs.columns, score_col="__toxicity")
-    return scored.filter("__toxicity < 0.5").drop("__toxicity")
+    return toxicity.without_toxic(docs, model)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
