@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from postlake.operators.hits import ingest_search_pages
 from postlake.operators.pages import resume_stopped_runs
