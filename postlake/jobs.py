@@ -167,6 +167,16 @@ def pay_by_term(spark: SparkSession, base_dir: str) -> DataFrame:
     return board.pay_by_term(T.read_search_pages(spark, base_dir), T.read_search_terms(spark, base_dir))
 
 
+def vacancy_lifetime(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per search term, the share of vacancies still open after so many days, open ones weighed properly."""
+    return board.vacancy_lifetime(T.read_search_pages(spark, base_dir), T.read_search_terms(spark, base_dir))
+
+
+def place_drilldown(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ads and companies in every region and town of the board's own place hierarchy."""
+    return board.place_drilldown(T.read_search_pages(spark, base_dir))
+
+
 # --------------------------------------------------------------------------
 # Staged records and loads
 # --------------------------------------------------------------------------

@@ -42,6 +42,25 @@ PAY_BODY_SCHEMA = T.StructType(
     ]
 )
 
+# A search page body whose ads declare an id, their company and the board's place
+# hierarchy; its elements keep their JSON type, as only texts name a place.
+AREA_BODY_SCHEMA = T.StructType(
+    [
+        T.StructField(
+            "results",
+            T.ArrayType(
+                T.StructType(
+                    [
+                        T.StructField("id", T.StringType()),
+                        T.StructField("company", T.StructType([T.StructField("display_name", T.StringType())])),
+                        T.StructField("location", T.StructType([T.StructField("area", T.ArrayType(T.VariantType()))])),
+                    ]
+                )
+            ),
+        )
+    ]
+)
+
 POSTINGS_COLUMNS = ["ad_id", "source", "title", "company", "location", "url", "posted_at", "created_at"]
 
 POSTINGS_SCHEMA = T.StructType(

@@ -165,6 +165,47 @@ def test_pay_is_a_number_of_the_latest_paid_hit(spark):
     assert got == {0: (6, 3, 80.0, 150.0, 300.0), 1: (2, 0, None, None, None)}
 
 
+def test_lifetimes_weigh_ads_that_are_still_open(spark):
+    log = Log()
+
+    def walk(run, day, *ids, ends=True):
+        at = day * 1440
+        log.add(run, 1, 1, json.dumps({"results": [{"id": i} for i in ids]}), minutes=at, copies=2)
+        if ends:
+            log.add(run, 1, 2, json.dumps({"results": []}), minutes=at + 1)
+
+    walk(1, 0, "1", "2")  # the term's first walk: these may have opened before
+    walk(5, 2, "2", "3", "4", "5", "x")
+    walk(4, 3, ends=False)  # an empty first page ends this walk: nothing is listed
+    walk(3, 4, "4", " 5", "6", "7")
+    walk(6, 5, "3", ends=False)  # stopped before its end: tells nothing
+    walk(2, 9, "5", 7, "8")
+    search_pages, terms = log.frames(spark)
+    got = {(r["term_id"], r["days"]): tuple(r)[2:] for r in board.vacancy_lifetime(search_pages, terms).collect()}
+    # 3 closes after 1 day; 6 after 5, 4 after 7; 5, 7 and 8 are open after 7, 5 and 0 days.
+    assert {k: v[:2] for k, v in got.items()} == {(1, 1): (5, 1), (1, 5): (4, 1), (1, 7): (2, 1)}
+    assert [round(got[1, d][2], 9) for d in (1, 5, 7)] == [0.8, 0.6, 0.3]
+
+
+def test_places_hold_the_ads_of_the_places_below(spark):
+    log = Log()
+
+    def page(minutes, *ads):
+        found = [{"id": i, "company": {"display_name": c}, "location": {"area": a}} for i, c, a in ads]
+        log.add(1, 0, 1, json.dumps({"results": found}), minutes=minutes, copies=2)
+
+    page(0, ("1", "A", ["Italia", "Lazio", "Roma"]), ("2", " A ", ["Italia", "Lazio"]), ("3", "B", ["Italia", "Roma"]))
+    page(1, ("4", "", ["Italia", 5, "Roma"]), ("5", "a", ["Italia", "", "Roma"]), ("6", "C", []), ("7", "C", "Italia"), ("x", "D", ["Italia"]))
+    page(2, ("1", "Z", None), ("2", "B", [None, "Lazio"]), ("3", "E", ["Italia", "Lazio", "Roma"]), ("8", None, ["5"]))
+    got = {r["place"]: tuple(r)[1:] for r in board.place_drilldown(log.frames(spark)[0]).collect()}
+    assert got == {
+        "Italia": (1, 5, 2, 3),
+        "Italia > Lazio": (2, 3, 1, 2),
+        "Italia > Lazio > Roma": (3, 2, 2, 2),
+        "5": (1, 1, 1, 0),
+    }
+
+
 def test_new_views_of_empty_tables_are_empty(spark):
     none = postings(spark, [])
     terms = spark.createDataFrame([], TERMS_SCHEMA)
