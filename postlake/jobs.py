@@ -177,6 +177,12 @@ def place_drilldown(spark: SparkSession, base_dir: str) -> DataFrame:
     return board.place_drilldown(T.read_search_pages(spark, base_dir))
 
 
+def shorten_term_list(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The search terms, ranked by the ads that each adds to those before it: the last ones can go."""
+    search_pages, terms = T.read_search_pages(spark, base_dir), T.read_search_terms(spark, base_dir)
+    return board.shorten_term_list(search_pages, terms, scratch_path(spark, "term-sets"))
+
+
 # --------------------------------------------------------------------------
 # Staged records and loads
 # --------------------------------------------------------------------------

@@ -17,6 +17,7 @@ from postlake import jobs
 from postlake.operators import board, history, vacancies
 from postlake.operators.clean import clean_postings
 from postlake.schemas import POSTINGS_SCHEMA
+from postlake.session import scratch_path
 
 from test_loads import ROWS_SCHEMA, RUNS_SCHEMA
 from test_pages import TERMS_SCHEMA, Log
@@ -206,6 +207,39 @@ def test_places_hold_the_ads_of_the_places_below(spark):
     }
 
 
+@pytest.mark.parametrize("table_set", ["sf0.001", "odd"])
+def test_term_ranks_match_a_greedy_choice_in_memory(spark, tables_dir, table_set):
+    folder = tables_dir(table_set)
+    found = defaultdict(set)
+    for r in jobs.explode_hits(spark, folder).select("term_id", "id").collect():
+        text = (r["id"] or "").strip("".join(map(chr, range(33))))
+        if re.fullmatch(r"[+-]?[0-9]+", text) and -(2**63) <= int(text) < 2**63:
+            found[r["term_id"]].add(int(text))
+    fetches = defaultdict(set)
+    for r in spark.read.parquet(f"{folder}/search_pages.parquet").select("term_id", "fetch_id").collect():
+        fetches[r["term_id"]].add(r["fetch_id"])
+    known = {r["term_id"] for r in spark.read.parquet(f"{folder}/search_terms.parquet").select("term_id").collect()}
+    open_, seen, expected, total = known & set(fetches), set(), [], len(set().union(*found.values()))
+    while open_:
+        term = min(open_, key=lambda t: (-len(found[t] - seen), t))
+        new = len(found[term] - seen)
+        seen |= found[term]
+        open_.remove(term)
+        expected.append((term, len(expected) + 1, new, len(seen) / total, len(fetches[term])))
+    assert [tuple(r) for r in jobs.shorten_term_list(spark, folder).orderBy("rank").collect()] == expected
+
+
+def test_terms_that_find_nothing_are_ranked_by_id(spark):
+    log = Log()
+    log.add(1, 1, 1, None, status=503, copies=2)
+    log.add(1, 0, 1, json.dumps({"results": [{"id": "x"}]}))
+    log.add(1, 77, 1, json.dumps({"results": [{"id": "1"}]}))  # no such term
+    pages_, terms = log.frames(spark)
+    path = scratch_path(spark, "term-sets")
+    rows = board.shorten_term_list(pages_, terms, path).orderBy("rank").collect()
+    assert [tuple(r) for r in rows] == [(0, 1, 0, None, 1), (1, 2, 0, None, 1)]
+
+
 def test_new_views_of_empty_tables_are_empty(spark):
     none = postings(spark, [])
     terms = spark.createDataFrame([], TERMS_SCHEMA)
