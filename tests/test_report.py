@@ -248,3 +248,29 @@ def test_company_city_share_matches_brute_force_on_city_level_rows(spark):
     assert got == want
     assert got[("Acme", "Milano")] == (2, 4, 0.5)
     assert ("Acme", "Italia") not in got and ("", "Milano") not in got
+
+
+def test_rankings_count_only_the_rows_they_are_about(spark):
+    january, february = dt.date(2026, 1, 5), dt.date(2026, 2, 1)
+    places = [("B", "Milano", january), ("A", "Milano", january), ("B", "Milano, Provincia di Milano", january)]
+    places += [("", "Milano", february), ("C", "Roma, Provincia di Roma", None), ("C", "Lecco, provincia di Roma", None)]
+    places += [("C", "Italia", None), ("b", "Milano", february), ("B", "Milano", None)]
+    rows = [posting(i, "T" if i % 2 else "S", c, place, day) for i, (c, place, day) in enumerate(places)]
+    cleaned = clean_postings(postings_df(spark, rows))
+
+    def got(ranking):
+        return sorted(tuple(r) for r in ranking.collect())
+
+    assert got(report.top_provinces(cleaned, 2)) == [(1, "Provincia di Milano", 1), (2, "Provincia di Roma", 1)]
+    assert got(report.top_companies(cleaned, 2)) == [(1, "B", 3), (2, "C", 3)]
+    assert got(report.top_companies_per_city(cleaned, 2)) == [("Milano", 1, "B", 2), ("Milano", 2, "A", 1)]
+    assert got(report.top_titles_per_month(cleaned, 1)) == [("2026-01", 1, "S", 2), ("2026-02", 1, "T", 2)]
+
+
+def test_weeks_start_on_monday_and_lags_may_be_negative(spark):
+    loaded = dt.datetime(2026, 1, 5, 23, 59)  # a Monday
+    days = [dt.date(2026, 1, 4), dt.date(2025, 12, 29), dt.date(2026, 1, 6), None, dt.date(2026, 1, 4)]
+    rows = postings_df(spark, [posting(i, posted_at=day, created_at=loaded) for i, day in enumerate(days)])
+    weeks = {tuple(r) for r in report.weekly_trend(clean_postings(rows)).collect()}
+    assert weeks == {(dt.date(2025, 12, 29), 3), (dt.date(2026, 1, 5), 2)}
+    assert {tuple(r) for r in report.posting_lag_days(rows).collect()} == {(1, 2), (7, 1), (-1, 1)}
