@@ -274,3 +274,20 @@ def test_weeks_start_on_monday_and_lags_may_be_negative(spark):
     weeks = {tuple(r) for r in report.weekly_trend(clean_postings(rows)).collect()}
     assert weeks == {(dt.date(2025, 12, 29), 3), (dt.date(2026, 1, 5), 2)}
     assert {tuple(r) for r in report.posting_lag_days(rows).collect()} == {(1, 2), (7, 1), (-1, 1)}
+
+
+def test_trends_of_a_region_of_seven_days_and_of_the_top_cities(spark):
+    as_of = dt.datetime(2026, 1, 20, 12)
+    rows = [("Roma, Lazio", 1), ("Romagna", 1), ("Frosinone, LAZIO", 7), ("Milano", 8), ("Milano", 1), ("Milano", None)]
+    rows = [
+        posting(i, location=place, posted_at=day and dt.date(2026, 1, day), created_at=dt.datetime(2026, 1, 8, 9))
+        for i, (place, day) in enumerate(rows)
+    ]
+    cleaned = clean_postings(postings_df(spark, rows))
+
+    def got(trend):
+        return {r[0].day: tuple(r)[1:] for r in trend.collect()}
+
+    assert got(report.daily_trend_region(cleaned, as_of)) == {1: (1,), 7: (1,)}
+    assert got(report.rolling_7day_trend(cleaned, as_of)) == {1: (3, 3), 7: (1, 4), 8: (2, 3)}
+    assert [tuple(r) for r in report.top_city_monthly(cleaned, 1).collect()] == [("Milano", "2026-01", 2)]
