@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postlake.functions.text import fold_variant
+from postlake.functions.text import fold_variant_rows
 
 #: Days without a posting after which the next one is a new vacancy.
 REPOST_DAYS = 30
@@ -21,11 +21,14 @@ def reposted_vacancies(cleaned: DataFrame, days: int = REPOST_DAYS) -> DataFrame
 
     A vacancy depends only on the dates that occur, so the postings are first reduced to one row
     per group and date. A group then has at most one row per day, however often it posts, and
-    the postings themselves are only joined to the dates that belong to a repost.
+    the postings themselves are only joined to the dates that belong to a repost. Those dates
+    grow with the table, so the join is a merge join: it never gathers them on the driver.
     """
+    # Folding names its text several times; inside ``transform`` each text is still cleaned only once.
+    folded = F.transform(F.array("company", "title", "city"), fold_variant_rows)
     rows = cleaned.filter("company != '' AND title != ''").select(
         "ad_id",
-        F.sha2(F.to_json(F.array(*[fold_variant(F.col(c)) for c in ("company", "title", "city")])), 256).alias("vacancy"),
+        F.sha2(F.to_json(folded), 256).alias("vacancy"),
         F.coalesce("posted_at", F.to_date("created_at")).alias("date"),
     )
     dates = rows.groupBy("vacancy", "date").agg(F.count("*").alias("n"), F.min("ad_id").alias("least"))
@@ -40,7 +43,8 @@ def reposted_vacancies(cleaned: DataFrame, days: int = REPOST_DAYS) -> DataFrame
         F.sum("n").over(whole).alias("ads"),
         F.min("date").over(whole).alias("first_date"),
     )
-    return rows.join(found.filter("ads > 1"), ["vacancy", "date"]).select("ad_id", "vacancy_id", "ads", "first_date")
+    reposts = found.filter("ads > 1").hint("merge")
+    return rows.join(reposts, ["vacancy", "date"]).select("ad_id", "vacancy_id", "ads", "first_date")
 
 
 def word_set(text: Column) -> Column:

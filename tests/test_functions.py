@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import sys
 
 import pytest
 from pyspark.sql import functions as F
 
 from postlake.functions import geo_level, in_region, parse_int64, parse_offset_date, split_location, strip_text, trim_field
 from postlake.functions.parse import invalid_date, ntz_literal, utc_date, utc_hour_start, utc_ntz
-from postlake.functions.text import fold_variant
+from postlake.functions.text import casefold_rows, fold_variant
 
 NBSP = " "
 
@@ -145,6 +146,11 @@ def test_fold_variant_folds_case_and_inner_spacing(spark):
     assert one_col(spark, values, fold_variant) == ["acme s.p.a.", "acme s.p.a.", "acme s.p.a.", "strasse"]
 
 
+def test_casefold_rows_folds_every_character_like_python(spark):
+    values = [chr(i) + "aB" + chr(i) for i in range(1, sys.maxunicode + 1) if chr(i) != chr(i).casefold()] + ["Straße", "", None]
+    assert one_col(spark, values, casefold_rows) == [None if v is None else v.casefold() for v in values]
+
+
 def test_ntz_literal_ignores_session_time_zone(spark):
     spark.conf.set("spark.sql.session.timeZone", "Europe/Rome")
     try:

@@ -129,6 +129,12 @@ def test_upsert_broadcasts_small_batches(spark, tables_dir):
     assert "BroadcastHashJoin" in final and "SortMergeJoin" not in final
 
 
+def test_reposts_are_joined_without_a_broadcast(spark, tables_dir):
+    df = jobs.reposted_vacancies(spark, tables_dir("sf0.001"))
+    df.collect()
+    assert "SortMergeJoin" in plan(df) and "Broadcast" not in plan(df)
+
+
 def test_per_group_top_k_limits_rows_before_the_shuffle(spark, tables_dir):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
