@@ -10,6 +10,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -73,6 +74,17 @@ def test_near_duplicates_match_brute_force(spark, odd_texts):
     assert sorted(map(str, map(tuple, got))) == sorted(map(str, expected))
 
 
+def test_long_texts_reach_python_a_few_megabytes_at_a_time(spark):
+    docs = table(spark, [(0, "one text"), (1, "another")])
+    jaccard.near_duplicate_components(docs).collect()
+
+    def largest(batches):
+        yield pa.RecordBatch.from_pydict({"size": [max((b.nbytes for b in batches), default=0)]})
+
+    texts = spark.range(0, 24, 1, 1).select(F.repeat(F.lit("word "), 200_000).alias("text"))
+    assert 0 < texts.mapInArrow(largest, "size long").first()["size"] < 8 << 20
+
+
 def test_prefix_signatures_of_frequent_shingles_lose_no_similar_pair():
     rng = np.random.default_rng(1)
     base = np.unique(rng.integers(0, 1 << 48, 400, dtype=np.uint64))
