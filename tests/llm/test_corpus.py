@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from postlake.llm import decontaminate, jaccard, licenses, mixing, passages, quality, token_counts, topk, toxicity, urls
 from postlake.llm.license_texts import SHORT_TEXTS
+from postlake.llm.linear import SparseRows
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -107,6 +108,16 @@ def test_parities_differ_in_no_more_bits_than_members():
         assert np.bitwise_count((a ^ b).view(np.uint64)).sum() <= len(np.setxor1d(x, y))
 
 
+def test_wide_parities_tell_crowded_texts_apart():
+    rng = np.random.default_rng(8)
+    x = np.unique(rng.integers(0, 1 << 48, 400, dtype=np.uint64))
+    y = np.unique(np.concatenate([x[:310], rng.integers(0, 1 << 48, 90, dtype=np.uint64)]))
+    values, bounds = np.concatenate([x, y]), np.array([0, len(x), len(x) + len(y)])
+    # At a similarity of 0.75, two sets of 400 differ in 114 members at most; these differ in 180.
+    differ = [np.bitwise_count((a ^ b).view(np.uint64)).sum() for a, b in (jaccard.parities(values, bounds, n) for n in (256, 1024))]
+    assert differ[0] <= 114 < differ[1] <= len(np.setxor1d(x, y))
+
+
 def test_leaks_are_found_and_clean_documents_left_alone(spark):
     items = [(0, prose(50, 40)), (1, prose(51, 17)), (2, ["just", "three", "words"]), (3, [])]
     changed = list(items[0][1])
@@ -221,6 +232,21 @@ def test_toxicity_on_held_out_documents(spark, tables_dir):
     assert sum(toxic) / len(toxic) > 0.7 and sum(clean) / len(clean) < 0.03
 
 
+def test_toxicity_weights_do_not_hang_on_the_last_step():
+    # Made-up texts of feature numbers: toxic ones hold 3 of 40 telling features, as does a tenth of the others.
+    rng = np.random.default_rng(4)
+
+    def rows(n: int, share: float) -> SparseRows:
+        found = [rng.choice(np.arange(40, 3000), 60, replace=False) for _ in range(n)]
+        found = [np.concatenate([f, rng.choice(40, 3, replace=False)]) if rng.random() < share else f for f in found]
+        return SparseRows.unpack([f.astype("<i4").tobytes() for f in found])
+
+    toxic, unlabelled, fresh = rows(1500, 1), rows(1500, 0.1), rows(500, 1)
+    models = [toxicity.fit(toxic, unlabelled, 0.1, rounds=n) for n in range(300, 308)]
+    sums = np.array([fresh.dot(m.weights).mean() for m in models])
+    assert np.ptp(sums) < 0.005 * sums.mean()
+
+
 def test_toxicity_threshold_follows_all_documents(spark):
     # Made-up texts: one in 25 holds some of twelve telling words, half of those are labelled.
     telling = [f"bad{i}" for i in range(12)]
